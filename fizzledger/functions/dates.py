@@ -11,7 +11,7 @@ _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 # spreadsheet pivot year).
 _PIVOT_YY = 69
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
@@ -61,7 +61,7 @@ def is_exact_noon(ts: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock TIMESTAMP_NTZ, with no zone shift."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
 
 
 def month_start(d: Column) -> Column:

@@ -104,3 +104,40 @@ def unused_cylinders(cylinders: DataFrame, preparations: DataFrame, legacy: Data
     return cylinders.join(used, "id", "left_anti").select(
         F.col("id").alias("cylinder_id"), "household_id", "label", "price", "purchased_on"
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+CYLINDER_PRICES_SQL = r"""
+SELECT id AS cylinder_id, household_id,
+       upper(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS container,
+       coalesce(price, 0.0) AS price
+FROM cylinders
+"""
+
+UNUSED_CYLINDERS_SQL = """
+SELECT id AS cylinder_id, household_id, label, price, purchased_on FROM cylinders
+WHERE id NOT IN (SELECT cylinder_id FROM preparations WHERE cylinder_id IS NOT NULL
+                 UNION SELECT cylinder_id FROM legacy_consumption WHERE cylinder_id IS NOT NULL)
+"""
+
+
+def _cost_by_year_cte() -> str:
+    from fizzledger.operators.events import CLEAN_EVENTS_CTE_SQL
+
+    return CLEAN_EVENTS_CTE_SQL + (
+        ", cy AS (SELECT household_id, container, year, sum(units) AS year_units "
+        "FROM dated_events GROUP BY household_id, container, year),\n"
+        "cyt AS (SELECT *, sum(year_units) OVER (PARTITION BY household_id, container) AS total_units FROM cy),\n"
+        "prices AS (" + CYLINDER_PRICES_SQL + "),\n"
+        "cost_by_year AS (SELECT cyt.household_id, cyt.container, cyt.year, year_units, total_units, "
+        "CASE WHEN total_units <> 0 THEN year_units / total_units END AS share, "
+        "coalesce(p.price, 0.0) AS price, "
+        "coalesce(p.price, 0.0) * CASE WHEN total_units <> 0 THEN year_units / total_units END AS allocated_cost, "
+        "CASE WHEN year_units <> 0 THEN coalesce(p.price, 0.0) * "
+        "CASE WHEN total_units <> 0 THEN year_units / total_units END / year_units END AS unit_cost "
+        "FROM cyt LEFT JOIN prices p ON p.household_id = cyt.household_id AND p.container = cyt.container)\n"
+    )
+
+
+COST_BY_YEAR_CTE_SQL = _cost_by_year_cte()
+CYLINDER_COST_BY_YEAR_SQL = COST_BY_YEAR_CTE_SQL + "SELECT * FROM cost_by_year"

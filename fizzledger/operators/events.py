@@ -174,3 +174,111 @@ def duplicate_id_audit(legacy: DataFrame, preparations: DataFrame) -> DataFrame:
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_ids"),
     ).withColumn("surplus", F.col("rows") - F.col("distinct_ids"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
+# independent statement of what these operators return.
+
+
+def _strip_sql(expr: str) -> str:
+    return "regexp_replace(" + expr + r", '^\s+|\s+$', '', 'g')"
+
+
+_LEGACY_DATE_RE = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$'"
+
+
+def _legacy_date_sql(expr: str) -> str:
+    def part(i: int) -> str:
+        return "CAST(regexp_extract(" + expr + ", " + _LEGACY_DATE_RE + ", " + str(i) + ") AS INTEGER)"
+
+    year = "(CASE WHEN " + part(3) + " >= 69 THEN 1900 ELSE 2000 END + " + part(3) + ")"
+    return (
+        "CASE WHEN regexp_matches(" + expr + ", " + _LEGACY_DATE_RE + ") THEN "
+        "try_cast(printf('%04d-%02d-%02d', " + year + ", " + part(2) + ", " + part(1) + ") AS DATE) END"
+    )
+
+
+def _plain_number_sql(expr: str) -> str:
+    s = _strip_sql(expr)
+    return (
+        "CASE WHEN regexp_matches(" + s + r", '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') "
+        "THEN CAST(" + s + " AS DOUBLE) ELSE 0.0 END"
+    )
+
+
+def _decode_sql(expr: str, token: str) -> str:
+    return (
+        "CAST(list_count(list_filter(list_transform(string_split(coalesce(" + expr + ", ''), ','), "
+        "lambda x: upper(" + _strip_sql("x") + ")), lambda x: x = '" + token + "')) AS INTEGER)"
+    )
+
+
+LEGACY_DATE_PARSING_SQL = (
+    "SELECT id, household_id, event_date AS event_date_text, "
+    + _legacy_date_sql("event_date")
+    + " AS event_date FROM legacy_consumption"
+)
+
+LEGACY_UNIT_COERCION_SQL = (
+    "SELECT id, household_id, bottles_prepared AS units_text, "
+    + _plain_number_sql("bottles_prepared")
+    + " AS units FROM legacy_consumption"
+)
+
+DECODE_INTENSITY_SQL = (
+    "SELECT id, household_id, intensity, "
+    + _decode_sql("intensity", "L") + " AS n_light, "
+    + _decode_sql("intensity", "M") + " AS n_medium, "
+    + _decode_sql("intensity", "S") + " AS n_strong FROM legacy_consumption"
+)
+
+ENCODE_INTENSITY_SQL = """
+SELECT id,
+       CASE WHEN tokens = '' THEN '-' ELSE tokens END AS intensity
+FROM (
+  SELECT DISTINCT id,
+         array_to_string(list_concat(
+           list_transform(range(greatest(coalesce(shots_light, 0), 0)), lambda i: 'L'),
+           list_transform(range(greatest(coalesce(shots_medium, 0), 0)), lambda i: 'M'),
+           list_transform(range(greatest(coalesce(shots_strong, 0), 0)), lambda i: 'S')), ',') AS tokens
+  FROM preparations)
+"""
+
+DUPLICATE_ID_AUDIT_SQL = """
+SELECT source, household_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_ids,
+       CAST(count(*) - count(DISTINCT id) - max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS surplus
+FROM (SELECT 'legacy' AS source, household_id, id FROM legacy_consumption
+      UNION ALL SELECT 'current', household_id, id FROM preparations)
+GROUP BY source, household_id
+"""
+
+# Dated and undated clean events of both logs, before any costing.
+CLEAN_EVENTS_CTE_SQL = (
+    "WITH labels AS (SELECT id AS cylinder_id, label FROM cylinders),\n"
+    "legacy_part AS (SELECT 'legacy' AS source, l.id AS source_id, l.household_id, "
+    + _legacy_date_sql("l.event_date") + " AS event_date, upper(" + _strip_sql("c.label") + ") AS container, "
+    "coalesce(l.flavor_id, 0) AS additive_id, coalesce(l.ml, 0.0) AS additive_qty, "
+    + _plain_number_sql("l.bottles_prepared") + " AS units, l.intensity "
+    "FROM legacy_consumption l JOIN labels c ON l.cylinder_id = c.cylinder_id),\n"
+    "current_pours AS (SELECT DISTINCT ON (id) * FROM preparations),\n"
+    "current_part AS (SELECT 'current' AS source, p.id AS source_id, p.household_id, "
+    "CAST(p.prepared_at AS DATE) AS event_date, upper(" + _strip_sql("c.label") + ") AS container, "
+    "coalesce(p.flavor_id, 0) AS additive_id, coalesce(p.ml, 0.0) AS additive_qty, "
+    "coalesce(p.bottles_prepared, 0.0) AS units, "
+    "CASE WHEN greatest(coalesce(p.shots_light, 0), 0) + greatest(coalesce(p.shots_medium, 0), 0) "
+    "+ greatest(coalesce(p.shots_strong, 0), 0) = 0 THEN '-' ELSE array_to_string(list_concat("
+    "list_transform(range(greatest(coalesce(p.shots_light, 0), 0)), lambda i: 'L'), "
+    "list_transform(range(greatest(coalesce(p.shots_medium, 0), 0)), lambda i: 'M'), "
+    "list_transform(range(greatest(coalesce(p.shots_strong, 0), 0)), lambda i: 'S')), ',') END AS intensity "
+    "FROM current_pours p JOIN labels c ON p.cylinder_id = c.cylinder_id),\n"
+    "clean_events AS (SELECT source, source_id, household_id, event_date, "
+    "CAST(year(event_date) AS INTEGER) AS year, container, additive_id, additive_qty, units, intensity, "
+    + _decode_sql("intensity", "L") + " AS n_light, "
+    + _decode_sql("intensity", "M") + " AS n_medium, "
+    + _decode_sql("intensity", "S") + " AS n_strong "
+    "FROM (SELECT * FROM legacy_part UNION ALL SELECT * FROM current_part)),\n"
+    "dated_events AS (SELECT * FROM clean_events WHERE event_date IS NOT NULL)\n"
+)
+
+CLEAN_EVENTS_SQL = CLEAN_EVENTS_CTE_SQL + "SELECT * FROM clean_events"

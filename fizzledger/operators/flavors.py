@@ -99,3 +99,35 @@ def flavor_price_history(unit_prices: DataFrame) -> DataFrame:
         "previous_id", "previous_unit_price",
         (F.col("unit_price") - F.col("previous_unit_price")).alias("change"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+_PURCHASE_DATE_SQL = r"""CASE
+  WHEN regexp_matches(purchase_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_cast(printf('%04d-%02d-%02d',
+       CAST(split_part(purchase_date, '/', 3) AS INTEGER), CAST(split_part(purchase_date, '/', 2) AS INTEGER),
+       CAST(split_part(purchase_date, '/', 1) AS INTEGER)) AS DATE)
+  WHEN regexp_matches(purchase_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$') THEN try_cast(printf('%04d-%02d-%02d',
+       CAST(split_part(purchase_date, '/', 3) AS INTEGER)
+         + CASE WHEN CAST(split_part(purchase_date, '/', 3) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END,
+       CAST(split_part(purchase_date, '/', 2) AS INTEGER), CAST(split_part(purchase_date, '/', 1) AS INTEGER)) AS DATE)
+  WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_cast(purchase_date AS DATE)
+END"""
+
+PURCHASE_UNIT_PRICES_SQL = (
+    "SELECT id, household_id, lower(regexp_replace(flavor_name, '^\\s+|\\s+$', '', 'g')) AS name, "
+    + _PURCHASE_DATE_SQL
+    + " AS purchase_date, CASE WHEN ml <> 0 THEN cost / ml END AS unit_price "
+    "FROM flavors WHERE always_available = false"
+)
+
+LATEST_UNIT_PRICE_SQL = (
+    "SELECT id AS additive_id, unit_price FROM (SELECT *, row_number() OVER (PARTITION BY id "
+    "ORDER BY purchase_date IS NULL DESC, purchase_date DESC, unit_price DESC) AS rn FROM ("
+    + PURCHASE_UNIT_PRICES_SQL
+    + ") WHERE unit_price IS NOT NULL) WHERE rn = 1"
+)
+
+FLAVOR_CATALOG_SQL = (
+    "SELECT id AS additive_id, household_id, lower(regexp_replace(flavor_name, '^\\s+|\\s+$', '', 'g')) AS name "
+    "FROM flavors UNION ALL SELECT 0, NULL, 'natural'"
+)

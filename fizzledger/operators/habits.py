@@ -119,3 +119,46 @@ def pour_size_quantiles_approx(preparations: DataFrame, accuracy: int = 10_000)
     return grouped.select(
         "household_id", "year", "pours", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+_REAL_TIME = """(SELECT DISTINCT id, household_id, prepared_at, bottles_prepared FROM preparations
+WHERE prepared_at <> CAST(CAST(prepared_at AS DATE) AS TIMESTAMP) + INTERVAL 12 HOUR)"""
+
+POUR_GAPS_SQL = (
+    "SELECT household_id, id, prepared_at, "
+    "lag(id) OVER w AS previous_id, "
+    "epoch_us(prepared_at - lag(prepared_at) OVER w) / 1e6 AS gap_seconds FROM " + _REAL_TIME
+    + " WINDOW w AS (PARTITION BY household_id ORDER BY prepared_at, id)"
+)
+
+WEEKDAY_HOUR_PROFILE_SQL = (
+    "SELECT household_id, CAST(isodow(prepared_at) AS INTEGER) AS weekday, CAST(hour(prepared_at) AS INTEGER) AS hour, "
+    "CAST(count(*) AS BIGINT) AS pours, sum(coalesce(bottles_prepared, 0.0)) AS liters FROM " + _REAL_TIME
+    + " GROUP BY ALL"
+)
+
+ACTIVE_HOUSEHOLDS_MONTHLY_SQL = (
+    "SELECT CAST(date_trunc('month', prepared_at) AS DATE) AS month, "
+    "CAST(count(DISTINCT household_id) AS BIGINT) AS households, CAST(count(*) AS BIGINT) AS pours FROM "
+    + _REAL_TIME + " GROUP BY ALL"
+)
+
+INTENSITY_MIX_MONTHLY_SQL = """
+SELECT household_id, CAST(date_trunc('month', prepared_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS pours,
+       CAST(sum(greatest(coalesce(shots_light, 0), 0)) AS BIGINT) AS light,
+       CAST(sum(greatest(coalesce(shots_medium, 0), 0)) AS BIGINT) AS medium,
+       CAST(sum(greatest(coalesce(shots_strong, 0), 0)) AS BIGINT) AS strong
+FROM (SELECT DISTINCT id, household_id, prepared_at, shots_light, shots_medium, shots_strong FROM preparations)
+GROUP BY ALL
+"""
+
+POUR_SITTINGS_SQL = (
+    "WITH g AS (SELECT *, lag(prepared_at) OVER (PARTITION BY household_id ORDER BY prepared_at, id) AS prev "
+    "FROM " + _REAL_TIME + "),\n"
+    "s AS (SELECT *, sum(CASE WHEN prev IS NULL OR prepared_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY household_id ORDER BY prepared_at, id) AS sitting FROM g)\n"
+    "SELECT household_id, min(prepared_at) AS started_at, max(prepared_at) AS ended_at, "
+    "CAST(count(*) AS BIGINT) AS pours, sum(coalesce(bottles_prepared, 0.0)) AS liters "
+    "FROM s GROUP BY household_id, sitting"
+)

@@ -143,3 +143,39 @@ def as_of_flavor_cost(ledger: DataFrame, catalog: DataFrame, unit_prices: DataFr
         price.alias("unit_price"),
         (F.col("additive_qty") * price).alias("asof_cost"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+def _ledger_cte() -> str:
+    from fizzledger.operators.cylinders import COST_BY_YEAR_CTE_SQL
+    from fizzledger.operators.flavors import LATEST_UNIT_PRICE_SQL
+    from fizzledger.operators.market import MARKET_PRICE_BY_YEAR_SQL
+
+    return COST_BY_YEAR_CTE_SQL + (
+        ", latest AS (" + LATEST_UNIT_PRICE_SQL + "),\n"
+        "market AS (" + MARKET_PRICE_BY_YEAR_SQL + "),\n"
+        "costed AS (SELECT e.source, e.source_id, e.household_id, e.event_date, e.year, e.container, "
+        "e.additive_id, e.additive_qty, CAST(trunc(e.units) AS BIGINT) AS units, "
+        "coalesce(r.unit_cost, 0.0) AS unit_cost, coalesce(r.unit_cost, 0.0) * e.units AS base_cost, "
+        "coalesce(lp.unit_price, 0.0) AS unit_price, e.additive_qty * coalesce(lp.unit_price, 0.0) AS additive_cost, "
+        "m.market_price "
+        "FROM dated_events e "
+        "LEFT JOIN cost_by_year r ON r.household_id = e.household_id AND r.container = e.container AND r.year = e.year "
+        "LEFT JOIN latest lp ON lp.additive_id = e.additive_id "
+        "LEFT JOIN market m ON m.year = e.year),\n"
+        "totals AS (SELECT *, base_cost + additive_cost AS total_cost, "
+        "CASE WHEN units <> 0 THEN (base_cost + additive_cost) / units END AS total_unit_cost FROM costed),\n"
+        "ledger AS (SELECT source, source_id, household_id, event_date, year, container, additive_id, additive_qty, "
+        "units, base_cost, additive_cost, total_cost, total_unit_cost, market_price, "
+        "market_price - total_unit_cost AS unit_savings, (market_price - total_unit_cost) * units AS savings, "
+        "unit_cost, unit_price FROM totals)\n"
+    )
+
+
+LEDGER_CTE_SQL = _ledger_cte()
+
+EVENT_SAVINGS_SQL = LEDGER_CTE_SQL + "SELECT " + ", ".join(LEDGER_COLUMNS) + " FROM ledger"
+
+EVENT_BASE_COST_SQL = LEDGER_CTE_SQL + (
+    "SELECT source, source_id, household_id, event_date, year, container, units, unit_cost, base_cost FROM ledger"
+)

@@ -71,3 +71,22 @@ def market_price_changes(by_year: DataFrame) -> DataFrame:
         (F.col("market_price") - prev_price).alias("change"),
         F.try_divide(F.col("market_price") - prev_price, prev_price).alias("pct_change"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+MARKET_PRICE_BY_YEAR_SQL = """
+SELECT year, avg(pair_mean) AS market_price FROM (
+  SELECT year, segment, brand, avg(price) AS pair_mean FROM market_benchmarks
+  WHERE segment IS NOT NULL AND brand IS NOT NULL AND year IS NOT NULL
+  GROUP BY year, segment, brand HAVING avg(price) IS NOT NULL)
+GROUP BY year
+"""
+
+MARKET_PIVOT_SQL = (
+    "SELECT segment, brand, "
+    + ", ".join(
+        f"avg(CASE WHEN year = {y} THEN price END) AS y{y}" for y in DEFAULT_YEARS
+    )
+    + " FROM market_benchmarks WHERE segment IS NOT NULL AND brand IS NOT NULL AND year IS NOT NULL"
+    " GROUP BY segment, brand"
+)

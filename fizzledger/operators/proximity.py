@@ -133,3 +133,20 @@ def game_usage(matches: DataFrame) -> DataFrame:
     return per_session.join(pours, ["household_id", "game_id"], "inner").select(
         "household_id", "game_id", "game_name", "sessions", "pours", "liters"
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+REAL_TIME_POURS_SQL = """
+SELECT DISTINCT id, household_id, prepared_at, bottles_prepared FROM preparations
+WHERE prepared_at <> CAST(CAST(prepared_at AS DATE) AS TIMESTAMP) + INTERVAL 12 HOUR
+"""
+
+HOME_SESSION_POURS_SQL = (
+    "WITH pours AS (" + REAL_TIME_POURS_SQL + "),\n"
+    "sessions AS (SELECT DISTINCT id, played_at, location_id, game_id FROM game_sessions)\n"
+    "SELECT p.household_id, p.id AS preparation_id, p.prepared_at, p.bottles_prepared, s.id AS session_id, "
+    "s.played_at, g.name AS game_name FROM pours p JOIN households h ON h.household_id = p.household_id "
+    "JOIN sessions s ON s.location_id = h.home_location_id "
+    "AND p.prepared_at BETWEEN s.played_at - INTERVAL 2 HOUR AND s.played_at + INTERVAL 2 HOUR "
+    "JOIN games g ON g.id = s.game_id ORDER BY p.prepared_at"
+)

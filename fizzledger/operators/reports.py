@@ -164,3 +164,89 @@ def unpriced_years(ledger: DataFrame) -> DataFrame:
         _units(),
         F.countDistinct("household_id").cast("long").alias("households"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+def _sql() -> dict[str, str]:
+    from fizzledger.operators.ledger import LEDGER_CTE_SQL
+
+    units = "CAST(coalesce(sum(units), 0) AS BIGINT) AS units"
+    savings = "coalesce(sum(savings), 0.0) AS savings"
+    season = (
+        "CASE WHEN month(event_date) IN (12, 1, 2) THEN 'invierno' WHEN month(event_date) IN (3, 4, 5) "
+        "THEN 'primavera' WHEN month(event_date) IN (6, 7, 8) THEN 'verano' ELSE 'otono' END"
+    )
+    climate = "CASE WHEN month(event_date) BETWEEN 5 AND 10 THEN 'lluvias' ELSE 'seca' END"
+    weekday = (
+        "['lunes', 'martes', 'miercoles', 'jueves', 'viernes', 'sabado', 'domingo']"
+        "[CAST(isodow(event_date) AS INTEGER)]"
+    )
+    return {
+        "overall_summary": LEDGER_CTE_SQL + f"SELECT {units}, {savings} FROM ledger",
+        "household_summary": LEDGER_CTE_SQL + (
+            f"SELECT household_id, CAST(count(*) AS BIGINT) AS events, {units}, "
+            "coalesce(sum(base_cost), 0.0) AS base_cost, coalesce(sum(additive_cost), 0.0) AS additive_cost, "
+            f"{savings} FROM ledger GROUP BY household_id"
+        ),
+        "yearly_breakdown": LEDGER_CTE_SQL + (
+            f"SELECT household_id, year, {units}, {savings}, avg(market_price) AS market_price "
+            "FROM ledger GROUP BY household_id, year"
+        ),
+        "season_breakdown": LEDGER_CTE_SQL + (
+            f"SELECT household_id, {season} AS season, {units}, {savings} FROM ledger GROUP BY ALL"
+        ),
+        "climate_breakdown": LEDGER_CTE_SQL + (
+            f"SELECT household_id, {climate} AS climate, {units}, {savings} FROM ledger GROUP BY ALL"
+        ),
+        "weekday_breakdown": LEDGER_CTE_SQL + (
+            f"SELECT household_id, {weekday} AS weekday, {units}, {savings} FROM ledger GROUP BY ALL"
+        ),
+        "flavor_breakdown": LEDGER_CTE_SQL + (
+            ", catalog AS (SELECT id AS additive_id, lower(regexp_replace(flavor_name, '^\\s+|\\s+$', '', 'g')) AS name "
+            "FROM flavors UNION ALL SELECT 0, 'natural')\n"
+            f"SELECT l.household_id, l.additive_id, c.name, {units}, coalesce(sum(additive_qty), 0.0) AS additive_qty, "
+            "coalesce(sum(additive_cost), 0.0) AS additive_cost, CAST(count(*) AS BIGINT) AS events "
+            "FROM ledger l LEFT JOIN catalog c ON c.additive_id = l.additive_id "
+            "GROUP BY l.household_id, l.additive_id, c.name"
+        ),
+        "cost_per_liter_monthly": LEDGER_CTE_SQL + (
+            "SELECT household_id, CAST(date_trunc('month', event_date) AS DATE) AS month, "
+            f"{units}, coalesce(sum(total_cost), 0.0) AS total_cost, "
+            "CASE WHEN sum(units) <> 0 THEN coalesce(sum(total_cost), 0.0) / sum(units) END AS cost_per_liter "
+            "FROM ledger GROUP BY ALL"
+        ),
+        "monthly_savings_running": LEDGER_CTE_SQL + (
+            ", monthly AS (SELECT household_id, CAST(date_trunc('month', event_date) AS DATE) AS month, "
+            "sum(units) AS u, sum(savings) AS s FROM ledger GROUP BY ALL),\n"
+            "grid AS (SELECT household_id, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) "
+            "AS DATE) AS month FROM monthly GROUP BY household_id)\n"
+            "SELECT g.household_id, g.month, CAST(coalesce(m.u, 0) AS BIGINT) AS month_units, "
+            "coalesce(m.s, 0.0) AS month_savings, sum(coalesce(m.s, 0.0)) OVER (PARTITION BY g.household_id "
+            "ORDER BY g.month) AS cumulative_savings FROM grid g LEFT JOIN monthly m USING (household_id, month)"
+        ),
+        "unpriced_years": LEDGER_CTE_SQL + (
+            f"SELECT year, CAST(count(*) AS BIGINT) AS events, {units}, "
+            "CAST(count(DISTINCT household_id) AS BIGINT) AS households FROM ledger "
+            "WHERE market_price IS NULL GROUP BY year"
+        ),
+        "report_cube": LEDGER_CTE_SQL + (
+            f", s AS (SELECT household_id, year, {season} AS season, units, savings FROM ledger)\n"
+            f"SELECT household_id, 0 AS level, year, season, {units}, {savings} FROM s GROUP BY household_id, year, season "
+            f"UNION ALL SELECT household_id, 1, year, NULL, {units}, {savings} FROM s GROUP BY household_id, year "
+            f"UNION ALL SELECT household_id, 2, NULL, NULL, {units}, {savings} FROM s GROUP BY household_id"
+        ),
+    }
+
+
+_REPORT_SQL = _sql()
+OVERALL_SUMMARY_SQL = _REPORT_SQL["overall_summary"]
+HOUSEHOLD_SUMMARY_SQL = _REPORT_SQL["household_summary"]
+YEARLY_BREAKDOWN_SQL = _REPORT_SQL["yearly_breakdown"]
+SEASON_BREAKDOWN_SQL = _REPORT_SQL["season_breakdown"]
+CLIMATE_BREAKDOWN_SQL = _REPORT_SQL["climate_breakdown"]
+WEEKDAY_BREAKDOWN_SQL = _REPORT_SQL["weekday_breakdown"]
+FLAVOR_BREAKDOWN_SQL = _REPORT_SQL["flavor_breakdown"]
+COST_PER_LITER_MONTHLY_SQL = _REPORT_SQL["cost_per_liter_monthly"]
+MONTHLY_SAVINGS_RUNNING_SQL = _REPORT_SQL["monthly_savings_running"]
+UNPRICED_YEARS_SQL = _REPORT_SQL["unpriced_years"]
+REPORT_CUBE_SQL = _REPORT_SQL["report_cube"]
