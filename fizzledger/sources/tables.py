@@ -49,6 +49,10 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def restricted(self, households: DataFrame) -> "Sources":
+        """The same tables with both pour logs limited to the given households."""
+        return _RestrictedSources(self, households)
+
     @property
     def households(self) -> DataFrame:
         return self.table("households")
@@ -84,3 +88,18 @@ class Sources:
     @property
     def games(self) -> DataFrame:
         return self.table("games")
+
+
+class _RestrictedSources(Sources):
+    _POUR_LOGS = ("preparations", "legacy_consumption")
+
+    def __init__(self, base: Sources, households: DataFrame):
+        super().__init__(base.spark, base.source_dir)
+        self._base = base
+        self._households = households.select("household_id")
+
+    def table(self, name: str) -> DataFrame:
+        df = self._base.table(name)
+        if name in self._POUR_LOGS:
+            df = df.join(self._households, "household_id", "left_semi")
+        return df
