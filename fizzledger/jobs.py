@@ -371,3 +371,28 @@ def active_households_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pour_size_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return habits.pour_size_quantiles_approx(Book.open(spark, source_dir).sources.preparations)
+
+
+# Forecasts and profiles
+
+
+def monthly_usage_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fizzledger.operators.forecasting import monthly_usage_forecast as forecast
+
+    return forecast(Book.open(spark, source_dir).ledger)
+
+
+def cylinder_depletion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fizzledger.operators.forecasting import cylinder_depletion_forecast as forecast
+
+    b = Book.open(spark, source_dir)
+    spans = cylinders.cylinder_usage_spans(b.dated_events, b.cylinder_prices)
+    return forecast(spans, b.ledger)
+
+
+def household_usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fizzledger.operators.forecasting import household_usage_clusters as clusters
+    from fizzledger.operators.forecasting import household_usage_features
+
+    b = Book.open(spark, source_dir)
+    return clusters(household_usage_features(b.ledger, b.real_time_pours))
