@@ -14,39 +14,27 @@ _PIVOT_YY = 69
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    # try_to_date resolves strictly, so 31/02 becomes NULL instead of an error.
-    return F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d")
-
-
-def _century(two_digits: Column) -> Column:
-    yy = two_digits.cast("int")
-    return F.when(yy >= _PIVOT_YY, yy + 1900).otherwise(yy + 2000)
+def _pivot_two_digit_year(d: Column) -> Column:
+    # Pattern 'yy' reads 69..99 as 2069..2099; move those back a century.
+    # Leap years agree between the two centuries, so no valid day is lost.
+    return F.when(F.year(d) >= 2000 + _PIVOT_YY, F.add_months(d, -1200)).otherwise(d)
 
 
 def parse_legacy_date(col: Column) -> Column:
-    """``d/m/yy`` only, as the legacy spreadsheet stored it; anything else is NULL."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, _DAY_MONTH_YY, i)
+    """``d/m/yy`` only, as the legacy spreadsheet stored it; anything else is NULL.
 
-    return F.when(col.rlike(_DAY_MONTH_YY), _ymd(_century(part(3)), part(2), part(1)))
+    The regex guard fixes the exact shape; ``try_to_date`` resolves strictly,
+    so impossible days such as 31/02 become NULL instead of an error.
+    """
+    return F.when(col.rlike(_DAY_MONTH_YY), _pivot_two_digit_year(F.try_to_date(col, "d/M/yy")))
 
 
 def parse_purchase_date(col: Column) -> Column:
     """Day-first purchase dates: ``d/m/yyyy``, ``d/m/yy`` or ISO ``yyyy-mm-dd``."""
-    def yy(i: int) -> Column:
-        return F.regexp_extract(col, _DAY_MONTH_YY, i)
-
-    def yyyy(i: int) -> Column:
-        return F.regexp_extract(col, _DAY_MONTH_YYYY, i)
-
-    def iso(i: int) -> Column:
-        return F.regexp_extract(col, _ISO, i)
-
     return (
-        F.when(col.rlike(_DAY_MONTH_YYYY), _ymd(yyyy(3), yyyy(2), yyyy(1)))
-        .when(col.rlike(_DAY_MONTH_YY), _ymd(_century(yy(3)), yy(2), yy(1)))
-        .when(col.rlike(_ISO), _ymd(iso(1), iso(2), iso(3)))
+        F.when(col.rlike(_DAY_MONTH_YYYY), F.try_to_date(col, "d/M/yyyy"))
+        .when(col.rlike(_DAY_MONTH_YY), _pivot_two_digit_year(F.try_to_date(col, "d/M/yy")))
+        .when(col.rlike(_ISO), F.try_to_date(col, "yyyy-MM-dd"))
     )
 
 
