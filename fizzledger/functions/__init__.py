@@ -2,7 +2,7 @@
 parsing, shot-intensity tokens and calendar labels.  All are built from
 native Spark SQL functions so they stay inside whole-stage code generation."""
 
-from fizzledger.functions.text import strip_ws, normalize_key, normalize_name
+from fizzledger.functions.text import normalize_column_names, normalize_key, normalize_name, strip_ws
 from fizzledger.functions.numbers import coerce_plain_number
 from fizzledger.functions.dates import (
     parse_legacy_date,
@@ -16,6 +16,7 @@ from fizzledger.functions.calendar import season_of, climate_of, weekday_name_of
 
 __all__ = [
     "strip_ws",
+    "normalize_column_names",
     "normalize_key",
     "normalize_name",
     "coerce_plain_number",

@@ -21,3 +21,8 @@ def normalize_key(col: Column) -> Column:
 def normalize_name(col: Column) -> Column:
     """Flavor names, segments and brands: stripped and lower-cased, accents kept."""
     return F.lower(strip_ws(col))
+
+
+def normalize_column_names(df):
+    """Rename columns to their stripped, lower-cased form (for hand-made exports)."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
