@@ -45,6 +45,12 @@ class Book:
     def dated_events(self) -> DataFrame:
         return ledger.dated_events(self.clean_events)
 
+    @cached_property
+    def ledger_events(self) -> DataFrame:
+        return events.ledger_events(
+            self.sources.legacy_consumption, self.sources.preparations, self.sources.cylinders
+        )
+
     @cached_property
     def cylinder_prices(self) -> DataFrame:
         return cylinders.cylinder_prices(self.sources.cylinders)
@@ -68,7 +74,7 @@ class Book:
     @cached_property
     def costed(self) -> DataFrame:
         return ledger.costed_events(
-            self.clean_events, self.cylinder_prices, self.latest_prices, self.market_by_year
+            self.ledger_events, self.cylinder_prices, self.latest_prices, self.market_by_year
         )
 
     @cached_property

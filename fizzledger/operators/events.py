@@ -47,12 +47,17 @@ def legacy_events(legacy: DataFrame, cylinders: DataFrame) -> DataFrame:
     )
 
 
-def current_events(preparations: DataFrame, cylinders: DataFrame) -> DataFrame:
-    """Distinct current-machine pours with a known cylinder, cut to a date."""
-    pours = distinct_pours(
-        preparations, "household_id", "prepared_at", "cylinder_id", "flavor_id", "ml",
+def current_events(preparations: DataFrame, cylinders: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Distinct current-machine pours with a known cylinder, cut to a date.
+
+    With ``deduplicate=False`` re-sent copies are kept, for callers that
+    remove them later inside a partitioning they need anyway.
+    """
+    cols = [
+        "id", "household_id", "prepared_at", "cylinder_id", "flavor_id", "ml",
         "bottles_prepared", "shots_light", "shots_medium", "shots_strong",
-    )
+    ]
+    pours = distinct_pours(preparations, *cols) if deduplicate else preparations.select(*cols)
     return pours.join(_labels(cylinders), "cylinder_id", "inner").select(
         F.col("id").alias("source_id"),
         "household_id",
@@ -76,9 +81,8 @@ def unify_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
-    """The typed event fact: parsed dates and units, normalized container, decoded shots."""
-    legacy_part = legacy_ev.select(
+def _legacy_clean(legacy_ev: DataFrame) -> DataFrame:
+    return legacy_ev.select(
         F.lit(LEGACY).alias("source"),
         "source_id",
         "household_id",
@@ -89,7 +93,10 @@ def clean_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
         coerce_plain_number(F.col("units_text")).alias("units"),
         F.col("intensity"),
     )
-    current_part = current_ev.select(
+
+
+def _current_clean(current_ev: DataFrame) -> DataFrame:
+    return current_ev.select(
         F.lit(CURRENT).alias("source"),
         "source_id",
         "household_id",
@@ -100,8 +107,12 @@ def clean_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
         F.coalesce("units", F.lit(0.0)).alias("units"),
         encode_intensity(F.col("n_light"), F.col("n_medium"), F.col("n_strong")).alias("intensity"),
     )
+
+
+def clean_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
+    """The typed event fact: parsed dates and units, normalized container, decoded shots."""
     shots = decode_intensity(F.col("intensity"))
-    return legacy_part.unionByName(current_part).select(
+    return _legacy_clean(legacy_ev).unionByName(_current_clean(current_ev)).select(
         "source", "source_id", "household_id", "event_date",
         F.year("event_date").alias("year"),
         "container", "additive_id", "additive_qty", "units", "intensity",
@@ -111,6 +122,41 @@ def clean_events(legacy_ev: DataFrame, current_ev: DataFrame) -> DataFrame:
     )
 
 
+LEDGER_EVENT_COLUMNS = [
+    "source", "source_id", "household_id", "event_date", "year", "container",
+    "additive_id", "additive_qty", "units",
+]
+
+
+def ledger_events(legacy: DataFrame, preparations: DataFrame, cylinders: DataFrame) -> DataFrame:
+    """Dated clean events with the ledger's columns, hash-partitioned by (household, container).
+
+    The same rows as dated :func:`clean_events`.  Both logs are shuffled once,
+    straight into the partitioning the cost allocation windows need, and the
+    current log's re-sent copies (equal in every column, so equal in
+    household and container too) are dropped inside it, which saves the
+    separate shuffle on the id.
+    """
+    keys = ["household_id", "container"]
+
+    def dated(df: DataFrame) -> DataFrame:
+        return df.where(F.col("event_date").isNotNull()).select(
+            *LEDGER_EVENT_COLUMNS[:4], F.year("event_date").alias("year"), *LEDGER_EVENT_COLUMNS[5:]
+        )
+
+    legacy_part = dated(_legacy_clean(legacy_events(legacy, cylinders))).repartition(*keys)
+    # The source tag is added after the deduplication so the aggregate only
+    # carries fixed-width columns and plans as a hash aggregate.
+    current_part = (
+        dated(_current_clean(current_events(preparations, cylinders, deduplicate=False)))
+        .drop("source")
+        .repartition(*keys)
+        .dropDuplicates([*keys, "source_id"])
+        .withColumn("source", F.lit(CURRENT))
+    )
+    return legacy_part.unionByName(current_part)
+
+
 def assign_event_ids(events: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Dense ids 1..N per household: legacy first, then source id, then every other column.
 

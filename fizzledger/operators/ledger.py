@@ -32,15 +32,17 @@ def undated_events(clean: DataFrame) -> DataFrame:
 
 
 def costed_events(
-    clean: DataFrame, prices: DataFrame, latest_prices: DataFrame, market_by_year: DataFrame
+    events: DataFrame, prices: DataFrame, latest_prices: DataFrame, market_by_year: DataFrame
 ) -> DataFrame:
     """Every dated event with all cost columns, plus unit_cost and unit_price.
 
-    units is truncated toward zero after the gas cost is computed and before
-    anything else uses it.  A zero-liter event has NULL cost per liter and so
-    NULL savings, even when its syrup cost something.
+    ``events`` are dated clean events (see ``events.ledger_events``, which
+    arrives already partitioned for the allocation windows).  units is
+    truncated toward zero after the gas cost is computed and before anything
+    else uses it.  A zero-liter event has NULL cost per liter and so NULL
+    savings, even when its syrup cost something.
     """
-    events = dated_events(clean).select(
+    events = dated_events(events).select(
         "source", "source_id", "household_id", "event_date", "year", "container",
         "additive_id", "additive_qty", "units",
     )
