@@ -73,9 +73,13 @@ def ledger_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def write_ledger(spark: SparkSession, root: str, ledger: DataFrame, sources: Sources, market: DataFrame) -> str:
-    """Write ledger, fingerprints and market prices as one version, then commit it."""
+    """Write ledger, quarantine, fingerprints and market prices as one version, then commit it.
+
+    Readers find the quarantine of a ledger version as its ``quarantine`` part.
+    """
     table = ledger_table(spark, root)
     version = table.write_version(ledger.select(*LEDGER_COLUMNS), partition_by=["year"])
+    table.write_version(undated_raw_rows(sources), version=version, name="quarantine")
     table.write_version(input_fingerprints(sources), version=version, name="fingerprints")
     table.write_version(market, version=version, name="market")
     table.commit(version)
@@ -87,8 +91,7 @@ def read_ledger(spark: SparkSession, root: str, version: str | None = None) -> D
 
 
 def build(book: Book, root: str) -> str:
-    """Write the quarantine and a new committed ledger version; returns the version."""
-    VersionedTable(book.spark, f"{root}/ledger_quarantine").replace(undated_raw_rows(book.sources))
+    """Write a new committed ledger version (with its quarantine); returns the version."""
     return write_ledger(book.spark, root, book.ledger, book.sources, book.market_by_year)
 
 

@@ -59,7 +59,7 @@ def scoped_root(spark: SparkSession, source_dir: str, output_dir: str | None = N
     return f"{base}/{digest}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -97,7 +97,7 @@ class VersionedTable:
         name: str = "data",
     ) -> str:
         """Write ``df`` into a version folder without committing it yet."""
-        version = version or _new_version()
+        version = version or new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fizzledger import jobs
-from fizzledger.plans.full_report import full_report
+from fizzledger.plans.full_report import full_report, report_set
 from fizzledger.plans.ledger_build import ledger_build, ledger_table, read_ledger
 from fizzledger.plans.ledger_refresh import ledger_refresh
 from fizzledger.sources import ingest
@@ -63,9 +63,12 @@ def test_full_report_matches_single_reports(spark, sf001, scratch_dir):
     for report, frame in expected.items():
         got = combined.where(F.col("report") == report).select("household_id", "group_value", "units")
         assert same(got, frame.select("household_id", "group_value", "units")), report
-    root = scoped_root(spark, sf001, scratch_dir)
+    reports = report_set(spark, scoped_root(spark, sf001, scratch_dir))
     for name in ("yearly_breakdown", "flavor_breakdown", "equipment_roi", "home_session_pours"):
-        assert VersionedTable(spark, f"{root}/{name}").latest_version() is not None
+        assert reports.read(name=name).count() > 0
+    ledger_root = scoped_root(spark, sf001, scratch_dir)
+    quarantine = ledger_table(spark, ledger_root).read(name="quarantine")
+    assert quarantine.where("source <> 'legacy'").count() == 0
 
 
 def test_ledger_refresh_equals_rebuild(spark, scratch_dir):
