@@ -235,6 +235,10 @@ def report_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_cube(Book.open(spark, source_dir).ledger)
 
 
+def yearly_cost_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.yearly_cost_breakdown(Book.open(spark, source_dir).ledger)
+
+
 def monthly_savings_running(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_savings_running(Book.open(spark, source_dir).ledger)
 
@@ -280,6 +284,14 @@ def payback_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return equipment.payback_dates(equipment.equipment_register(b.sources.equipment), b.ledger)
 
 
+def model_payback_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Book.open(spark, source_dir)
+    register = equipment.equipment_register(b.sources.equipment)
+    roi = equipment.equipment_roi(register, equipment.equipment_period_savings(register, b.ledger))
+    payback = equipment.payback_dates(register, b.ledger)
+    return equipment.model_payback_summary(b.sources.equipment, roi, payback)
+
+
 def equipment_period_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return equipment.equipment_period_audit(Book.open(spark, source_dir).sources.equipment)
 

@@ -229,6 +229,15 @@ def _sql() -> dict[str, str]:
             "CAST(count(DISTINCT household_id) AS BIGINT) AS households FROM ledger "
             "WHERE market_price IS NULL GROUP BY year"
         ),
+        "yearly_cost_breakdown": LEDGER_CTE_SQL + (
+            f"SELECT household_id, year, CAST(count(*) AS BIGINT) AS events, {units}, "
+            "coalesce(sum(base_cost), 0.0) AS gas_cost, coalesce(sum(additive_cost), 0.0) AS syrup_cost, "
+            "coalesce(sum(base_cost), 0.0) + coalesce(sum(additive_cost), 0.0) AS total_cost, "
+            "CASE WHEN sum(units) <> 0 THEN (coalesce(sum(base_cost), 0.0) + coalesce(sum(additive_cost), 0.0)) "
+            "/ sum(units) END AS cost_per_liter, "
+            "coalesce(sum(market_price * units), 0.0) AS market_value, "
+            f"{savings} FROM ledger GROUP BY household_id, year"
+        ),
         "report_cube": LEDGER_CTE_SQL + (
             f", s AS (SELECT household_id, year, {season} AS season, units, savings FROM ledger)\n"
             f"SELECT household_id, 0 AS level, year, season, {units}, {savings} FROM s GROUP BY household_id, year, season "
@@ -250,3 +259,26 @@ COST_PER_LITER_MONTHLY_SQL = _REPORT_SQL["cost_per_liter_monthly"]
 MONTHLY_SAVINGS_RUNNING_SQL = _REPORT_SQL["monthly_savings_running"]
 UNPRICED_YEARS_SQL = _REPORT_SQL["unpriced_years"]
 REPORT_CUBE_SQL = _REPORT_SQL["report_cube"]
+YEARLY_COST_BREAKDOWN_SQL = _REPORT_SQL["yearly_cost_breakdown"]
+
+
+def yearly_cost_breakdown(ledger: DataFrame) -> DataFrame:
+    """What each household's liters cost per year, gas against syrup, beside
+    what the same liters would have cost as bottled water."""
+    priced = F.col("market_price").isNotNull()
+    yearly = ledger.groupBy("household_id", "year").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        _units(),
+        F.coalesce(F.sum("base_cost"), F.lit(0.0)).alias("gas_cost"),
+        F.coalesce(F.sum("additive_cost"), F.lit(0.0)).alias("syrup_cost"),
+        F.coalesce(F.sum(F.when(priced, F.col("market_price") * F.col("units"))), F.lit(0.0)).alias("market_value"),
+        _savings(),
+    )
+    total = F.col("gas_cost") + F.col("syrup_cost")
+    return yearly.select(
+        "household_id", "year", "events", "units", "gas_cost", "syrup_cost",
+        total.alias("total_cost"),
+        F.try_divide(total, F.col("units").cast("double")).alias("cost_per_liter"),
+        "market_value", "savings",
+    )
+

@@ -127,3 +127,21 @@ def test_latest_price_rules(spark, folder):
     # Event legacy 2 (2025-08-18) predates every cola purchase; current 3 (2026-11-01) sees the March one.
     assert asof == [("current", 1, 0.3), ("current", 3, 0.3), ("legacy", 2, None), ("legacy", 4, None),
                     ("legacy", 6, None)]
+
+
+def test_model_payback_summary(spark, folder):
+    got = rows(jobs.model_payback_summary(spark, folder), "model", "machines", "paid_back", "median_days_to_payback")
+    assert got == [("current", 1, 0, None), ("previous", 1, 1, 256), ("spare", 1, 0, None)]
+
+
+def test_yearly_cost_breakdown(spark, folder):
+    got = approx_rows(
+        jobs.yearly_cost_breakdown(spark, folder),
+        "year", "units", "gas_cost", "syrup_cost", "market_value", "savings",
+    )
+    # 2026: liters 24 of which 23 priced at 26 (the zero-liter pour adds syrup only).
+    assert got == [
+        (2025, 14, 100.0, 10.0, 336.0, 226.0),
+        (2026, 24, 290.0, 17.0, 624.0, 322.0),
+        (2027, 1, 30.0, 0.0, 0.0, 0.0),
+    ]
