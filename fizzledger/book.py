@@ -18,13 +18,24 @@ from fizzledger.sources import Sources
 
 
 class Book:
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, ledger: DataFrame | None = None):
         self.sources = sources
+        if ledger is not None:
+            # A ledger already written by the ledger build: reports then scan it
+            # instead of recomputing the costing from the raw tables.
+            self.__dict__["ledger"] = ledger
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "Book":
         return cls(Sources(spark, source_dir))
 
+    @classmethod
+    def over_written_ledger(cls, spark: SparkSession, source_dir: str, ledger_root: str) -> "Book":
+        """Reports over the latest committed ledger under ``ledger_root``."""
+        from fizzledger.plans.ledger_build import read_ledger
+
+        return cls(Sources(spark, source_dir), read_ledger(spark, ledger_root))
+
     @property
     def spark(self) -> SparkSession:
         return self.sources.spark

@@ -127,3 +127,12 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     target.compact(df.schema)
     assert sorted(tuple(r) for r in target.read_merged(df.schema).collect()) == got
+
+
+def test_reports_over_a_written_ledger(spark, sf001, scratch_dir):
+    from fizzledger.book import Book
+    from fizzledger.operators import reports
+
+    ledger_build(spark, sf001, scratch_dir)
+    book = Book.over_written_ledger(spark, sf001, scoped_root(spark, sf001, scratch_dir))
+    assert same(reports.yearly_breakdown(book.ledger), jobs.yearly_breakdown(spark, sf001))
