@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzledger.book import Book
+from fizzledger.sources.store import VersionedTable, scoped_root
 from fizzledger.functions import (
     coerce_plain_number,
     decode_intensity,
@@ -308,13 +309,31 @@ def _matches(b: Book, window_hours: float) -> DataFrame:
     return proximity.session_matches(b.real_time_pours, b.sources.households, sessions, window_hours)
 
 
+_MATCH_ORDER = ("prepared_at", "preparation_id", "session_id")
+
+
 def home_session_pours(
     spark: SparkSession, source_dir: str, window_hours: float = proximity.DEFAULT_WINDOW_HOURS
 ) -> DataFrame:
+    """Pours near home game sessions, in time order (not written)."""
     b = Book.open(spark, source_dir)
-    return proximity.home_session_pours(_matches(b, window_hours)).orderBy(
-        "prepared_at", "preparation_id", "session_id"
-    )
+    return proximity.home_session_pours(_matches(b, window_hours)).orderBy(*_MATCH_ORDER)
+
+
+def home_session_pours_written(
+    spark: SparkSession,
+    source_dir: str,
+    window_hours: float = proximity.DEFAULT_WINDOW_HOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the matches ordered by pour time as a committed table and return them.
+
+    The global sort range-partitions by time, so the written files are in
+    time order file by file.
+    """
+    table = VersionedTable(spark, f"{scoped_root(spark, source_dir, output_dir)}/home_session_pours")
+    version = table.replace(home_session_pours(spark, source_dir, window_hours))
+    return table.read(version).orderBy(*_MATCH_ORDER)
 
 
 def sessions_without_pours(
