@@ -116,3 +116,53 @@ def test_home_session_stream_matches_batch_without_late_pours(spark, scratch_dir
 def test_fixture_schema_is_declared():
     assert [f.name for f in SCHEMAS["preparations"].fields] == [f.name for f in ARROW_PREPARATIONS]
     assert len(ROWS["preparations"]) == 6
+
+
+def _late_flags(pdf, ts_col, days=35):
+    """Brute force: a row is late when it is more than `days` before the max of earlier rows."""
+    import pandas as pd
+
+    running = pdf[ts_col].cummax().shift(1)
+    return pdf[ts_col] < running - pd.Timedelta(days=days)
+
+
+def test_daily_units_stream_matches_brute_force(spark, sf01, scratch_dir):
+    from fizzledger.streaming.daily_units import daily_units_stream
+
+    got = sorted(tuple(r) for r in daily_units_stream(spark, sf01, scratch_dir).collect())
+    pdf = spark.read.parquet(f"{sf01}/preparations.parquet").select(
+        "id", "household_id", "prepared_at", "bottles_prepared", "_metadata.row_index"
+    ).toPandas().sort_values("row_index")
+    pdf["late"] = _late_flags(pdf, "prepared_at")
+    first = pdf.drop_duplicates("id", keep="first")
+    counted = first[~first["late"]]
+    want = (
+        counted.assign(day=counted.prepared_at.dt.date, liters=counted.bottles_prepared.fillna(0.0))
+        .groupby(["household_id", "day"])
+        .agg(pours=("id", "size"), liters=("liters", "sum"))
+        .reset_index()
+    )
+    want = sorted((int(r.household_id), r.day, int(r.pours), float(r.liters)) for r in want.itertuples())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and abs(g[3] - w[3]) < 1e-9
+
+
+def test_home_session_stream_matches_brute_force(spark, sf01, scratch_dir):
+    from fizzledger.streaming.home_sessions import home_session_pours_stream
+
+    got = {(r.preparation_id, r.session_id) for r in home_session_pours_stream(spark, sf01, scratch_dir).collect()}
+    pours = spark.read.parquet(f"{sf01}/preparations.parquet").select("id", "prepared_at", "_metadata.row_index")
+    pdf = pours.toPandas().sort_values("row_index")
+    sessions = spark.read.parquet(f"{sf01}/game_sessions.parquet").select("id", "played_at", "_metadata.row_index")
+    sdf = sessions.toPandas().sort_values("row_index")
+    batch = jobs.home_session_pours(spark, sf01).select("preparation_id", "session_id").collect()
+    # A pour (or session) whose first copy is on time counts; copies arrive later and are only later still.
+    first_pours = pdf.drop_duplicates("id", keep="first")
+    late_first = set(first_pours[_late_flags(pdf, "prepared_at").loc[first_pours.index]].id)
+    first_sessions = sdf.drop_duplicates("id", keep="first")
+    late_first_s = set(first_sessions[_late_flags(sdf, "played_at").loc[first_sessions.index]].id)
+    want = {(r.preparation_id, r.session_id) for r in batch
+            if r.preparation_id not in late_first and r.session_id not in late_first_s}
+    assert late_first, "the tables should hold late offline pours"
+    assert got == want
