@@ -101,5 +101,6 @@ class _RestrictedSources(Sources):
     def table(self, name: str) -> DataFrame:
         df = self._base.table(name)
         if name in self._POUR_LOGS:
-            df = df.join(self._households, "household_id", "left_semi")
+            # A join on a named column moves it first; keep the declared order.
+            df = df.join(self._households, "household_id", "left_semi").select(*df.columns)
         return df

@@ -156,3 +156,37 @@ def test_cylinder_prices_fail_on_duplicate_label_rows(spark):
     )
     with pytest.raises(PySparkException, match="household 7"):
         cylinders.cylinder_prices(df).collect()
+
+
+def test_households_are_independent(spark, sf01):
+    """A household's ledger rows are the same whether it is costed alone or with the fleet."""
+    from fizzledger.book import Book
+    from fizzledger.sources import Sources
+
+    sources = Sources(spark, sf01)
+    some = sources.households.select("household_id").orderBy("household_id").limit(5)
+    alone = Book(sources.restricted(some)).ledger
+    full = jobs.event_savings(spark, sf01)
+    together = full.join(some, "household_id", "left_semi").select(*full.columns)
+    assert alone.count() > 0
+    assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf01):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = jobs.event_savings(spark, sf01).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        seventeen = jobs.event_savings(spark, sf01).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    a, b = sorted(three, key=key), sorted(seventeen, key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(u)))
