@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fizzledger.sources.ingest import PREPARATION_COLUMNS, upsert_batch
+from fizzledger.sources.ingest import PREPARATION_COLUMNS
 from fizzledger.sources.schemas import PREPARATIONS
 from fizzledger.sources.store import VersionedTable, reorder, scoped_root
 from fizzledger.streaming.common import batch_key, table_stream
@@ -17,20 +17,23 @@ def run_preparations_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Merge every available preparation file into ``target_dir`` and stop.
-
-    Duplicates are recognized against the whole target, not a time window:
-    each batch keeps only ids the target does not hold yet.  The batch commit
-    is keyed by the epoch id, so a replay after a restart changes nothing.
+    """Add every available preparation file to ``target_dir`` and stop.
+
+    Copies of a pour can arrive any time later, so duplicates are dropped by
+    Spark's stateful ``dropDuplicates`` on the id with no watermark: the seen
+    ids live in the checkpointed state store, partitioned by id, and each
+    batch only looks up its own ids.  (For very large id sets use the RocksDB
+    state store provider.)  Each batch's new rows are committed under the
+    epoch id, so a replay after a restart changes nothing.
     """
     target = VersionedTable(spark, target_dir)
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(target, batch.select(*PREPARATION_COLUMNS), batch_key(epoch_id))
+    def commit(batch: DataFrame, epoch_id: int) -> None:
+        target.append_batch(batch.select(*PREPARATION_COLUMNS), batch_key(epoch_id))
 
-    stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger)
+    stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger).dropDuplicates(["id"])
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(commit)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
