@@ -14,6 +14,9 @@ from fizzledger.sources.schemas import SCHEMAS
 from fizzledger.sources.tables import table_path
 
 ORDER_COLUMNS = ["_file_time", "_file", "_row"]
+# Layout tag of the streaming jobs' state and checkpoint folders.  A change to
+# a job's stateful operators needs a fresh checkpoint, so it gets a new tag.
+LAYOUT = "v2"
 DEFAULT_LATENESS_DAYS = 35
 _ROWS_PER_CHUNK = 1 << 16
 

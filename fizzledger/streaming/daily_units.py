@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from fizzledger.sources.store import VersionedTable, scoped_root
 from fizzledger.streaming.common import (
+    LAYOUT,
     DEFAULT_LATENESS_DAYS,
     ORDER_COLUMNS,
     batch_key,
@@ -138,6 +139,6 @@ def read_daily_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_units_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = f"{scoped_root(spark, source_dir, output_dir)}/stream/daily_units"
+    root = f"{scoped_root(spark, source_dir, output_dir)}/stream/daily_units-{LAYOUT}"
     run_daily_units_stream(spark, source_dir, root, f"{root}/_checkpoint")
     return read_daily_units(spark, root)

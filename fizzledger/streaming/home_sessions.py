@@ -27,6 +27,7 @@ from fizzledger.operators import proximity
 from fizzledger.sources.store import VersionedTable, scoped_root
 from fizzledger.sources.tables import read_table
 from fizzledger.streaming.common import (
+    LAYOUT,
     DEFAULT_LATENESS_DAYS,
     ORDER_COLUMNS,
     batch_key,
@@ -160,6 +161,6 @@ def read_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_session_pours_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = f"{scoped_root(spark, source_dir, output_dir)}/stream/home_session_pours"
+    root = f"{scoped_root(spark, source_dir, output_dir)}/stream/home_session_pours-{LAYOUT}"
     run_home_session_stream(spark, source_dir, root, f"{root}/_checkpoint")
     return read_matches(spark, root)

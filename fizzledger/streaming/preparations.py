@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fizzledger.sources.ingest import PREPARATION_COLUMNS
 from fizzledger.sources.schemas import PREPARATIONS
 from fizzledger.sources.store import VersionedTable, reorder, scoped_root
-from fizzledger.streaming.common import batch_key, table_stream
+from fizzledger.streaming.common import LAYOUT, batch_key, table_stream
 
 
 def run_preparations_stream(
@@ -47,6 +47,6 @@ def read_preparations_target(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def preparations_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     root = scoped_root(spark, source_dir, output_dir)
-    target_dir = f"{root}/stream/preparations"
-    run_preparations_stream(spark, source_dir, target_dir, f"{root}/stream/_checkpoints/preparations")
+    target_dir = f"{root}/stream/preparations-{LAYOUT}"
+    run_preparations_stream(spark, source_dir, target_dir, f"{root}/stream/_checkpoints/preparations-{LAYOUT}")
     return read_preparations_target(spark, target_dir)
