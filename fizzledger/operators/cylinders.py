@@ -77,8 +77,10 @@ def cylinder_usage_spans(dated_events: DataFrame, prices: DataFrame) -> DataFram
 
 def refill_intervals(spans: DataFrame) -> DataFrame:
     """Days between a household starting one cylinder and starting the next."""
+    from fizzledger.sources.store import materialize
+
     ordered = previous_row(
-        spans.select("household_id", "cylinder_id", "first_use"),
+        materialize(spans.select("household_id", "cylinder_id", "first_use")),
         partition_cols=["household_id"],
         order_cols=["first_use", "cylinder_id"],
         chunk=month_start(F.col("first_use")),

@@ -167,6 +167,10 @@ def assign_event_ids(events: DataFrame, rows_per_bucket: int = 1 << 20) -> DataF
     sizes.  Bucket order follows source id order, so the numbering equals the
     household-wide one.
     """
+    from fizzledger.sources.store import materialize
+
+    # Read three times below (ranges, numbering, bucket sizes): write it once.
+    events = materialize(events)
     source_rank = F.when(F.col("source") == LEGACY, 0).otherwise(1)
     spans = events.groupBy("household_id", "source").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -78,7 +78,9 @@ def monthly_usage_forecast(ledger: DataFrame) -> DataFrame:
         return ledger.sparkSession.createDataFrame(
             [], "household_id bigint, month date, predicted_units double, actual_units bigint"
         )
-    series = _candidates(_monthly_grid(ledger, m))
+    from fizzledger.sources.store import materialize
+
+    series = materialize(_candidates(_monthly_grid(ledger, m)))
     start = F.add_months(F.lit(m), -HISTORY_MONTHS)
     history = series.where((F.col("month") >= start) & (F.col("month") < F.lit(m)))
 
@@ -116,6 +118,10 @@ def cylinder_depletion_forecast(spans: DataFrame, ledger: DataFrame, recent_days
     last ``recent_days`` days of events.  The forecast day is the last pour
     day plus the remaining liters at that pace.
     """
+    from fizzledger.sources.store import materialize
+
+    spans = materialize(spans)
+    ledger = materialize(ledger.select("household_id", "event_date", "units"))
     latest = spans.groupBy("household_id").agg(
         F.max_by(F.struct("cylinder_id", "container", "first_use", "last_use", "liters"),
                  F.struct("first_use", "cylinder_id")).alias("_cur")

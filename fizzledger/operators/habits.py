@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from fizzledger.functions import epoch_micros, month_start
 from fizzledger.operators.events import distinct_pours
 from fizzledger.operators.sequences import previous_row, running_max
+from fizzledger.sources.store import materialize
 
 DEFAULT_SITTING_GAP_MINUTES = 30
 _MICROS_PER_SECOND = 1_000_000
 
 
 def _with_previous(real_time: DataFrame) -> DataFrame:
+    # The chunked lag reads its input twice; the input is a deduplicated scan.
     return previous_row(
-        real_time,
+        materialize(real_time),
         partition_cols=["household_id"],
         order_cols=["prepared_at", "id"],
         chunk=month_start(F.col("prepared_at")),
@@ -42,7 +44,7 @@ def pour_sittings(real_time: DataFrame, gap_minutes: float = DEFAULT_SITTING_GAP
         "_starts", F.col("previous_id").isNull() | (gap > F.lit(limit))
     )
     tagged = running_max(
-        starts,
+        materialize(starts),
         partition_cols=["household_id"],
         order_cols=["prepared_at", "id"],
         chunk=month_start(F.col("prepared_at")),

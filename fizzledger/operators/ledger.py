@@ -130,7 +130,10 @@ def as_of_flavor_cost(ledger: DataFrame, catalog: DataFrame, unit_prices: DataFr
         F.lit(0).alias("_kind"),
         F.struct("purchase_date", "unit_price").alias("_offer"),
     )
-    stream = events.unionByName(offers, allowMissingColumns=True)
+    from fizzledger.sources.store import materialize
+
+    # The chunked running maximum reads its input twice; the events come from the ledger.
+    stream = materialize(events.unionByName(offers, allowMissingColumns=True))
     best = running_max(
         stream,
         partition_cols=["household_id", "name"],

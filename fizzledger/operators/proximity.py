@@ -120,6 +120,9 @@ def sessions_without_pours(
 
 def game_usage(matches: DataFrame) -> DataFrame:
     """Sessions, distinct nearby pours and their liters per household and game."""
+    from fizzledger.sources.store import materialize
+
+    matches = materialize(matches)
     per_pour = matches.groupBy("household_id", "game_id", "preparation_id").agg(
         F.first(F.coalesce("bottles_prepared", F.lit(0.0))).alias("_liters")
     )

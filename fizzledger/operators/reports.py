@@ -115,8 +115,14 @@ def monthly_savings_running(ledger: DataFrame) -> DataFrame:
     The month grid and running window are per household and bounded by the
     calendar span, not by event counts.
     """
-    monthly = ledger.groupBy("household_id", month_start(F.col("event_date")).alias("month")).agg(
-        _units().alias("month_units"), _savings().alias("month_savings")
+    from fizzledger.sources.store import materialize
+
+    # Small (one row per household and month) and read twice: written once
+    # so the ledger behind it is computed once.
+    monthly = materialize(
+        ledger.groupBy("household_id", month_start(F.col("event_date")).alias("month")).agg(
+            _units().alias("month_units"), _savings().alias("month_savings")
+        )
     )
     bounds = monthly.groupBy("household_id").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
     grid = bounds.select(

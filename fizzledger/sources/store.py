@@ -158,3 +158,21 @@ class VersionedTable:
 def reorder(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put columns back in their published order (partition columns come back last)."""
     return df.select(*[F.col(c) for c in columns])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive frame feeds several branches of a plan, which
+    Spark would otherwise recompute per branch.  The checkpoint is reliable
+    (it survives lost executors) and goes to the folder the session names in
+    ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared:
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach")
+        context.setCheckpointDir(shared)
+    return df.checkpoint(eager=True)
