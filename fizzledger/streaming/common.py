@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from urllib.parse import urlparse
 
@@ -56,17 +57,33 @@ def flag_late(batch: DataFrame, ts: str, carried_max, lateness_days: int) -> Dat
     """
     chunk = F.struct("_file_time", "_file", F.floor(F.col("_row") / F.lit(_ROWS_PER_CHUNK)))
     with_max = running_max(batch, [], ORDER_COLUMNS, chunk, F.col(ts), "_prefix_max")
-    bound = F.greatest(F.col("_prefix_max"), F.lit(carried_max).cast("timestamp_ntz"))
+    bound = F.greatest(F.col("_prefix_max"), ntz_literal(carried_max))
     limit = bound - F.make_dt_interval(days=F.lit(lateness_days))
     return with_max.withColumn("_late", F.coalesce(F.col(ts) < limit, F.lit(False)))
 
 
-def first_occurrences(batch: DataFrame, key: str) -> DataFrame:
-    """The earliest-arriving row of each key in the batch."""
-    first = batch.groupBy(key).agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first"))
-    return batch.join(first, key).where(
-        F.struct(*ORDER_COLUMNS) == F.col("_first")
-    ).drop("_first")
+def ntz_literal(value) -> "F.Column":
+    """A wall-clock TIMESTAMP_NTZ literal from a Python datetime (or NULL), with no zone shift.
+
+    ``F.lit(datetime)`` would build a zoned TIMESTAMP from the Python
+    process's local zone; going through text keeps the wall-clock value.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def lower_bound(first_ts, carried_max, lateness_days: int):
+    """Earliest time an on-time row of a batch can carry (a scalar, or None for an empty batch).
+
+    Every on-time row is no older than the batch's first time and no older
+    than the carried maximum minus the allowed lateness.
+    """
+    if first_ts is None:
+        return None
+    if carried_max is None:
+        return first_ts
+    return max(first_ts, carried_max - dt.timedelta(days=lateness_days))
 
 
 def batch_key(epoch_id: int) -> str:

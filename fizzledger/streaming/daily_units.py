@@ -24,10 +24,11 @@ from pyspark.sql.types import (
 from fizzledger.sources.store import VersionedTable, scoped_root
 from fizzledger.streaming.common import (
     LAYOUT,
+    lower_bound,
+    ntz_literal,
     DEFAULT_LATENESS_DAYS,
     ORDER_COLUMNS,
     batch_key,
-    first_occurrences,
     flag_late,
     table_stream,
 )
@@ -54,17 +55,27 @@ def _progress(state: DataFrame):
 def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int) -> DataFrame:
     carried = _progress(prior)
     rows = batch.select("id", "household_id", "prepared_at", "bottles_prepared", *ORDER_COLUMNS)
+    first_ts, last_ts = rows.agg(F.min("prepared_at"), F.max("prepared_at")).first()
     flagged = flag_late(rows, "prepared_at", carried, lateness_days)
-    seen_before = prior.where(F.col("kind") == "seen").select("id")
-    firsts = first_occurrences(flagged, "id").join(seen_before, "id", "left_anti")
+    # Copies of a pour share its time, and the latest time only grows, so a
+    # copy is on time only if the first one was: counted pours are the
+    # distinct on-time ids not counted before.  An on-time row is no older
+    # than the lower bound below, so only counted ids that recent need be
+    # looked up (Parquet statistics skip the rest).
+    lower = lower_bound(first_ts, carried, lateness_days)
+    counted_before = prior.where((F.col("kind") == "seen") & (F.col("ts") >= ntz_literal(lower))).select("id")
+    firsts = (
+        flagged.where(~F.col("_late"))
+        .dropDuplicates(["id"])
+        .join(counted_before, "id", "left_anti")
+    )
     seen = firsts.select(
         F.lit("seen").alias("kind"), F.lit(b).alias("batch"), "id", "household_id",
         F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("pours"),
         F.lit(None).cast("double").alias("liters"), F.col("prepared_at").alias("ts"),
     )
     daily = (
-        firsts.where(~F.col("_late"))
-        .groupBy("household_id", F.col("prepared_at").cast("date").alias("day"))
+        firsts.groupBy("household_id", F.col("prepared_at").cast("date").alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("pours"),
             F.sum(F.coalesce("bottles_prepared", F.lit(0.0))).alias("liters"),
@@ -74,11 +85,11 @@ def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int)
             "household_id", "day", "pours", "liters", F.lit(None).cast("timestamp_ntz").alias("ts"),
         )
     )
-    progress = rows.agg(F.max("prepared_at").alias("ts")).select(
+    progress = rows.sparkSession.range(1).select(
         F.lit("progress").alias("kind"), F.lit(b).alias("batch"), F.lit(None).cast("long").alias("id"),
         F.lit(None).cast("long").alias("household_id"), F.lit(None).cast("date").alias("day"),
         F.lit(None).cast("long").alias("pours"), F.lit(None).cast("double").alias("liters"),
-        F.greatest(F.col("ts"), F.lit(carried).cast("timestamp_ntz")).alias("ts"),
+        F.greatest(ntz_literal(last_ts), ntz_literal(carried)).alias("ts"),
     )
     return seen.unionByName(daily).unionByName(progress)
 
@@ -94,7 +105,7 @@ def daily_totals(state: DataFrame) -> DataFrame:
 def _is_final(latest, lateness_days: int):
     if latest is None:
         return F.lit(False)
-    settled = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(lateness_days))
+    settled = ntz_literal(latest) - F.make_dt_interval(days=F.lit(lateness_days))
     return F.date_add(F.col("day"), 1).cast("timestamp_ntz") <= settled
 
 

@@ -10,6 +10,8 @@ earlier pours against new sessions, so each pair is emitted exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,7 +33,8 @@ from fizzledger.streaming.common import (
     DEFAULT_LATENESS_DAYS,
     ORDER_COLUMNS,
     batch_key,
-    first_occurrences,
+    lower_bound,
+    ntz_literal,
     flag_late,
     table_stream,
 )
@@ -81,21 +84,33 @@ def _union_stream(spark: SparkSession, source_dir: str, max_files: int | None) -
 
 
 def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int) -> DataFrame:
+    """Newly accepted pours and sessions of a batch, plus each stream's progress.
+
+    As in the daily stream, a copy is on time only if its first arrival was,
+    so accepted rows are the distinct on-time keys not accepted before, and
+    only accepted keys no older than the batch's lower bound are looked up.
+    """
     out = None
     for kind in ("pour", "session"):
         rows = batch.where(F.col("_kind") == kind).drop("_kind")
         carried = prior.where(F.col("kind") == "progress_" + kind).agg(F.max("ts")).first()[0]
+        first_ts, last_ts = rows.agg(F.min("ts"), F.max("ts")).first()
         flagged = flag_late(rows, "ts", carried, lateness_days)
-        known = prior.where(F.col("kind") == kind).select("key")
-        firsts = first_occurrences(flagged, "key").join(known, "key", "left_anti")
-        accepted = firsts.select(
-            F.lit(kind).alias("kind"), F.lit(b).alias("batch"), "key", "household_id", "ts",
-            "bottles_prepared", "location_id", "game_id", (~F.col("_late")).alias("accepted"),
+        lower = lower_bound(first_ts, carried, lateness_days)
+        known = prior.where((F.col("kind") == kind) & (F.col("ts") >= ntz_literal(lower))).select("key")
+        accepted = (
+            flagged.where(~F.col("_late"))
+            .dropDuplicates(["key"])
+            .join(known, "key", "left_anti")
+            .select(
+                F.lit(kind).alias("kind"), F.lit(b).alias("batch"), "key", "household_id", "ts",
+                "bottles_prepared", "location_id", "game_id", F.lit(True).alias("accepted"),
+            )
         )
-        progress = rows.agg(F.max("ts").alias("ts")).select(
+        progress = rows.sparkSession.range(1).select(
             F.lit("progress_" + kind).alias("kind"), F.lit(b).alias("batch"), F.lit(None).cast("string").alias("key"),
             F.lit(None).cast("long").alias("household_id"),
-            F.greatest(F.col("ts"), F.lit(carried).cast("timestamp_ntz")).alias("ts"),
+            F.greatest(ntz_literal(last_ts), ntz_literal(carried)).alias("ts"),
             F.lit(None).cast("double").alias("bottles_prepared"), F.lit(None).cast("string").alias("location_id"),
             F.lit(None).cast("string").alias("game_id"), F.lit(None).cast("boolean").alias("accepted"),
         )
@@ -104,7 +119,25 @@ def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int)
     return out
 
 
-def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFrame) -> DataFrame:
+def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFrame, window_hours: float) -> DataFrame:
+    """Pairs involving at least one row accepted in batch ``b``.
+
+    A pair's two times are at most the window apart, so older state is read
+    only from the new rows' earliest time minus the window.
+    """
+    slack = dt.timedelta(hours=window_hours)
+    firsts = {
+        r["kind"]: r["first"]
+        for r in state.where(F.col("batch") == b)
+        .where(F.col("kind").isin("pour", "session"))
+        .groupBy("kind")
+        .agg(F.min("ts").alias("first"))
+        .collect()
+    }
+
+    def since(first):
+        return ntz_literal(first - slack if first is not None else None)
+
     pours = state.where((F.col("kind") == "pour") & F.col("accepted")).select(
         "batch", F.col("key").cast("long").alias("id"), "household_id",
         F.col("ts").alias("prepared_at"), "bottles_prepared",
@@ -116,10 +149,12 @@ def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFra
     def named(df: DataFrame) -> DataFrame:
         return proximity.home_sessions(df.drop("batch"), games)
 
-    new_p, old_p = pours.where(F.col("batch") == b), pours.where(F.col("batch") < b)
-    new_s, upto_s = sessions.where(F.col("batch") == b), sessions.where(F.col("batch") <= b)
-    fresh = proximity.session_matches(new_p.drop("batch"), households, named(upto_s)).unionByName(
-        proximity.session_matches(old_p.drop("batch"), households, named(new_s))
+    new_p = pours.where(F.col("batch") == b)
+    old_p = pours.where((F.col("batch") < b) & (F.col("prepared_at") >= since(firsts.get("session"))))
+    new_s = sessions.where(F.col("batch") == b)
+    upto_s = sessions.where((F.col("batch") <= b) & (F.col("played_at") >= since(firsts.get("pour"))))
+    fresh = proximity.session_matches(new_p.drop("batch"), households, named(upto_s), window_hours).unionByName(
+        proximity.session_matches(old_p.drop("batch"), households, named(new_s), window_hours)
     )
     return proximity.home_session_pours(fresh)
 
@@ -131,6 +166,7 @@ def run_home_session_stream(
     checkpoint_dir: str,
     lateness_days: int = DEFAULT_LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
+    window_hours: float = proximity.DEFAULT_WINDOW_HOURS,
 ) -> None:
     state = VersionedTable(spark, f"{root}/state")
     matches = VersionedTable(spark, f"{root}/matches")
@@ -144,7 +180,7 @@ def run_home_session_stream(
             state.append_batch(_state_delta(batch, prior, b, lateness_days), b)
         if not matches.has_batch(b):
             current = state.read_merged(STATE_SCHEMA).where(F.col("batch") <= b)
-            matches.append_batch(_new_matches(current, b, households, games), b)
+            matches.append_batch(_new_matches(current, b, households, games, window_hours), b)
 
     query = (
         _union_stream(spark, source_dir, max_files_per_trigger)
