@@ -39,6 +39,20 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
         )
 
 
+def conform(df: DataFrame, declared: StructType) -> DataFrame:
+    """Select the declared columns and cast them to the declared types.
+
+    Column names are matched after stripping and lower-casing, as exports
+    from other systems often differ in case or padding; extra columns are
+    dropped and a missing one fails the read.
+    """
+    by_name = {c.strip().lower(): c for c in df.columns}
+    missing = [f.name for f in declared.fields if f.name not in by_name]
+    if missing:
+        raise SchemaMismatch(f"missing columns {missing}; found {sorted(df.columns)}")
+    return df.select(*[df[by_name[f.name]].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 class Sources:
     """The raw tables of one folder, read lazily under their declared schemas."""
 
@@ -104,3 +118,37 @@ class _RestrictedSources(Sources):
             # A join on a named column moves it first; keep the declared order.
             df = df.join(self._households, "household_id", "left_semi").select(*df.columns)
         return df
+
+
+class JdbcSources(Sources):
+    """The raw tables read from a relational database instead of Parquet.
+
+    ``partitioning`` maps a table to ``(column, lower_bound, upper_bound,
+    num_partitions)`` so its read is split into parallel range queries on a
+    numeric column (for example the serial id); other tables are read in one
+    query.  Each table is conformed to its declared schema.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        table_names: dict[str, str] | None = None,
+        partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+    ):
+        super().__init__(spark, url)
+        self.url = url
+        self.properties = dict(properties or {})
+        self.table_names = dict(table_names or {})
+        self.partitioning = dict(partitioning or {})
+
+    def table(self, name: str) -> DataFrame:
+        options = {}
+        if name in self.partitioning:
+            column, lower, upper, parts = self.partitioning[name]
+            options = {"column": column, "lowerBound": lower, "upperBound": upper, "numPartitions": parts}
+        raw = self.spark.read.jdbc(
+            self.url, self.table_names.get(name, name), properties=self.properties, **options
+        )
+        return conform(raw, SCHEMAS[name])

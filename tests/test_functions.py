@@ -92,3 +92,20 @@ def test_calendar_labels(spark):
         ("otono", "lluvias", "sabado"),
         ("sin temporada", "sin temporada", "sin dia"),
     ]
+
+
+def test_conform_matches_names_and_types(spark):
+    import pytest
+
+    from fizzledger.sources.schemas import GAMES, MARKET_BENCHMARKS
+    from fizzledger.sources.tables import SchemaMismatch, conform
+
+    raw = spark.createDataFrame(
+        [(1, " premium ", "X", "2025", "30.5", "extra")],
+        "` ID ` int, Segment string, BRAND string, year string, price string, other string",
+    )
+    got = conform(raw, MARKET_BENCHMARKS)
+    assert got.schema == MARKET_BENCHMARKS
+    assert tuple(got.first()) == (1, " premium ", "X", 2025, 30.5)
+    with pytest.raises(SchemaMismatch):
+        conform(raw, GAMES)
