@@ -190,3 +190,46 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf01):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(u)))
+
+
+def test_depletion_forecast_beats_median_duration_on_held_out_dates(spark, sf01):
+    """Forecast from data up to a cutoff; compare with the day each cylinder really ran out."""
+    from fizzledger.book import Book
+    from fizzledger.operators import cylinders, forecasting
+
+    book = Book.open(spark, sf01)
+    cut = F.lit("2026-06-30").cast("date")
+    dated = book.dated_events
+    full = cylinders.cylinder_usage_spans(dated, book.cylinder_prices)
+    before = cylinders.cylinder_usage_spans(dated.where(F.col("event_date") <= cut), book.cylinder_prices)
+    predicted = forecasting.cylinder_depletion_forecast(before, book.ledger.where(F.col("event_date") <= cut))
+    truth = full.select("cylinder_id", F.col("last_use").alias("actual"), F.col("first_use").alias("started"))
+    usual = before.groupBy("household_id").agg(F.percentile_approx("days_in_use", 0.5).alias("usual_days"))
+    scored = (
+        predicted.join(truth, "cylinder_id")
+        .where(F.col("actual") > cut)
+        .join(usual, "household_id", "left")
+        .withColumn("baseline", F.date_add("started", F.col("usual_days") - 1))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.abs(F.datediff("predicted_empty_on", "actual"))).alias("model"),
+            F.avg(F.abs(F.datediff("baseline", "actual"))).alias("baseline"),
+        )
+        .first()
+    )
+    assert scored.n >= 20
+    assert scored.model < scored.baseline
+
+
+def test_usage_clusters_are_stable_and_separate(spark, sf01):
+    import numpy as np
+
+    first = jobs.household_usage_clusters(spark, sf01).toPandas().sort_values("household_id")
+    again = jobs.household_usage_clusters(spark, sf01).toPandas().sort_values("household_id")
+    assert list(first.cluster) == list(again.cluster)
+    features = first.drop(columns=["household_id", "cluster"]).to_numpy()
+    z = (features - features.mean(axis=0)) / np.where(features.std(axis=0) > 0, features.std(axis=0), 1)
+    total = ((z - z.mean(axis=0)) ** 2).sum()
+    within = sum(((z[first.cluster == c] - z[first.cluster == c].mean(axis=0)) ** 2).sum() for c in set(first.cluster))
+    assert first.cluster.nunique() > 1
+    assert within < 0.8 * total
