@@ -116,6 +116,7 @@ def run_daily_units_stream(
     checkpoint_dir: str,
     lateness_days: int = DEFAULT_LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
+    max_deltas: int = 64,
 ) -> None:
     state = VersionedTable(spark, f"{root}/state")
     emitted = VersionedTable(spark, f"{root}/daily_units")
@@ -133,6 +134,7 @@ def run_daily_units_stream(
                 _is_final(_progress(through), lateness_days) & ~_is_final(_progress(before), lateness_days)
             )
             emitted.append_batch(newly_final.select(*DAILY_COLUMNS), b)
+        state.compact_if_needed(STATE_SCHEMA, max_deltas)
 
     stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger)
     query = (

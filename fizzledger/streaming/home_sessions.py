@@ -167,6 +167,7 @@ def run_home_session_stream(
     lateness_days: int = DEFAULT_LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
     window_hours: float = proximity.DEFAULT_WINDOW_HOURS,
+    max_deltas: int = 64,
 ) -> None:
     state = VersionedTable(spark, f"{root}/state")
     matches = VersionedTable(spark, f"{root}/matches")
@@ -181,6 +182,7 @@ def run_home_session_stream(
         if not matches.has_batch(b):
             current = state.read_merged(STATE_SCHEMA).where(F.col("batch") <= b)
             matches.append_batch(_new_matches(current, b, households, games, window_hours), b)
+        state.compact_if_needed(STATE_SCHEMA, max_deltas)
 
     query = (
         _union_stream(spark, source_dir, max_files_per_trigger)

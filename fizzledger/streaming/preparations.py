@@ -16,6 +16,7 @@ def run_preparations_stream(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    max_deltas: int = 64,
 ) -> None:
     """Add every available preparation file to ``target_dir`` and stop.
 
@@ -30,6 +31,7 @@ def run_preparations_stream(
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
         target.append_batch(batch.select(*PREPARATION_COLUMNS), batch_key(epoch_id))
+        target.compact_if_needed(PREPARATIONS, max_deltas)
 
     stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger).dropDuplicates(["id"])
     query = (

@@ -73,6 +73,20 @@ def test_daily_units_stream_with_restart(spark, scratch_dir):
     ]
 
 
+def test_daily_units_stream_survives_state_compaction(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "tables")
+    prep = os.path.join(source, "preparations.parquet")
+    for i, rows in enumerate(FILES):
+        write_arrival(prep, i, rows)
+    plain = os.path.join(scratch_dir, "plain")
+    compacted = os.path.join(scratch_dir, "compacted")
+    run_daily_units_stream(spark, source, plain, plain + "-ckpt", max_files_per_trigger=1)
+    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1, max_deltas=1)
+    a = sorted(tuple(r) for r in read_daily_units(spark, plain).collect())
+    b = sorted(tuple(r) for r in read_daily_units(spark, compacted).collect())
+    assert a == b and len(a) == 4
+
+
 def test_daily_units_stream_does_not_depend_on_batch_sizes(spark, scratch_dir):
     source = os.path.join(scratch_dir, "tables")
     prep = os.path.join(source, "preparations.parquet")
