@@ -65,11 +65,17 @@ def new_version() -> str:
 
 
 class VersionedTable:
-    """A table folder holding version sub-folders and a commit log."""
+    """A table folder holding version sub-folders and a commit log.
+
+    One job writes a table at a time.  A handle reads the commit log once
+    and then keeps its copy up to date with its own commits; a fresh handle
+    sees commits made elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[dict] | None = None
 
     @property
     def _log(self) -> str:
@@ -77,17 +83,21 @@ class VersionedTable:
 
     def commits(self) -> list[dict]:
         """Commit records, oldest first.  The log holds one small record per write."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-            rows = log.orderBy("committed_at", "version").collect()
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in rows]
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+                rows = log.orderBy("committed_at", "version").collect()
+                self._known = [r.asDict() for r in rows]
+            except AnalysisException:
+                self._known = []
+        return list(self._known)
 
     def _record(self, version: str, kind: str, batch: str | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         record = self.spark.createDataFrame([(version, kind, batch, now)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log)
+        if self._known is not None:
+            self._known.append({"version": version, "kind": kind, "batch": batch, "committed_at": now})
 
     def write_version(
         self,
