@@ -109,3 +109,10 @@ def test_conform_matches_names_and_types(spark):
     assert tuple(got.first()) == (1, " premium ", "X", 2025, 30.5)
     with pytest.raises(SchemaMismatch):
         conform(raw, GAMES)
+
+
+def test_normalize_column_names(spark):
+    from fizzledger.functions import normalize_column_names
+
+    df = spark.createDataFrame([(1, 2)], "` Cilindro_ID ` int, `Consumo` int")
+    assert normalize_column_names(df).columns == ["cilindro_id", "consumo"]
