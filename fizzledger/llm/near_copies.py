@@ -19,6 +19,7 @@ group of copies costs its size rather than its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,11 +37,15 @@ ELEMENTS = CHUNKS * CHUNK_ELEMENTS
 MAX_DISTANCE = 2 * CHUNKS - 1
 SLICE_BYTES = 4 << 20
 BLOCK_ROWS = 2000
+#: Elements of the finer signature of texts that share a key.
+FINE_ELEMENTS = 512
 
 _values = np.random.default_rng(5)
 PLACE = _values.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR = _values.integers(1, 2**63, ELEMENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 TERM = _values.integers(1, 2**63, ELEMENTS, dtype=np.uint64)
+FINE_FACTOR = _values.integers(1, 2**31, FINE_ELEMENTS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+FINE_TERM = _values.integers(1, 2**31, FINE_ELEMENTS, dtype=np.uint32)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -71,6 +76,16 @@ def signature(shingles: np.ndarray) -> bytes:
     return mix(least).astype(np.uint16).tobytes()
 
 
+def fine_signature(shingles: np.ndarray) -> bytes:
+    """One byte of the least hash of the set under each of 512 cheaper hash functions."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(FINE_ELEMENTS, 2**32 - 1, dtype=np.uint32)
+    for first in range(0, len(short), 256):
+        part = short[first:first + 256, None] * FINE_FACTOR + FINE_TERM
+        np.minimum(least, part.min(axis=0), out=least)
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
 
@@ -108,18 +123,27 @@ def chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's whole shingle set and its finer signature."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
-            sets = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+            found = list(shingle_sets(part.column("text")))
+            fine = pa.array([fine_signature(s) for s in found], pa.binary())
+            sets = [s.view(np.int64) for s in found]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), values], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), values, fine], ["doc_id", "shingles", "fine"])
 
 
-def close_pairs(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs that share a key, are near by signature and still lie in different components."""
+def close_pairs(block: pd.DataFrame, similarity: float, nearest: bool) -> pd.DataFrame:
+    """Pairs that share a key, may be similar enough and still lie in different components.
+
+    The finer signature rules a pair out if it differs in more elements than a
+    pair of the given similarity does but for one case in 200,000.  ``nearest``
+    leaves each row only its nearest later row.
+    """
+    most = FINE_ELEMENTS * (1 - similarity) + 4.5 * np.sqrt(FINE_ELEMENTS * similarity * (1 - similarity))
     block = block.sort_values("key", kind="stable")
-    elements = np.frombuffer(b"".join(block["signature"]), np.uint16).reshape(-1, ELEMENTS)
+    elements = np.frombuffer(b"".join(block["fine"]), np.uint8).reshape(-1, FINE_ELEMENTS)
     keys, ids, component, share, between = (
         block[c].to_numpy() for c in ("key", "doc_id", "component", "share", "between")
     )
@@ -129,7 +153,10 @@ def close_pairs(block: pd.DataFrame) -> pd.DataFrame:
         later = slice(i + 1, end)
         near = (component[later] != component[i]) & (~between[later] | (share[later] != share[i]))
         at = np.flatnonzero(near) + i + 1
-        at = at[(elements[at] != elements[i]).sum(axis=1) <= MAX_DISTANCE]
+        distance = (elements[at] != elements[i]).sum(axis=1)
+        at = at[distance <= most]
+        if nearest and len(at):
+            at = at[distance[distance <= most].argmin()][None]
         found.append(np.stack([np.maximum(ids[at], ids[i]), np.minimum(ids[at], ids[i])], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
 
@@ -157,7 +184,7 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFra
     to_hub = filed.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
 
     wanted = filed.select("doc_id").distinct()
-    sets = materialize(documents.join(wanted, "doc_id").mapInArrow(full_sets, "doc_id long, shingles array<long>"))
+    sets = materialize(documents.join(wanted, "doc_id").mapInArrow(full_sets, "doc_id long, shingles array<long>, fine binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -166,26 +193,26 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFra
         union = F.size("set_a") + F.size("set_b") - shared
         return pairs.join(of_a, "a").join(of_b, "b").where(shared >= F.lit(similarity) * union).select("a", "b")
 
+    def apart(found: DataFrame) -> DataFrame:
+        """Rows of the keys whose rows still lie in different components, dealt into blocks."""
+        placed = filed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+        mixed = placed.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")
+        )
+        left = placed.join(mixed.where("low <> high and rows > 2").select("key"), "key")
+        return pair_blocks(materialize(left.join(sets.select("doc_id", "fine"), "doc_id")), "key", "doc_id", BLOCK_ROWS)
+
     links = materialize(confirmed(to_hub))
     found = connected_components(links)
-
-    # Rows that share a key but not yet a component were only compared with the
-    # key's hub; compare them with each other.
-    placed = filed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")
-    )
-    still_apart = materialize(
-        placed.join(mixed.where("low <> high and rows > 2").select("key"), "key")
-        .join(classes.select("doc_id", "signature"), "doc_id")
-    )
-    rest = (
-        pair_blocks(still_apart, "key", "doc_id", BLOCK_ROWS).groupBy("block")
-        .applyInPandas(close_pairs, "a long, b long").distinct().join(to_hub, ["a", "b"], "left_anti")
-    )
-    found = connected_components(links.union(confirmed(rest)))
+    # So far rows were only compared with their key's hub.  Tie them to their
+    # nearest neighbours, which joins most components, then compare all pairs of
+    # rows that share a key but still no component.
+    for nearest in (True, False):
+        pairs = apart(found).groupBy("block").applyInPandas(partial(close_pairs, similarity=similarity, nearest=nearest), "a long, b long")
+        links = materialize(links.union(confirmed(pairs.distinct())))
+        found = connected_components(links)
 
     members = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *identity, F.coalesce("component", "doc_id").alias("component")
