@@ -87,8 +87,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the lower-cased bytes in each of the ordered spans."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES[LOWER]) -> np.ndarray:
+    """A 64-bit hash of the bytes in each span, ordered by start; A-Z count as lower case by default."""
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
@@ -98,7 +98,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         size = max(STRIDE, 1 << int(high - low).bit_length())
         sums = np.empty(high - low + 1, dtype=np.uint64)
         sums[0] = 0
-        np.cumsum(BYTE_VALUES[LOWER[data[low:high]]] * powers(BASE, size)[:high - low], out=sums[1:])
+        np.cumsum(values[data[low:high]] * powers(BASE, size)[:high - low], out=sums[1:])
         a, b = starts[first:last] - low, ends[first:last] - low
         out[first:last] = (sums[b] - sums[a]) * powers(BASE_INVERSE, size)[a] + (b - a).astype(np.uint64)
         first = last
