@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -30,8 +31,10 @@ from fizzledger.llm.shared import materialize
 from fizzledger.llm.words import slices, text_buffer
 
 SLICE_BYTES = 8 << 20
+#: Parts of texts whose ids a worker keeps (about 100 MB).
+KNOWN_PARTS = 400_000
 #: How many fillings and how many steps of the search are tried at most.
-FILLINGS, FILLING_STEPS, SEARCH_STEPS = 4, 3000, 20_000
+FILLINGS, FILLING_STEPS, SEARCH_STEPS = 4, 3000, 5000
 
 #: Bytes next to which a text may be cut at a space: ASCII but for blanks and
 #: controls, and letters of two bytes (the space characters among those of two
@@ -50,6 +53,12 @@ def tokenizer_of(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def known_parts(tokenizer: Tokenizer) -> dict[str, bytes]:
+    """Ids of the parts that this worker has met first, which are mostly the common ones."""
+    return {}
+
+
 def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of a column's texts in order, and the number of ids of each text.
 
@@ -68,10 +77,18 @@ def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.uint32), np.zeros(len(column), np.int64)
     parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
     encoded = parts.dictionary_encode()
-    known = encoded.dictionary.to_pylist()
-    found = [e.ids for i in range(0, len(known), 5000) for e in tokenizer.encode_batch_fast(known[i:i + 5000], add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((x for ids in found for x in ids), np.uint32, sizes.sum())
+    parts = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    known = known_parts(tokenizer)
+    new = [part for part in parts if part not in known]
+    fresh = {}
+    for i in range(0, len(new), 5000):
+        for part, found in zip(new[i:i + 5000], tokenizer.encode_batch_fast(new[i:i + 5000], add_special_tokens=False)):
+            fresh[part] = array("I", found.ids).tobytes()
+    found = [known.get(part) or fresh[part] for part in parts]
+    if len(known) < KNOWN_PARTS:
+        known.update(fresh)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    flat = np.frombuffer(b"".join(found), np.uint32)
     which = encoded.indices.to_numpy()
     lengths = sizes[which]
     ends = np.cumsum(lengths)
@@ -125,7 +142,7 @@ def fillings(left: np.ndarray, room: int) -> list[tuple[int, ...]]:
             return
         for x in fits:
             steps += 1
-            if steps > FILLING_STEPS or (len(best) == FILLINGS and best[-1][0] == 0):
+            if steps > FILLING_STEPS or (best and best[0][0] == 0):
                 return
             extend((*chosen, x), room - x, x)
 
