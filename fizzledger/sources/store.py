@@ -164,22 +164,6 @@ class VersionedTable:
         """Rewrite snapshot plus deltas as one snapshot, committed atomically."""
         return self.replace(self.read_merged(schema))
 
-    def deltas_since_snapshot(self) -> int:
-        commits = self.commits()
-        last_snapshot = max((i for i, c in enumerate(commits) if c["kind"] == "snapshot"), default=-1)
-        return sum(1 for c in commits[last_snapshot + 1:] if c["kind"] == "delta")
-
-    def compact_if_needed(self, schema: StructType, max_deltas: int = 64) -> bool:
-        """Fold the deltas into a snapshot once more than ``max_deltas`` have piled up.
-
-        Keeps the number of folders a reader lists bounded; batch commits
-        stay in the log, so replayed batches are still recognized.
-        """
-        if self.deltas_since_snapshot() <= max_deltas:
-            return False
-        self.compact(schema)
-        return True
-
 
 def reorder(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put columns back in their published order (partition columns come back last)."""

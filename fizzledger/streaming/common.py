@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from fizzledger.operators.sequences import running_max
 from fizzledger.sources.schemas import SCHEMAS
+from fizzledger.sources.store import VersionedTable
 from fizzledger.sources.tables import table_path
 
 ORDER_COLUMNS = ["_file_time", "_file", "_row"]
 # Layout tag of the streaming jobs' state and checkpoint folders.  A change to
 # a job's stateful operators needs a fresh checkpoint, so it gets a new tag.
-LAYOUT = "v2"
+LAYOUT = "v3"
 DEFAULT_LATENESS_DAYS = 35
 _ROWS_PER_CHUNK = 1 << 16
 
@@ -86,6 +87,19 @@ def lower_bound(first_ts, carried_max, lateness_days: int):
     return max(first_ts, carried_max - dt.timedelta(days=lateness_days))
 
 
-def batch_key(epoch_id: int) -> str:
-    """Batch ids that sort in epoch order."""
-    return f"{epoch_id:012d}"
+def batch_key(spark: SparkSession, epoch_id: int, *targets: VersionedTable) -> str:
+    """Name of the running query's batch; names of one query sort in epoch order.
+
+    A checkpoint folder numbers its batches from 0, so the name carries the id
+    that the folder gives its query.  Fails if a target holds batches of another
+    checkpoint: taking up such a target would skip or repeat rows.
+    """
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    for target in targets:
+        foreign = [c["batch"] for c in target.commits() if c["batch"] and not c["batch"].endswith(f"@{query_id}")]
+        if foreign:
+            raise RuntimeError(
+                f"{target.path} was written through another stream checkpoint (batch {foreign[0]}); "
+                "go on with that checkpoint, or give this one an empty target folder"
+            )
+    return f"{epoch_id:012d}@{query_id}"

@@ -116,13 +116,12 @@ def run_daily_units_stream(
     checkpoint_dir: str,
     lateness_days: int = DEFAULT_LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
-    max_deltas: int = 64,
 ) -> None:
     state = VersionedTable(spark, f"{root}/state")
     emitted = VersionedTable(spark, f"{root}/daily_units")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        b = batch_key(epoch_id)
+        b = batch_key(spark, epoch_id, state, emitted)
         if not state.has_batch(b):
             prior = state.read_merged(STATE_SCHEMA).where(F.col("batch") < b)
             state.append_batch(_state_delta(batch, prior, b, lateness_days), b)
@@ -134,7 +133,6 @@ def run_daily_units_stream(
                 _is_final(_progress(through), lateness_days) & ~_is_final(_progress(before), lateness_days)
             )
             emitted.append_batch(newly_final.select(*DAILY_COLUMNS), b)
-        state.compact_if_needed(STATE_SCHEMA, max_deltas)
 
     stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger)
     query = (

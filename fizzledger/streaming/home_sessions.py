@@ -167,7 +167,6 @@ def run_home_session_stream(
     lateness_days: int = DEFAULT_LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
     window_hours: float = proximity.DEFAULT_WINDOW_HOURS,
-    max_deltas: int = 64,
 ) -> None:
     state = VersionedTable(spark, f"{root}/state")
     matches = VersionedTable(spark, f"{root}/matches")
@@ -175,14 +174,13 @@ def run_home_session_stream(
     games = read_table(spark, source_dir, "games")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        b = batch_key(epoch_id)
+        b = batch_key(spark, epoch_id, state, matches)
         if not state.has_batch(b):
             prior = state.read_merged(STATE_SCHEMA).where(F.col("batch") < b)
             state.append_batch(_state_delta(batch, prior, b, lateness_days), b)
         if not matches.has_batch(b):
             current = state.read_merged(STATE_SCHEMA).where(F.col("batch") <= b)
             matches.append_batch(_new_matches(current, b, households, games, window_hours), b)
-        state.compact_if_needed(STATE_SCHEMA, max_deltas)
 
     query = (
         _union_stream(spark, source_dir, max_files_per_trigger)

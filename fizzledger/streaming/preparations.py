@@ -16,7 +16,6 @@ def run_preparations_stream(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    max_deltas: int = 64,
 ) -> None:
     """Add every available preparation file to ``target_dir`` and stop.
 
@@ -25,13 +24,16 @@ def run_preparations_stream(
     ids live in the checkpointed state store, partitioned by id, and each
     batch only looks up its own ids.  (For very large id sets use the RocksDB
     state store provider.)  Each batch's new rows are committed under the
-    epoch id, so a replay after a restart changes nothing.
+    query's and the batch's id.  A batch replayed after a stop between the two
+    commits is read in full, which brings the state store up to date, but not
+    written again.
     """
     target = VersionedTable(spark, target_dir)
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
-        target.append_batch(batch.select(*PREPARATION_COLUMNS), batch_key(epoch_id))
-        target.compact_if_needed(PREPARATIONS, max_deltas)
+        rows = batch.select(*PREPARATION_COLUMNS)
+        if not target.append_batch(rows, batch_key(spark, epoch_id, target)):
+            rows.write.format("noop").mode("overwrite").save()
 
     stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger).dropDuplicates(["id"])
     query = (

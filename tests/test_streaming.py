@@ -10,10 +10,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from fizzledger import jobs
 from fizzledger.sources.schemas import SCHEMAS
-from fizzledger.streaming.daily_units import read_daily_units, run_daily_units_stream
+from fizzledger.sources.store import VersionedTable
+from fizzledger.streaming.daily_units import STATE_SCHEMA, read_daily_units, run_daily_units_stream
 from fizzledger.streaming.home_sessions import read_matches, run_home_session_stream
 from fizzledger.streaming.preparations import read_preparations_target, run_preparations_stream
 from tests.fixtures import ROWS, write_tables
@@ -81,7 +84,9 @@ def test_daily_units_stream_survives_state_compaction(spark, scratch_dir):
     plain = os.path.join(scratch_dir, "plain")
     compacted = os.path.join(scratch_dir, "compacted")
     run_daily_units_stream(spark, source, plain, plain + "-ckpt", max_files_per_trigger=1)
-    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1, max_deltas=1)
+    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1)
+    VersionedTable(spark, f"{compacted}/state").compact(STATE_SCHEMA)
+    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1)
     a = sorted(tuple(r) for r in read_daily_units(spark, plain).collect())
     b = sorted(tuple(r) for r in read_daily_units(spark, compacted).collect())
     assert a == b and len(a) == 4
@@ -116,6 +121,46 @@ def test_preparations_stream_ingest_deduplicates_across_restarts(spark, scratch_
     assert ids == [1, 2, 3, 4, 5, 6]
 
 
+class Stopped(Exception):
+    """Stands for a stop of the process between the target's commit and the stream's."""
+
+
+def stop_after_commit(monkeypatch):
+    append = VersionedTable.append_batch
+
+    def append_and_stop(self, df, batch):
+        append(self, df, batch)
+        raise Stopped(batch)
+
+    monkeypatch.setattr(VersionedTable, "append_batch", append_and_stop)
+
+
+@pytest.mark.parametrize("run, read", [
+    (run_preparations_stream, lambda spark, root: [r.id for r in read_preparations_target(spark, root).collect()]),
+    (run_daily_units_stream, lambda spark, root: [r.pours for r in read_daily_units(spark, root).collect()]),
+])
+def test_a_stop_between_the_two_commits_loses_and_repeats_nothing(spark, scratch_dir, monkeypatch, run, read):
+    source, target, ckpt = (os.path.join(scratch_dir, x) for x in ("tables", "target", "ckpt"))
+    for i, rows in enumerate(FILES):
+        write_arrival(os.path.join(source, "preparations.parquet"), i, rows)
+    with monkeypatch.context() as patch:
+        stop_after_commit(patch)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run(spark, source, target, ckpt, max_files_per_trigger=1)
+    run(spark, source, target, ckpt, max_files_per_trigger=1)
+    whole = os.path.join(scratch_dir, "whole")
+    run(spark, source, whole, whole + "-ckpt", max_files_per_trigger=1)
+    assert sorted(read(spark, target)) == sorted(read(spark, whole))
+
+
+def test_a_new_checkpoint_does_not_take_up_an_old_target(spark, scratch_dir):
+    source, target = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "target")
+    write_arrival(os.path.join(source, "preparations.parquet"), 0, FILES[0])
+    run_preparations_stream(spark, source, target, os.path.join(scratch_dir, "first"))
+    with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
+        run_preparations_stream(spark, source, target, os.path.join(scratch_dir, "second"))
+
+
 def test_home_session_stream_matches_batch_without_late_pours(spark, scratch_dir):
     source = write_tables(spark, os.path.join(scratch_dir, "tables"))
     root = os.path.join(scratch_dir, "out")
