@@ -1,7 +1,8 @@
 """One function per report or job, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``.  Every function
-returns a lazy DataFrame; jobs that also write (ingest, ledger build, full
+returns a DataFrame.  Most are lazy; jobs that checkpoint a frame feeding
+several branches run that part at once, and jobs that also write (ingest, ledger build, full
 report) take their output folder from the session, see ``fizzledger.store``.
 """
 
@@ -52,6 +53,13 @@ def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return Book.open(spark, source_dir).clean_events
 
 
+def repurchase_priced_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger with syrup priced per flavor name: buying a flavor again reprices all its pours."""
+    b = Book.open(spark, source_dir)
+    prices = flavors.repurchase_prices(b.catalog, flavors.latest_price_by_name(b.unit_prices))
+    return ledger.event_savings(ledger.costed_events(b.ledger_events, b.cylinder_prices, prices, b.market_by_year))
+
+
 def assign_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.assign_event_ids(Book.open(spark, source_dir).clean_events)
 

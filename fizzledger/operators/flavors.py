@@ -67,6 +67,11 @@ def latest_price_by_name(unit_prices: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_prices(catalog: DataFrame, by_name: DataFrame) -> DataFrame:
+    """Price per ml of each syrup id by its household and name, so that a repurchase reprices earlier bottles."""
+    return catalog.where("additive_id <> 0").join(by_name, ["household_id", "name"]).select("additive_id", "unit_price")
+
+
 def flavor_catalog(flavors: DataFrame) -> DataFrame:
     """Every syrup row with its normalized name, plus member 0 for plain water."""
     rows = flavors.select(

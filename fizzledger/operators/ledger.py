@@ -61,8 +61,11 @@ def costed_events(
         F.col("units").cast("long").alias("units"),
     )
 
-    syrup = gas.join(
-        latest_prices.select("additive_id", F.col("unit_price").alias("_latest")), "additive_id", "left"
+    # Plain water (id 0) is over half of all events and has no price.  It gets
+    # spread negative keys, which match nothing, so that it is no hot join key.
+    spread = F.when(F.col("additive_id") == 0, -1 - F.pmod(F.xxhash64("source_id", "household_id"), F.lit(1 << 30)))
+    syrup = gas.withColumn("_syrup", F.coalesce(spread, "additive_id")).join(
+        latest_prices.select(F.col("additive_id").alias("_syrup"), F.col("unit_price").alias("_latest")), "_syrup", "left"
     ).withColumn("unit_price", F.coalesce("_latest", F.lit(0.0)))
     syrup = syrup.withColumn("additive_cost", F.col("additive_qty") * F.col("unit_price"))
 

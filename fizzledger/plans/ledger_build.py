@@ -20,20 +20,26 @@ from fizzledger.sources.store import VersionedTable, reorder, scoped_root
 
 # Per-household inputs of the ledger, fingerprinted so a refresh can tell
 # which households gained rows.
-FINGERPRINTED = ("preparations", "legacy_consumption", "cylinders", "flavors")
+# Only columns that the ledger depends on count.
+FINGERPRINTED = {
+    "preparations": ("id", "prepared_at", "cylinder_id", "flavor_id", "ml", "bottles_prepared"),
+    "legacy_consumption": ("id", "event_date", "cylinder_id", "flavor_id", "ml", "bottles_prepared"),
+    "cylinders": ("id", "label", "price"),
+    "flavors": ("id", "cost", "ml", "purchase_date", "always_available"),
+}
 
 
 def input_fingerprints(sources: Sources) -> DataFrame:
     """Rows and two hash aggregates of every input row, per table and household."""
     parts = []
-    for name in FINGERPRINTED:
+    for name, columns in FINGERPRINTED.items():
         df = sources.table(name)
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        row_hash = F.xxhash64(*columns)
         parts.append(
             df.groupBy("household_id").agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.bit_xor(row_hash).alias("hash_xor"),
-                F.sum(F.shiftrightunsigned(row_hash, 33)).alias("hash_sum"),
+                F.sum(row_hash.cast("decimal(20,0)")).cast("decimal(38,0)").alias("hash_sum"),
             ).select(F.lit(name).alias("table_name"), "household_id", "rows", "hash_xor", "hash_sum")
         )
     out = parts[0]

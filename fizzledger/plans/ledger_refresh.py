@@ -4,7 +4,7 @@ The result equals a rebuild.  Only households whose inputs changed, or whose
 events point at a cylinder or syrup of such a household, are recomputed; the
 other households' rows are copied from the previous version, with the market
 columns re-derived for years whose market price changed.  The new version is
-committed in one step like a build.
+committed in one step like a build.  Without any change nothing is written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from fizzledger.book import Book
 from fizzledger.operators.ledger import LEDGER_COLUMNS
 from fizzledger.plans.ledger_build import input_fingerprints, ledger_table, read_ledger, write_ledger
 from fizzledger.sources import Sources
-from fizzledger.sources.store import scoped_root
+from fizzledger.sources.store import materialize, scoped_root
 
 
 def changed_households(old_fp: DataFrame, new_fp: DataFrame) -> DataFrame:
@@ -59,12 +59,15 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
         return write_ledger(spark, root, book.ledger, book.sources, book.market_by_year)
 
     old_ledger = read_ledger(spark, root, previous)
-    affected = affected_households(
+    affected = materialize(affected_households(
         book.sources,
         changed_households(table.read(previous, "fingerprints"), input_fingerprints(book.sources)),
-    )
+    ))
     years = changed_years(table.read(previous, "market"), book.market_by_year)
 
+    if affected.isEmpty() and years.isEmpty():
+        return previous
+
     recomputed = Book(book.sources.restricted(affected)).ledger
     kept = old_ledger.join(affected, "household_id", "left_anti")
     # One row per calendar year at most, so the broadcast is bounded.

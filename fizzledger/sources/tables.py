@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fizzledger.sources.schemas import SCHEMAS
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A file's own schema differs from the declared one."""
@@ -22,21 +26,26 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Fail unless the files at ``path`` carry exactly the declared columns and types.
+    """Fail unless every file at ``path`` carries exactly the declared columns and types.
 
-    Only file footers are read.  Nullability is not compared: Parquet writers
-    mark columns nullable or not at will.
+    Only file footers are read, several at a time.  Nullability is not compared:
+    Parquet writers mark columns nullable or not at will.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     wanted = {f.name: f.dataType for f in declared.fields}
-    if found != wanted:
-        missing = sorted(set(wanted) - set(found))
-        extra = sorted(set(found) - set(wanted))
-        retyped = sorted(n for n in set(found) & set(wanted) if found[n] != wanted[n])
-        raise SchemaMismatch(
-            f"{path}: schema differs from the declared one "
-            f"(missing {missing}, unexpected {extra}, other types {retyped})"
-        )
+
+    def check(file: str) -> None:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        if found != wanted:
+            missing = sorted(set(wanted) - set(found))
+            extra = sorted(set(found) - set(wanted))
+            retyped = sorted(n for n in set(found) & set(wanted) if found[n] != wanted[n])
+            raise SchemaMismatch(
+                f"{file}: schema differs from the declared one "
+                f"(missing {missing}, unexpected {extra}, other types {retyped})"
+            )
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.schema(declared).parquet(path).inputFiles()))
 
 
 def conform(df: DataFrame, declared: StructType) -> DataFrame:
@@ -139,7 +148,7 @@ class JdbcSources(Sources):
     ):
         super().__init__(spark, url)
         self.url = url
-        self.properties = dict(properties or {})
+        self.properties = {"preferTimestampNTZ": "true", **(properties or {})}
         self.table_names = dict(table_names or {})
         self.partitioning = dict(partitioning or {})
 
