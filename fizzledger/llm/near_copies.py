@@ -134,6 +134,13 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), values, fine], ["doc_id", "shingles", "fine"])
 
 
+def first_shared_key(rows: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The place of the first key that each of ``rows`` shares with ``row``, so that a pair is taken up once."""
+    same = rows == row
+    chunk = (same.sum(axis=2) >= CHUNK_ELEMENTS - 1).argmax(axis=1)
+    return chunk * CHUNK_ELEMENTS + same[np.arange(len(rows)), chunk].argmin(axis=1)
+
+
 def close_pairs(block: pd.DataFrame, similarity: float, nearest: bool) -> pd.DataFrame:
     """Pairs that share a key, may be similar enough and still lie in different components.
 
@@ -143,6 +150,7 @@ def close_pairs(block: pd.DataFrame, similarity: float, nearest: bool) -> pd.Dat
     """
     most = FINE_ELEMENTS * (1 - similarity) + 4.5 * np.sqrt(FINE_ELEMENTS * similarity * (1 - similarity))
     block = block.sort_values("key", kind="stable")
+    coarse = np.frombuffer(b"".join(block["signature"]), np.uint16).reshape(-1, CHUNKS, CHUNK_ELEMENTS)
     elements = np.frombuffer(b"".join(block["fine"]), np.uint8).reshape(-1, FINE_ELEMENTS)
     keys, ids, component, share, between = (
         block[c].to_numpy() for c in ("key", "doc_id", "component", "share", "between")
@@ -153,6 +161,7 @@ def close_pairs(block: pd.DataFrame, similarity: float, nearest: bool) -> pd.Dat
         later = slice(i + 1, end)
         near = (component[later] != component[i]) & (~between[later] | (share[later] != share[i]))
         at = np.flatnonzero(near) + i + 1
+        at = at[first_shared_key(coarse[at], coarse[i]) == keys[i] >> 48]
         distance = (elements[at] != elements[i]).sum(axis=1)
         at = at[distance <= most]
         if nearest and len(at):
@@ -202,7 +211,8 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFra
             F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")
         )
         left = placed.join(mixed.where("low <> high and rows > 2").select("key"), "key")
-        return pair_blocks(materialize(left.join(sets.select("doc_id", "fine"), "doc_id")), "key", "doc_id", BLOCK_ROWS)
+        rows = materialize(left.join(sets.select("doc_id", "fine"), "doc_id").join(classes.select("doc_id", "signature"), "doc_id"))
+        return pair_blocks(rows, "key", "doc_id", BLOCK_ROWS)
 
     links = materialize(confirmed(to_hub))
     found = connected_components(links)
