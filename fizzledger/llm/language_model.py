@@ -42,12 +42,18 @@ END = np.uint64(0x5851F42D4C957F2D)
 SIZE_CLASSES = 48
 
 
-def pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+def pack(values: np.ndarray, ordered: bool = False) -> bytes:
+    """Compress numbers, byte by byte of the same weight; ``ordered`` ones as steps from one to the next."""
+    if ordered:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=kind)
+def unpack(data: bytes, kind: type, ordered: bool = False) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    values = np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+    return np.cumsum(values, dtype=kind) if ordered else values
 
 
 BLOCK = (
@@ -77,7 +83,7 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "learn": pa.array([learn.tolist()]), "n_tokens": pa.array([counts.tolist()], pa.list_(pa.int32())),
-                "vocabulary": pa.array([pack(vocabulary)]), "tokens": pa.array([pack(tokens.astype(np.uint32))]),
+                "vocabulary": pa.array([pack(vocabulary, ordered=True)]), "tokens": pa.array([pack(tokens.astype(np.uint32))]),
                 "train_tokens": pa.array([int(taught.sum())], pa.int64()),
                 "context_tokens": pa.array([sums[0].tolist()], pa.list_(pa.int64())),
                 "followers": pa.array([sums[1].tolist()], pa.list_(pa.int64())),
@@ -110,7 +116,7 @@ def grams(batches: Iterator[pa.RecordBatch], segments: int, training: bool) -> I
     """
     for batch in batches:
         for row in batch.to_pylist():
-            vocabulary, tokens = unpack(row["vocabulary"], np.uint64), unpack(row["tokens"], np.uint32)
+            vocabulary, tokens = unpack(row["vocabulary"], np.uint64, ordered=True), unpack(row["tokens"], np.uint32)
             counts = np.array(row["n_tokens"])
             pairs = pair_places(tokens, counts, len(vocabulary))
             if training:
@@ -129,13 +135,13 @@ def grams(batches: Iterator[pa.RecordBatch], segments: int, training: bool) -> I
                 ("pairs", pairs.astype(np.uint32), pair_ends), ("pair_times", pair_times.astype(np.uint32), pair_ends),
             ):
                 if training or "times" not in name:
-                    out[name] = [values[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                    out[name] = [pack(values[a:b], ordered="times" not in name) for a, b in zip(ends, ends[1:])]
             found = pa.table(out, schema=pa.schema([("segment", pa.int32()), ("block", pa.int64())] + [(n, pa.binary()) for n in list(out)[2:]]))
             yield from found.filter(pa.array((np.diff(word_ends) + np.diff(pair_ends)) > 0)).to_batches()
 
 
-def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+def joined(column: pa.ChunkedArray, kind: type, ordered: bool = False) -> np.ndarray:
+    return np.concatenate([unpack(part, kind, ordered) for part in column.to_pylist()])
 
 
 def bit_places(names: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -145,14 +151,14 @@ def bit_places(names: np.ndarray, level: int, bits: int) -> np.ndarray:
     return ((mixed[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(bits)).astype(np.int64)
 
 
-MODEL = "segment int, words binary, times binary, bits long, filter binary"
+MODEL = "segment int, n_words long, words binary, times binary, bits long, filter binary"
 
 
 def learn_segment(table: pa.Table) -> pa.Table:
     """Add up a segment's counts over all blocks; pairs go into its filter."""
-    words, place = np.unique(joined(table["words"], np.uint64), return_inverse=True)
+    words, place = np.unique(joined(table["words"], np.uint64, ordered=True), return_inverse=True)
     times = np.bincount(place, weights=joined(table["times"], np.uint32), minlength=len(words)).astype(np.int64)
-    pairs, place = np.unique(joined(table["pairs"], np.uint32), return_inverse=True)
+    pairs, place = np.unique(joined(table["pairs"], np.uint32, ordered=True), return_inverse=True)
     pair_times = np.bincount(place, weights=joined(table["pair_times"], np.uint32), minlength=len(pairs))
     levels = 1 + np.floor(np.log(np.maximum(pair_times, 1)) / np.log(LEVEL_BASE) + 1e-9).astype(int)
     bits = int(levels.sum()) * BITS_PER_ENTRY + 8
@@ -160,9 +166,9 @@ def learn_segment(table: pa.Table) -> pa.Table:
     for level in range(1, int(levels.max(initial=0)) + 1):
         filled[bit_places(pairs[levels >= level], level, bits)] = True
     return pa.table({
-        "segment": table["segment"][:1].cast(pa.int32()), "words": [words.tobytes()], "times": [times.tobytes()],
+        "segment": table["segment"][:1].cast(pa.int32()), "n_words": [len(words)], "words": [pack(words, ordered=True)], "times": [pack(times)],
         "bits": [bits], "filter": [np.packbits(filled).tobytes()],
-    }, schema=pa.schema([("segment", pa.int32()), ("words", pa.binary()), ("times", pa.binary()), ("bits", pa.int64()), ("filter", pa.binary())]))
+    }, schema=pa.schema([("segment", pa.int32()), ("n_words", pa.int64()), ("words", pa.binary()), ("times", pa.binary()), ("bits", pa.int64()), ("filter", pa.binary())]))
 
 
 ANSWER = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("times", pa.binary()), ("levels", pa.binary())])
@@ -175,12 +181,12 @@ def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     words, times, filled = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(8, bool)
     if model.num_rows:
         row = model.to_pylist()[0]
-        if row["words"]:
-            words, times = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["times"], np.int64)
+        if row["n_words"]:
+            words, times = unpack(row["words"], np.uint64, ordered=True), unpack(row["times"], np.int64)
         filled = np.unpackbits(np.frombuffer(row["filter"], np.uint8), count=row["bits"]).view(bool)
     out = {"segment": [], "block": [], "times": [], "levels": []}
     for row in asked.to_pylist():
-        wanted, names = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["pairs"], np.uint32)
+        wanted, names = unpack(row["words"], np.uint64, ordered=True), unpack(row["pairs"], np.uint32, ordered=True)
         place = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
         levels, left, level = np.zeros(len(names), np.uint8), np.arange(len(names)), 1
         while len(left):
@@ -203,7 +209,7 @@ def score_block(blocks: pa.Table, answers: pa.Table, segments: int, total: int,
     if not blocks.num_rows:
         return SCORES.empty_table()
     row = blocks.to_pylist()[0]
-    vocabulary, tokens = unpack(row["vocabulary"], np.uint64), unpack(row["tokens"], np.uint32)
+    vocabulary, tokens = unpack(row["vocabulary"], np.uint64, ordered=True), unpack(row["tokens"], np.uint32)
     counts = np.array(row["n_tokens"])
     answers = answers.sort_by("segment").to_pylist()
     times = np.empty(len(vocabulary), np.int64)
@@ -268,7 +274,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         "segment int, block long, words binary, times binary, pairs binary, pair_times binary",
     )
     model = materialize(counted.groupBy("segment").applyInArrow(learn_segment, MODEL))
-    distinct = model.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
+    distinct = model.agg(F.sum("n_words")).first()[0] or 0
     asked = blocks.mapInArrow(
         partial(grams, segments=segments, training=False), "segment int, block long, words binary, pairs binary"
     )
