@@ -211,8 +211,9 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFra
             F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")
         )
         left = placed.join(mixed.where("low <> high and rows > 2").select("key"), "key")
-        rows = materialize(left.join(sets.select("doc_id", "fine"), "doc_id").join(classes.select("doc_id", "signature"), "doc_id"))
-        return pair_blocks(rows, "key", "doc_id", BLOCK_ROWS)
+        dealt = pair_blocks(materialize(left), "key", "doc_id", BLOCK_ROWS)
+        # The signatures, which are far longer than the rest, move once.
+        return dealt.join(sets.select("doc_id", "fine"), "doc_id").join(classes.select("doc_id", "signature"), "doc_id")
 
     links = materialize(confirmed(to_hub))
     found = connected_components(links)
