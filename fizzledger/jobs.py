@@ -349,12 +349,13 @@ def sessions_without_pours(
 ) -> DataFrame:
     b = Book.open(spark, source_dir)
     sessions = proximity.home_sessions(b.sources.game_sessions, b.sources.games)
-    matches = proximity.session_matches(b.real_time_pours, b.sources.households, sessions, window_hours)
-    return proximity.sessions_without_pours(matches, b.sources.households, sessions)
+    return proximity.sessions_without_pours(b.real_time_pours, b.sources.households, sessions, window_hours)
 
 
 def game_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return proximity.game_usage(_matches(Book.open(spark, source_dir), proximity.DEFAULT_WINDOW_HOURS))
+    b = Book.open(spark, source_dir)
+    sessions = proximity.home_sessions(b.sources.game_sessions, b.sources.games)
+    return proximity.game_usage(b.real_time_pours, b.sources.households, sessions)
 
 
 # Audits and habits

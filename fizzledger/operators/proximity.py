@@ -107,33 +107,83 @@ def home_session_pours(matches: DataFrame) -> DataFrame:
     )
 
 
+def _hosted(sessions: DataFrame, households: DataFrame) -> DataFrame:
+    return sessions.join(homes(households), "location_id", "inner").withColumn("_s", epoch_micros(F.col("played_at")))
+
+
+def _sessions_with_pours(hosted: DataFrame, pours: DataFrame, window: int) -> DataFrame:
+    """Household and session id of hosted sessions with a pour of the household within the window.
+
+    A semi-join on household and time bucket, so no pair of pour and session is produced.
+    """
+    width = _bucket_width(window)
+    touched = F.sequence(
+        _floor_div(F.col("_s") - F.lit(window), width), _floor_div(F.col("_s") + F.lit(window), width)
+    )
+    time = epoch_micros(F.col("prepared_at"))
+    times = pours.select(
+        F.col("household_id").alias("_household"), time.alias("_t"), _floor_div(time, width).alias("_pour_bucket")
+    )
+    near = (
+        (F.col("household_id") == F.col("_household"))
+        & (F.col("_bucket") == F.col("_pour_bucket"))
+        & (F.abs(F.col("_t") - F.col("_s")) <= F.lit(window))
+    )
+    bucketed = hosted.select("household_id", "session_id", "_s", F.explode(touched).alias("_bucket"))
+    return bucketed.join(times, near, "left_semi").select("household_id", "session_id").distinct()
+
+
 def sessions_without_pours(
-    matches: DataFrame, households: DataFrame, sessions: DataFrame
+    pours: DataFrame,
+    households: DataFrame,
+    sessions: DataFrame,
+    window_hours: float = DEFAULT_WINDOW_HOURS,
 ) -> DataFrame:
     """Home sessions of a household with no real-time pour of it within the window."""
-    hosted = sessions.join(homes(households), "location_id", "inner")
-    seen = matches.select("household_id", "session_id").distinct()
+    hosted = _hosted(sessions, households)
+    seen = _sessions_with_pours(hosted, pours, _window_micros(window_hours))
     return hosted.join(seen, ["household_id", "session_id"], "left_anti").select(
         "household_id", "session_id", "played_at", "game_name"
     )
 
 
-def game_usage(matches: DataFrame) -> DataFrame:
-    """Sessions, distinct nearby pours and their liters per household and game."""
-    from fizzledger.sources.store import materialize
+def game_usage(pours: DataFrame, households: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions, distinct nearby pours and their liters per household and game.
 
-    matches = materialize(matches)
-    per_pour = matches.groupBy("household_id", "game_id", "preparation_id").agg(
-        F.first(F.coalesce("bottles_prepared", F.lit(0.0))).alias("_liters")
+    A session's window is as long as a time bucket, so it covers the end of one
+    bucket and the start of the next.  All sessions of a game in a bucket thus
+    come down to two times, and a pour meets each game at most once.
+    """
+    window = _window_micros(DEFAULT_WINDOW_HOURS)
+    width = 2 * window
+    hosted = _hosted(sessions, households)
+    opens, closes = F.col("_s") - F.lit(window), F.col("_s") + F.lit(window)
+    nothing = F.lit(None).cast("long")
+    halves = F.array(
+        F.struct(_floor_div(opens, width).alias("_bucket"), opens.alias("_from"), nothing.alias("_until")),
+        F.struct(_floor_div(closes, width).alias("_bucket"), nothing.alias("_from"), closes.alias("_until")),
     )
-    pours = per_pour.groupBy("household_id", "game_id").agg(
-        F.count(F.lit(1)).cast("long").alias("pours"), F.sum("_liters").alias("liters")
+    covered = (
+        hosted.select("household_id", "game_id", F.explode(halves).alias("_half"))
+        .groupBy("household_id", "game_id", "_half._bucket")
+        .agg(F.min("_half._from").alias("_from"), F.max("_half._until").alias("_until"))
     )
-    per_session = matches.groupBy("household_id", "game_id").agg(
-        F.first("game_name", ignorenulls=True).alias("game_name"),
-        F.countDistinct("session_id").cast("long").alias("sessions"),
+    timed = pours.withColumn("_t", epoch_micros(F.col("prepared_at"))).withColumn("_bucket", _floor_div(F.col("_t"), width))
+    near = (F.col("_t") >= F.col("_from")) | (F.col("_t") <= F.col("_until"))
+    per_pour = timed.join(covered, ["household_id", "_bucket"], "inner").where(near)
+    used = per_pour.groupBy("household_id", "game_id").agg(
+        F.count(F.lit(1)).cast("long").alias("pours"),
+        F.sum(F.coalesce("bottles_prepared", F.lit(0.0))).alias("liters"),
+    )
+    played = (
+        hosted.join(_sessions_with_pours(hosted, pours, window), ["household_id", "session_id"], "left_semi")
+        .groupBy("household_id", "game_id")
+        .agg(
+            F.first("game_name", ignorenulls=True).alias("game_name"),
+            F.countDistinct("session_id").cast("long").alias("sessions"),
+        )
     )
-    return per_session.join(pours, ["household_id", "game_id"], "inner").select(
+    return played.join(used, ["household_id", "game_id"], "inner").select(
         "household_id", "game_id", "game_name", "sessions", "pours", "liters"
     )
 
