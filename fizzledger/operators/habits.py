@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fizzledger.functions import epoch_micros, month_start
 from fizzledger.operators.events import distinct_pours
-from fizzledger.operators.sequences import previous_row, running_max
+from fizzledger.operators.sequences import previous_row, running_max, with_chunks
 from fizzledger.sources.store import materialize
 
 DEFAULT_SITTING_GAP_MINUTES = 30
@@ -16,12 +16,19 @@ _MICROS_PER_SECOND = 1_000_000
 
 
 def _with_previous(real_time: DataFrame) -> DataFrame:
-    # The chunked lag reads its input twice; the input is a deduplicated scan.
-    return previous_row(
+    # The chunked lag reads its input several times; the input is a deduplicated scan.
+    pours = with_chunks(
         materialize(real_time),
         partition_cols=["household_id"],
+        span=month_start(F.col("prepared_at")),
+        moment=F.floor(epoch_micros(F.col("prepared_at")) / F.lit(60 * _MICROS_PER_SECOND)),
+        output="_run",
+    )
+    return previous_row(
+        pours,
+        partition_cols=["household_id"],
         order_cols=["prepared_at", "id"],
-        chunk=month_start(F.col("prepared_at")),
+        chunk=F.col("_run"),
         value_cols=["id", "prepared_at"],
     )
 
@@ -47,7 +54,7 @@ def pour_sittings(real_time: DataFrame, gap_minutes: float = DEFAULT_SITTING_GAP
         materialize(starts),
         partition_cols=["household_id"],
         order_cols=["prepared_at", "id"],
-        chunk=month_start(F.col("prepared_at")),
+        chunk=F.col("_run"),
         value=F.when(F.col("_starts"), F.col("prepared_at")),
         output="started_at",
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fizzledger.operators.sequences import running_max
+from fizzledger.operators.sequences import running_max, with_chunks
 
 LEDGER_COLUMNS = [
     "source", "source_id", "household_id", "event_date", "year", "container",
@@ -135,13 +135,19 @@ def as_of_flavor_cost(ledger: DataFrame, catalog: DataFrame, unit_prices: DataFr
     )
     from fizzledger.sources.store import materialize
 
-    # The chunked running maximum reads its input twice; the events come from the ledger.
-    stream = materialize(events.unionByName(offers, allowMissingColumns=True))
+    # The chunked running maximum reads its input several times; the events come from the ledger.
+    stream = with_chunks(
+        materialize(events.unionByName(offers, allowMissingColumns=True)),
+        partition_cols=["household_id", "name"],
+        span=F.year("_date"),
+        moment=F.col("_date"),
+        output="_run",
+    )
     best = running_max(
         stream,
         partition_cols=["household_id", "name"],
         order_cols=["_date", "_kind"],
-        chunk=F.year("_date"),
+        chunk=F.col("_run"),
         value=F.col("_offer"),
         output="_best",
     )

@@ -6,6 +6,7 @@ one task, and one household may hold a large share of all rows.  These
 helpers split each partition into chunks (for example calendar months) that
 follow the sort order, work inside each chunk with an ordinary window, and
 carry the last value of earlier chunks in through a small per-chunk table.
+:func:`with_chunks` cuts chunks that hold too many rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_chunk"
+#: Spans of time with more rows than this are cut into several chunks.
+CHUNK_ROWS = 1_000_000
+
+
+def with_chunks(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    span: Column,
+    moment: Column,
+    output: str,
+    most: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``output``, a chunk that never decreases with time and holds about ``most`` rows at most.
+
+    A partition's rows of one ``span`` (say, a month) make a chunk.  A span with
+    more than ``most`` rows is cut between values of ``moment`` (say, a minute),
+    so that a chunk outgrows ``most`` by less than one moment's rows.
+    """
+    keys = [*partition_cols, "_span"]
+    placed = df.withColumn("_span", span).withColumn("_moment", moment)
+    large = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(most))
+    moments = (
+        placed.join(large.select(*keys), keys, "left_semi")
+        .groupBy(*keys, "_moment").agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_moment").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor(F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / F.lit(most))
+    parts = moments.select(*keys, "_moment", part.alias("_part"))
+    chunk = F.struct(F.col("_span"), F.coalesce("_part", F.lit(0)).alias("_part"))
+    return placed.join(parts, [*keys, "_moment"], "left").select(*df.columns, chunk.alias(output))
 
 
 def previous_row(
