@@ -6,8 +6,10 @@ that must be compared meets in the bucket of its anchor's bytes, and buckets can
 be sorted one at a time by different workers.  An anchor serves a run of
 neighbouring strings; the text they span is its context.  Contexts that occur
 twice in full are repeated as they stand, which settles most of the text and all
-large groups of copies without a comparison.  What is left are the ends of
-repeated passages.
+large groups of copies without a comparison.  Those that meet in one batch of
+texts are settled there, and the batch passes on one of them with their number,
+so that a passage found everywhere moves once per batch.  What is left are the
+ends of repeated passages.
 
 In a bucket, suffixes are sorted by their first eight bytes.  Ties that go on for
 200 bytes are resolved by ranks computed beforehand for a difference cover, the
@@ -50,11 +52,25 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-ANCHORS = "row long, low int, high int, anchor long, context long"
+ANCHORS = "row long, low int, high int, anchor long, context long, times int"
+
+
+def settle(owner: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Combine equal contexts: the first of each, their numbers, and first and last of each run of repeated ones in a text."""
+    _, one, which, times = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+    repeated = times[which] > 1
+    joined = repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1])
+    begin = np.flatnonzero(repeated & ~np.concatenate([[False], joined]))
+    end = np.flatnonzero(repeated & ~np.concatenate([joined, [False]]))
+    return one, times, begin, end
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each text: first and last start of the strings they serve, and hashes of their bytes and context."""
+    """The anchors of texts: first and last start of the strings they serve, and hashes of their bytes and context.
+
+    ``times`` is how often the batch has the context.  Rows with 0 are runs of
+    starts whose strings the batch is known to repeat.
+    """
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             data, offsets = text_buffer(part.column("text"))
@@ -81,10 +97,13 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = offsets[owner[low]]
             rows = part.column("row").to_numpy(zero_copy_only=False)[owner[low]]
             context = hash_spans(data, low, high + WIDTH, BYTE_VALUES)
+            one, times, begin, end = settle(owner[low], context)
+            first, last = np.concatenate([one, begin]), np.concatenate([one, end])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), pa.array((low - base).astype(np.int32)), pa.array((high - base).astype(np.int32)),
-                 pa.array(rolled[place[low]].view(np.int64)), pa.array(context.view(np.int64))],
-                ["row", "low", "high", "anchor", "context"],
+                [pa.array(rows[first]), pa.array((low - base)[first].astype(np.int32)), pa.array((high - base)[last].astype(np.int32)),
+                 pa.array(rolled[place[low[first]]].view(np.int64)), pa.array(context[first].view(np.int64)),
+                 pa.array(np.concatenate([times, np.zeros_like(begin)]).astype(np.int32))],
+                ["row", "low", "high", "anchor", "context", "times"],
             )
 
 
@@ -189,12 +208,13 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans (``row``, ``low``, ``end``; they may overlap) that cover all repeated strings of ``texts`` (``row``, ``text``)."""
     anchors = texts.mapInArrow(find_anchors, ANCHORS)
-    again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("anchor")
+    again = anchors.groupBy("anchor").agg(F.sum("times").alias("rows")).where("rows > 1").select("anchor")
     shared = materialize(anchors.join(again, "anchor", "left_semi"))
-    contexts = shared.groupBy("anchor", "context").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "low", "high")).alias("one")
+    contexts = shared.where("times > 0").groupBy("anchor", "context").agg(
+        F.sum("times").alias("times"), F.min(F.struct("row", "low", "high")).alias("one")
     )
-    whole = shared.join(contexts.where("times > 1").select("anchor", "context"), ["anchor", "context"]).select(
+    alone = shared.where("times = 1").drop("times").join(contexts.where("times > 1").select("anchor", "context"), ["anchor", "context"])
+    whole = shared.where("times = 0").select("row", "low", "high").union(alone.select("row", "low", "high")).select(
         "row", "low", (F.col("high") + WIDTH).alias("end")
     )
     # One of each context goes to its anchor's bucket, if that has others.
