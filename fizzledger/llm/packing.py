@@ -43,6 +43,11 @@ PLAIN = np.zeros(256, dtype=bool)
 PLAIN[0x21:0x7F] = True
 TWO_BYTE = np.zeros(256, dtype=bool)
 TWO_BYTE[0xC3:0xE0] = True
+#: A text may also be cut after an ASCII letter before one of these marks.
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[[ord(c) for c in "\n!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 
 
 @lru_cache(maxsize=2)
@@ -62,8 +67,9 @@ def known_parts(tokenizer: Tokenizer) -> dict[str, bytes]:
 def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of a column's texts in order, and the number of ids of each text.
 
-    The tokenizer never joins a lone space to what stands before it.  So texts
-    are cut before such spaces, and each distinct part is tokenized once.
+    The tokenizer never joins a lone space to what stands before it, nor a letter
+    to a mark behind it.  So texts are cut there, and each distinct part is
+    tokenized once.
     """
     data, offsets = text_buffer(column)
     cut = np.zeros(len(data) + 1, dtype=bool)
@@ -71,6 +77,7 @@ def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.nd
         before = PLAIN[data[1:-2]] | (TWO_BYTE[data[:-3]] & (data[1:-2] >= 0x80))
         after = PLAIN[data[3:]] | TWO_BYTE[data[3:]]
         cut[2:-2] = (data[2:-1] == 0x20) & before & after
+        cut[1:-1] |= LETTER[data[:-1]] & MARK[data[1:]]
     cut[offsets] = True
     starts = np.flatnonzero(cut)
     if len(starts) < 2:
