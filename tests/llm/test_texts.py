@@ -67,10 +67,11 @@ def test_near_copies_match_all_pairs(spark, texts):
     }
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(spark, texts):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_repeated_passages_match_a_scan_of_all_strings(spark, texts, partitions):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[k:k + 200] for b in data for k in range(len(b) - 199))
-    found = by_id(remove_repeats(table(spark, texts)))
+    found = by_id(remove_repeats(table(spark, texts).repartition(partitions, "doc_id")))
     for i, b in enumerate(data, 1):
         covered = np.zeros(len(b) + 1, dtype=bool)
         for k in range(len(b) - 199):
@@ -102,6 +103,7 @@ def test_base_scores_are_exact_and_pairs_help_on_seen_text(spark, texts):
 def test_packing_round_trip(spark, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
+    texts = [*texts, "it's x_y\r\n\nA.B'll $$$  c", "we're\t\"so\" é.é 1.5kg, a-b\n\n  c!? end\n"]
     pieces = pack_texts(table(spark, texts), TOKENIZER, end_id=2, size=64).toPandas()
     for i, text in enumerate(texts, 1):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
