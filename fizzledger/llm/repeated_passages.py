@@ -11,6 +11,11 @@ texts are settled there, and the batch passes on one of them with their number,
 so that a passage found everywhere moves once per batch.  What is left are the
 ends of repeated passages.
 
+Thousands of texts that open alike and then differ have as many different contexts
+at the last anchor they share.  The strings of such a crowded anchor are grouped by
+hash, each on its own, so that the work grows with their number and no worker gets
+them all.
+
 In a bucket, suffixes are sorted by their first eight bytes.  Ties that go on for
 200 bytes are resolved by ranks computed beforehand for a difference cover, the
 places whose number modulo 7 is 1, 2 or 4: for any two suffixes there is a step of
@@ -25,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +70,18 @@ def settle(owner: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return one, times, begin, end
 
 
+def settled(owner: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray, context: np.ndarray) -> pa.RecordBatch:
+    """One of each context with its number in the batch, and with 0 the runs of starts whose strings the batch repeats."""
+    one, times, begin, end = settle(owner, context)
+    first, last = np.concatenate([one, begin]), np.concatenate([one, end])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows[first]), pa.array(low[first].astype(np.int32)), pa.array(high[last].astype(np.int32)),
+         pa.array(anchor[first]), pa.array(context[first].view(np.int64)),
+         pa.array(np.concatenate([times, np.zeros_like(begin)]).astype(np.int32))],
+        ["row", "low", "high", "anchor", "context", "times"],
+    )
+
+
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of texts: first and last start of the strings they serve, and hashes of their bytes and context.
 
@@ -97,14 +114,20 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = offsets[owner[low]]
             rows = part.column("row").to_numpy(zero_copy_only=False)[owner[low]]
             context = hash_spans(data, low, high + WIDTH, BYTE_VALUES)
-            one, times, begin, end = settle(owner[low], context)
-            first, last = np.concatenate([one, begin]), np.concatenate([one, end])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[first]), pa.array((low - base)[first].astype(np.int32)), pa.array((high - base)[last].astype(np.int32)),
-                 pa.array(rolled[place[low[first]]].view(np.int64)), pa.array(context[first].view(np.int64)),
-                 pa.array(np.concatenate([times, np.zeros_like(begin)]).astype(np.int32))],
-                ["row", "low", "high", "anchor", "context", "times"],
-            )
+            yield settled(owner[low], rows, low - base, high - base, rolled[place[low]].view(np.int64), context)
+
+
+def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each 200-byte string of contexts as a context of its own, in the form of ``find_anchors``."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            data, offsets = text_buffer(part.column("text"))
+            counts = np.diff(offsets) - WIDTH + 1
+            owner = np.repeat(np.arange(len(counts)), counts)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = offsets[owner] + within
+            rows, low, anchor = (part.column(c).to_numpy(zero_copy_only=False)[owner] for c in ("row", "low", "anchor"))
+            yield settled(owner, rows, low + within, low + within, anchor, hash_spans(data, starts, starts + WIDTH, BYTE_VALUES))
 
 
 def rank(*keys: np.ndarray) -> np.ndarray:
@@ -205,6 +228,15 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], [*batch.schema.names[:-2], *NEW_COLUMNS.names])
 
 
+def context_texts(texts: DataFrame, places: DataFrame, key: str) -> DataFrame:
+    """The bytes of the contexts at ``places`` (``row``, ``low``, ``high``), with their ``key``."""
+    wanted = places.groupBy("row").agg(F.collect_list(F.struct("low", "high", key)).alias("parts"))
+    return (
+        texts.join(wanted, "row").dropDuplicates(["row"]).select("row", F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("part"))
+        .select("row", "part.low", f"part.{key}", F.expr(f"substring(bytes, part.low + 1, part.high - part.low + {WIDTH})").alias("text"))
+    )
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans (``row``, ``low``, ``end``; they may overlap) that cover all repeated strings of ``texts`` (``row``, ``text``)."""
     anchors = texts.mapInArrow(find_anchors, ANCHORS)
@@ -218,13 +250,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "row", "low", (F.col("high") + WIDTH).alias("end")
     )
     # One of each context goes to its anchor's bucket, if that has others.
-    dealt = pair_blocks(contexts.select("anchor", "one.*"), "anchor", "low", BLOCK_ROWS).select("row", "low", "high", "block")
-    wanted = dealt.groupBy("row").agg(F.collect_list(F.struct("low", "high", "block")).alias("parts"))
-    cut = (
-        texts.join(wanted, "row").dropDuplicates(["row"]).select("row", F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("part"))
-        .select("row", "part.low", "part.block", F.expr(f"substring(bytes, part.low + 1, part.high - part.low + {WIDTH})").alias("text"))
+    ones = contexts.select("anchor", "one.*")
+    crowded = materialize(ones.groupBy("anchor").count().where(F.col("count") > 2 * BLOCK_ROWS).select("anchor"))
+    dealt = pair_blocks(ones.join(F.broadcast(crowded), "anchor", "left_anti"), "anchor", "row", BLOCK_ROWS)
+    spans = whole.union(context_texts(texts, dealt, "block").groupBy("block").applyInPandas(repeated_runs, "row long, low int, end int"))
+    if crowded.isEmpty():
+        return spans
+    strings = context_texts(texts, ones.join(F.broadcast(crowded), "anchor", "left_semi"), "anchor").mapInArrow(hash_strings, ANCHORS)
+    found = strings.withColumn("total", F.sum("times").over(Window.partitionBy("anchor", "context")))
+    return spans.union(
+        found.where("times = 0 or times = 1 and total > 1").select("row", "low", (F.col("high") + WIDTH).alias("end"))
     )
-    return whole.union(cut.groupBy("block").applyInPandas(repeated_runs, "row long, low int, end int"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

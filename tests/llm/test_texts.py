@@ -14,12 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fizzledger.llm import repeated_passages
 from fizzledger.llm.language_id import identify_languages
 from fizzledger.llm.language_model import score_texts
 from fizzledger.llm.near_copies import near_copy_classes
 from fizzledger.llm.packing import pack_texts, plan_packing
 from fizzledger.llm.quality import score_quality
-from fizzledger.llm.repeated_passages import remove_repeats
+from fizzledger.llm.repeated_passages import remove_repeats, repeated_runs
 from fizzledger.llm.source_mixing import mix_sources
 from tests.llm.texts import ODD, SCHEMA, table, words
 
@@ -67,8 +68,7 @@ def test_near_copies_match_all_pairs(spark, texts):
     }
 
 
-@pytest.mark.parametrize("partitions", [1, 8])
-def test_repeated_passages_match_a_scan_of_all_strings(spark, texts, partitions):
+def check_repeats(spark, texts, partitions):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[k:k + 200] for b in data for k in range(len(b) - 199))
     found = by_id(remove_repeats(table(spark, texts).repartition(partitions, "doc_id")))
@@ -85,6 +85,27 @@ def test_repeated_passages_match_a_scan_of_all_strings(spark, texts, partitions)
         assert row["source"] == "web" and row["row"] == 7
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_repeated_passages_match_a_scan_of_all_strings(spark, texts, partitions):
+    check_repeats(spark, texts, partitions)
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_texts_that_open_alike_are_not_compared_in_one_group(spark, monkeypatch, partitions):
+    def compare(block):
+        assert len(block) <= 30
+        return repeated_runs(block)
+
+    monkeypatch.setattr(repeated_passages, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(repeated_passages, "repeated_runs", compare)
+    opening = " ".join(words(20, 60))
+    bodies = [" ".join(words(s, 50)) for s in range(200, 280)]
+    # Some go on alike for a while.
+    bodies[7] = bodies[3][:40] + bodies[7]
+    bodies[9] = bodies[3][:90] + bodies[9]
+    check_repeats(spark, [opening + " " + body for body in bodies], partitions)
+
+
 def test_base_scores_are_exact_and_pairs_help_on_seen_text(spark, texts):
     learn = {i: i % 7 != 2 for i in range(1, len(texts) + 1)}
     tokens = {i: [*split(t), None] for i, t in enumerate(texts, 1)}
