@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fizzledger.llm.shared import materialize
@@ -28,17 +28,14 @@ BRANCHES = 12
 SAMPLE_ROWS, CALIBRATION_QUERIES = 20_000, 100
 #: Sampled vectors that a leaf keeps, and the share of neighbours to find.
 LEAF_SAMPLE, RECALL = 60, 0.97
-#: Rows of a leaf that are searched at once; larger leaves are split.
-LEAF_ROWS = 20_000
+#: Rows of a leaf that are searched at once, and queries that search them; leaves with more of either are split.
+LEAF_ROWS, LEAF_QUERIES = 20_000, 2000
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact Euclidean distances between the rows of ``a`` and of ``b``."""
-    out = np.empty((len(a), len(b)))
-    for i, row in enumerate(a):
-        difference = b - row
-        out[i] = np.sqrt(np.einsum("ij,ij->i", difference, difference))
-    return out
+def distances(row: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact Euclidean distances of ``rows`` from one row."""
+    difference = rows - row
+    return np.sqrt(np.einsum("ij,ij->i", difference, difference))
 
 
 @dataclass
@@ -113,7 +110,8 @@ def file_rows(batches: Iterator[pa.RecordBatch], tree: Tree, kind: str) -> Itera
 def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest rows of each query but itself, ties to the smaller id, with their place in ``rows``."""
     found = []
-    for query_id, far in zip(query_ids, distances(queries, rows)):
+    for query_id, query in zip(query_ids, queries):
+        far = distances(query, rows)
         far[ids == query_id] = np.inf
         close = np.flatnonzero(far <= np.partition(far, min(k, len(far)) - 1)[min(k, len(far)) - 1])
         close = close[np.lexsort((ids[close], far[close]))][:k]
@@ -130,14 +128,35 @@ def scan(batches: Iterator[pd.DataFrame], queries: np.ndarray, query_ids: np.nda
             yield found.assign(leaf=batch["leaf"].to_numpy()[found["place"]]).drop(columns="place")
 
 
-def open_leaves(batches: Iterator[pd.DataFrame], tree: Tree, kind: str, visits: int, shares: dict[int, int]) -> Iterator[pd.DataFrame]:
-    """One row for each query and share of a leaf that it visits."""
+def open_leaves(batches: Iterator[pd.DataFrame], tree: Tree, kind: str, visits: int) -> Iterator[pd.DataFrame]:
+    """The leaves that each query visits."""
     for batch in batches:
-        for query_id, vector, row in zip(batch["vec_id"], batch["vector"], stack(batch["vector"], kind) if len(batch) else ()):
-            opened = [(leaf, share) for _, leaf in zip(range(visits), tree.visits(row)) for share in range(shares.get(leaf, 0))]
-            yield pd.DataFrame(opened, columns=["leaf", "share"], dtype="int32").assign(query_id=query_id, query=vector)[
-                ["query_id", "query", "leaf", "share"]
-            ]
+        if len(batch):
+            leaves = [[leaf for _, leaf in zip(range(visits), tree.visits(row))] for row in stack(batch["vector"], kind)]
+            yield pd.DataFrame({"query_id": batch["vec_id"], "query": batch["vector"], "leaves": leaves})
+
+
+def leaf_shares(df: DataFrame, most: int) -> Column:
+    """How many shares of about ``most`` rows each ``leaf`` of ``df`` needs."""
+    sizes = df.groupBy("leaf").count().collect()  # one row per leaf of the tree
+    split = {row["leaf"]: row["count"] // most + 1 for row in sizes if row["count"] >= most}
+    if not split:
+        return F.lit(1)
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in split.items() for x in pair])[F.col("leaf")], F.lit(1))
+
+
+def deal_leaves(asked: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal queries and rows of each leaf so that every two meet in one group of ``leaf``, ``turn`` and ``share``.
+
+    Groups have about ``LEAF_QUERIES`` queries and ``LEAF_ROWS`` rows at most.
+    """
+    turns, shares = leaf_shares(asked, LEAF_QUERIES), leaf_shares(filed, LEAF_ROWS)
+    return (
+        asked.withColumn("turn", F.pmod(F.xxhash64("query_id"), turns).cast("int"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))),
+        filed.withColumn("share", F.pmod(F.xxhash64("vec_id"), shares).cast("int"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1))),
+    )
 
 
 def search_leaf(asked: pd.DataFrame, filed: pd.DataFrame, kind: str, k: int) -> pd.DataFrame:
@@ -185,16 +204,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 10, recall
         ]
         visits = int(np.quantile(turns, recall, method="higher")) if turns else visits
 
-    sizes = {row["leaf"]: row["count"] for row in filed.groupBy("leaf").count().collect()}  # one row per leaf of the tree
-    shares = {leaf: n // LEAF_ROWS + 1 for leaf, n in sizes.items()}
-    share = F.lit(1)
-    for leaf, n in shares.items():
-        share = F.when(F.col("leaf") == leaf, n).otherwise(share) if n > 1 else share
-    asked = queries.mapInPandas(
-        partial(open_leaves, tree=tree, kind=kind, visits=visits, shares=shares), "query_id long, query binary, leaf int, share int"
-    )
-    dealt = filed.withColumn("share", F.pmod(F.xxhash64("vec_id"), share).cast("int"))
-    found = asked.groupBy("leaf", "share").cogroup(dealt.groupBy("leaf", "share")).applyInPandas(
+    opened = materialize(queries.mapInPandas(
+        partial(open_leaves, tree=tree, kind=kind, visits=visits), "query_id long, query binary, leaves array<int>"
+    ))
+    asked, dealt = deal_leaves(opened.select("query_id", "query", F.explode("leaves").alias("leaf")), filed)
+    found = asked.groupBy("leaf", "turn", "share").cogroup(dealt.groupBy("leaf", "turn", "share")).applyInPandas(
         partial(search_leaf, kind=kind, k=k), "query_id long, vec_id long, score double"
     )
     return best(found, k).select("query_id", "rank", "vec_id", "score")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from fizzledger.llm import vector_search
 from fizzledger.llm.url_filter import PAGE_RULES, filter_urls
 from fizzledger.llm.vector_copies import link_vectors
-from fizzledger.llm.vector_search import nearest_neighbours
+from fizzledger.llm.vector_search import nearest_neighbours, nearest_rows, search_leaf
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -54,6 +57,30 @@ def test_search_finds_nearly_all_neighbours_with_exact_distances(spark, vectors)
     assert found["query_id"].nunique() == 81 and hits >= 0.9 * 5 * 81
 
 
+def test_copies_are_searched_in_bounded_groups(spark, monkeypatch):
+    def search(asked, filed, kind, k):
+        assert len(asked) <= 40 and len(filed) <= 120
+        return search_leaf(asked, filed, kind, k)
+
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 60)
+    monkeypatch.setattr(vector_search, "LEAF_QUERIES", 20, raising=False)
+    monkeypatch.setattr(vector_search, "search_leaf", search)
+    table = spark.createDataFrame([(i, [1.0, 2.0, 3.0], 0) for i in range(400)], SCHEMA)
+    found = nearest_neighbours(table, "vec_id % 2 = 0", k=3).toPandas().sort_values(["query_id", "rank"])
+    assert (found["score"] == 0).all() and found["query_id"].nunique() == 200
+    for query, own in found.groupby("query_id"):
+        assert list(own["vec_id"]) == [i for i in range(4) if i != query][:3]
+
+
+def test_search_keeps_no_table_of_all_distances():
+    rows = np.random.default_rng(5).standard_normal((4000, 4))
+    tracemalloc.start()
+    found = nearest_rows(rows[:1000], np.arange(1000), rows, np.arange(4000), 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2000 and peak < 1000 * 4000 * 8 / 2
+
+
 def test_longest_rule_wins(spark):
     urls = {
         "http://a.example.com/en/1?x=/": ("a.example.com", "/en/1", "example.com/en/", "block"),
