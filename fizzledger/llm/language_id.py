@@ -134,19 +134,21 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, rows_per_langu
     """Predict the language of each text from examples.
 
     ``documents`` needs ``doc_id`` and ``text``; ``labelled`` has ``text`` and
-    ``lang`` (nulls are passed over).  About ``rows_per_language`` texts of each
-    language, picked by a hash of the text, are learnt from.  Returns ``doc_id``,
+    ``lang`` (nulls are passed over).  About ``rows_per_language`` different texts
+    of each language, picked by a hash of the text, are learnt from.  Returns ``doc_id``,
     ``lang_pred`` and ``score`` (0 to 1), one row per input row.  A text that is
     null or has no letter is ``und`` with score 0, and so is every text if there
     are no examples.
     """
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}  # one row per language
+    different = usable.select("lang", F.xxhash64("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}  # one row per language
     model = None
     if sizes:
         share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
         picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-        sample = picked.mapInArrow(describe, "lang string, features binary").toPandas()
+        sample = picked.distinct().mapInArrow(describe, "lang string, features binary").toPandas()
+        sample = sample.sort_values(["lang", "features"])  # sums, and so scores, depend on the order
         if len(sample):
             rows = np.frombuffer(b"".join(sample["features"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
             model = fit_languages(rows, sample["lang"].to_numpy())

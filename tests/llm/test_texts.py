@@ -168,6 +168,17 @@ def test_languages_and_quality_of_clear_cases(spark):
     assert all((scores[i]["score"] >= 0.5) == (i > 40) for i in range(4, 81, 4)) and len(scores) == 90
 
 
+def test_languages_are_learnt_from_different_texts(spark):
+    german = ["der schöne garten und die alte mühle " + w for w in words(5, 60)]
+    english = ["the old garden and this broken mill " + w for w in words(6, 60)]
+    notice = "1234 5678 90"
+    labelled = [*((t, "de") for t in german), *((t, "en") for t in english), *[(notice, "de")] * 20_000]
+    examples = spark.createDataFrame(labelled, "text string, lang string")
+    asked = table(spark, ["die mühle und der garten", "this mill and the garden"])
+    found = by_id(identify_languages(asked, examples, rows_per_language=40))
+    assert [found[i]["lang_pred"] for i in (1, 2)] == ["de", "en"]
+
+
 def test_mixing_reaches_the_weights_and_draws_alike(spark):
     rows = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"),
