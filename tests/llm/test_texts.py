@@ -149,6 +149,12 @@ def test_plan_beats_best_fit_where_it_wastes():
     assert used == {60: 10, 50: 10, 40: 10, 30: 10, 20: 10} and sum(t for t, _ in plan) == 20
 
 
+def test_plan_tries_several_fillings_without_waste():
+    counts = np.zeros(31, dtype=int)
+    counts[[6, 7, 11, 12]] = [2, 8, 5, 2]
+    assert sum(times for times, _ in plan_packing(counts, 30)) == 5
+
+
 def test_languages_and_quality_of_clear_cases(spark):
     german = ["der schöne garten und die alte mühle " + w for w in words(5, 60)]
     english = ["the old garden and this broken mill " + w for w in words(6, 60)]
