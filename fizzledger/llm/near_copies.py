@@ -12,8 +12,9 @@ of similarity 0.75, which differs in 12 elements on average, lies beyond it or
 shares no key in fewer than one case in a million.
 
 Every candidate is confirmed on the full sets.  Rows with equal sets are one
-class from the start, and a key's rows are first tied to one of them only, so a
-group of copies costs its size rather than its square.
+class from the start, a key's rows are first tied to one of them only, and then
+only rows that are still in different groups are compared, so a group of copies
+costs its size rather than its square.
 """
 
 from __future__ import annotations
@@ -24,17 +25,15 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fizzledger.llm.shared import connected_components, materialize, pair_blocks
+from fizzledger.llm.shared import connected_components, materialize
 from fizzledger.llm.words import distinct, mix, slices, word_hashes
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_ELEMENTS = 12, 4
 ELEMENTS = CHUNKS * CHUNK_ELEMENTS
-#: Signatures further apart than this need not share a key.
-MAX_DISTANCE = 2 * CHUNKS - 1
 SLICE_BYTES = 4 << 20
 BLOCK_ROWS = 2000
 #: Elements of the finer signature of texts that share a key.
@@ -86,6 +85,7 @@ def fine_signature(shingles: np.ndarray) -> bytes:
     return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
+SETS = "doc_id long, shingles array<long>, fine binary, signature binary"
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
 
@@ -123,7 +123,7 @@ def chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's whole shingle set and its finer signature."""
+    """Each text's whole shingle set and its finer signature, beside the coarse one."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             found = list(shingle_sets(part.column("text")))
@@ -131,7 +131,9 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [s.view(np.int64) for s in found]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), values, fine], ["doc_id", "shingles", "fine"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), values, fine, part.column("signature")], ["doc_id", "shingles", "fine", "signature"]
+            )
 
 
 def first_shared_key(rows: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -141,33 +143,79 @@ def first_shared_key(rows: np.ndarray, row: np.ndarray) -> np.ndarray:
     return chunk * CHUNK_ELEMENTS + same[np.arange(len(rows)), chunk].argmin(axis=1)
 
 
-def close_pairs(block: pd.DataFrame, similarity: float, nearest: bool) -> pd.DataFrame:
-    """Pairs that share a key, may be similar enough and still lie in different components.
+def close_pairs(block: pd.DataFrame, similarity: float, trust: bool) -> pd.DataFrame:
+    """Pairs that share a key, may be similar enough and still lie in different groups.
 
     The finer signature rules a pair out if it differs in more elements than a
-    pair of the given similarity does but for one case in 200,000.  ``nearest``
-    leaves each row only its nearest later row.
+    pair of the given similarity does but for one case in 200,000.  With ``trust``,
+    a pair that differs in fewer elements than any but one in 200,000 joins two
+    groups at once, so that their other pairs need no look; it is marked ``sure``,
+    since all rests on it.
     """
-    most = FINE_ELEMENTS * (1 - similarity) + 4.5 * np.sqrt(FINE_ELEMENTS * similarity * (1 - similarity))
+    usual, spread = FINE_ELEMENTS * (1 - similarity), 4.5 * np.sqrt(FINE_ELEMENTS * similarity * (1 - similarity))
     block = block.sort_values("key", kind="stable")
     coarse = np.frombuffer(b"".join(block["signature"]), np.uint16).reshape(-1, CHUNKS, CHUNK_ELEMENTS)
     elements = np.frombuffer(b"".join(block["fine"]), np.uint8).reshape(-1, FINE_ELEMENTS)
-    keys, ids, component, share, between = (
-        block[c].to_numpy() for c in ("key", "doc_id", "component", "share", "between")
-    )
+    keys, ids, share, between = (block[c].to_numpy() for c in ("key", "doc_id", "share", "between"))
+    group = block["component"].to_numpy(copy=True)
     ends = np.searchsorted(keys, keys, side="right")
-    found = []
+    found = [np.zeros((0, 3), dtype=np.int64)]
     for i, end in enumerate(ends):
         later = slice(i + 1, end)
-        near = (component[later] != component[i]) & (~between[later] | (share[later] != share[i]))
+        near = (group[later] != group[i]) & (~between[later] | (share[later] != share[i]))
         at = np.flatnonzero(near) + i + 1
         at = at[first_shared_key(coarse[at], coarse[i]) == keys[i] >> 48]
         distance = (elements[at] != elements[i]).sum(axis=1)
-        at = at[distance <= most]
-        if nearest and len(at):
-            at = at[distance[distance <= most].argmin()][None]
-        found.append(np.stack([np.maximum(ids[at], ids[i]), np.minimum(ids[at], ids[i])], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+        at, distance = at[distance <= usual + spread], distance[distance <= usual + spread]
+        if not len(at):
+            continue
+        sure = at[distance < usual - spread] if trust else at[:0]
+        # One sure pair is enough for each group, which becomes one with row i's.
+        joined, one_each = np.unique(group[sure], return_index=True)
+        for other in joined:
+            group[group == other] = group[i]
+        for chosen, certain in ((sure[one_each], 1), (at[group[at] != group[i]], 0)):
+            pair = np.maximum(ids[chosen], ids[i]), np.minimum(ids[chosen], ids[i]), np.full(len(chosen), certain)
+            found.append(np.stack(pair, axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b", "sure"]).astype({"sure": bool}).drop_duplicates()
+
+
+def rows_apart(placed: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of the keys whose rows lie in different groups, beside the size of the key's largest group; and their number.
+
+    Keys with two rows are left out: those two have been compared.
+    """
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
+    mixed = sizes.groupBy("key").agg(
+        F.max_by("component", "rows").alias("largest"), F.max("rows").alias("in_largest"), F.sum("rows").alias("rows")
+    ).where("rows > in_largest and rows > 2")
+    total = Observation()
+    left = materialize(placed.join(mixed, "key").observe(total, F.count(F.lit(1)).alias("rows")))
+    return left, total.get["rows"]
+
+
+def deal_blocks(left: DataFrame, rows: int, most: int) -> DataFrame:
+    """Deal rows into blocks so that all rows of a key from different groups can be compared.
+
+    Group the result by ``block``.  A key with more than ``2 * most`` rows is
+    split into shares of about ``most``, and every two shares have a block, except
+    where both hold only rows of the key's largest group: that group costs its
+    size, not its square.  Smaller keys are packed together, about ``2 * most`` rows
+    to a block.  Where ``between`` is true, rows are to be compared with those of
+    the key's other ``share`` in the block, and otherwise with all of their key.
+    """
+    split = F.col("rows") > 2 * most
+    of_largest = F.when(split, F.ceil(F.col("in_largest") / most)).otherwise(0).cast("int")
+    of_others = F.when(split, F.ceil((F.col("rows") - F.col("in_largest")) / most)).otherwise(1).cast("int")
+    in_largest = split & (F.col("component") == F.col("largest"))
+    draw = F.xxhash64("doc_id")
+    share = F.when(in_largest, F.pmod(draw, of_largest)).otherwise(of_largest + F.pmod(draw, of_others)).cast("int")
+    others = F.sequence(F.when(in_largest, of_largest).otherwise(0), of_largest + of_others - 1)
+    dealt = left.withColumn("share", share).withColumn("other", F.explode(others))
+    low, high = F.least("share", "other"), F.greatest("share", "other")
+    packed = F.pmod(F.xxhash64("key"), F.lit(rows // (2 * most) + 1)).cast("string")
+    block = F.when(split, F.concat_ws("/", F.col("key").cast("string"), low, high)).otherwise(packed)
+    return dealt.select("key", "doc_id", "component", "share", block.alias("block"), (low < high).alias("between"))
 
 
 def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -192,38 +240,42 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.75) -> DataFra
     filed = materialize(keys.join(hubs.select("key", "hub"), "key"))
     to_hub = filed.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
 
-    wanted = filed.select("doc_id").distinct()
-    sets = materialize(documents.join(wanted, "doc_id").mapInArrow(full_sets, "doc_id long, shingles array<long>, fine binary"))
+    wanted = classes.select("doc_id", "signature").join(filed.select("doc_id"), "doc_id", "left_semi")
+    sets = materialize(documents.join(wanted, "doc_id").mapInArrow(full_sets, SETS))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        """Pairs with ``linked``, whether their full sets are similar enough."""
         of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
         of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
         shared = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - shared
-        return pairs.join(of_a, "a").join(of_b, "b").where(shared >= F.lit(similarity) * union).select("a", "b")
+        linked = shared >= F.lit(similarity) * union
+        return pairs.join(of_a, "a").join(of_b, "b").select(*pairs.columns, linked.alias("linked"))
 
-    def apart(found: DataFrame) -> DataFrame:
-        """Rows of the keys whose rows still lie in different components, dealt into blocks."""
+    links = materialize(confirmed(to_hub).where("linked").select("a", "b"))
+    found = connected_components(links)
+    # So far rows were only compared with their key's hub.  Compare those that
+    # share a key but still no group.  If a pair that was taken as sure is not
+    # similar after all, pairs were skipped for nothing, so none is trusted then.
+    for trust in (True, False):
         placed = filed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
-        mixed = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")
-        )
-        left = placed.join(mixed.where("low <> high and rows > 2").select("key"), "key")
-        dealt = pair_blocks(materialize(left), "key", "doc_id", BLOCK_ROWS)
+        left, rows = rows_apart(placed)
+        if not rows:
+            break
         # The signatures, which are far longer than the rest, move once.
-        return dealt.join(sets.select("doc_id", "fine"), "doc_id").join(classes.select("doc_id", "signature"), "doc_id")
-
-    links = materialize(confirmed(to_hub))
-    found = connected_components(links)
-    # So far rows were only compared with their key's hub.  Tie them to their
-    # nearest neighbours, which joins most components, then compare all pairs of
-    # rows that share a key but still no component.
-    for nearest in (True, False):
-        pairs = apart(found).groupBy("block").applyInPandas(partial(close_pairs, similarity=similarity, nearest=nearest), "a long, b long")
-        links = materialize(links.union(confirmed(pairs.distinct())))
-        found = connected_components(links)
+        blocks = deal_blocks(left, rows, BLOCK_ROWS).join(sets.select("doc_id", "fine", "signature"), "doc_id").groupBy("block")
+        pairs = blocks.applyInPandas(partial(close_pairs, similarity=similarity, trust=trust), "a long, b long, sure boolean")
+        outcome = Observation()
+        checked = materialize(confirmed(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure"))).observe(
+            outcome, F.count_if("linked").alias("new"), F.count_if(F.col("sure") & ~F.col("linked")).alias("wrong")
+        ))
+        if outcome.get["new"]:
+            links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            found = connected_components(links.union(checked.where("linked").select("a", "b")))
+        if not outcome.get["wrong"]:
+            break
 
     members = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *identity, F.coalesce("component", "doc_id").alias("component")

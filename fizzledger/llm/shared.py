@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fizzledger.sources.store import materialize
@@ -42,28 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component's smallest id.  Links stay distributed.  Every pass points each
     node at its smallest neighbour, ties that node's other neighbours to it and
     then jumps to the neighbour's own target; the passes needed grow with the
-    logarithm of the longest chain.
+    logarithm of the longest chain.  A pass that changes no link is the last.
     """
-    links = materialize(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
-    )
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
     while True:
         lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
-        tied = (
-            links.join(lowest, "node")
-            .select(F.explode(F.array(
-                F.struct(F.col("node"), F.col("lowest").alias("low")),
-                F.struct(F.greatest("low", "lowest").alias("node"), F.least("low", "lowest").alias("low")),
-            )).alias("link"))
-            .select("link.*").where("node <> low").distinct()
+        other = F.col("low") != F.col("lowest")
+        tied = links.join(lowest, "node").select(
+            F.when(other, F.col("low")).otherwise(F.col("node")).alias("node"), F.col("lowest").alias("low"), other.alias("moved")
         )
         jump = lowest.select(F.col("node").alias("low"), F.col("lowest").alias("target"))
-        after = materialize(
-            tied.join(jump, "low", "left").select("node", F.coalesce("target", "low").alias("low")).distinct()
+        changes = Observation()
+        moved = F.count_if(F.col("moved") | F.col("target").isNotNull()).alias("moved")
+        links = materialize(
+            tied.join(jump, "low", "left").observe(changes, moved)
+            .select("node", F.coalesce("target", "low").alias("low")).distinct()
         )
-        # Done once every node has one link, to a node that has none itself.
-        if after.groupBy("node").count().where("count > 1").isEmpty() and after.join(
-            after.select(F.col("node").alias("low")), "low", "left_semi"
-        ).isEmpty():
-            return after.select("node", F.col("low").alias("component"))
-        links = after
+        if not changes.get["moved"]:
+            return links.select("node", F.col("low").alias("component"))
