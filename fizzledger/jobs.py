@@ -8,6 +8,8 @@ report) take their output folder from the session, see ``fizzledger.store``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from fizzledger.operators import (
     habits,
     ledger,
     market,
+    payments,
     proximity,
     reports,
 )
@@ -124,6 +127,11 @@ def cylinder_usage_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return cylinders.cylinder_usage_spans(b.dated_events, b.cylinder_prices)
 
 
+def cylinder_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Book.open(spark, source_dir).sources
+    return cylinders.cylinder_lifecycle(s.cylinders, s.preparations, s.legacy_consumption)
+
+
 def refill_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     b = Book.open(spark, source_dir)
     return cylinders.refill_intervals(cylinders.cylinder_usage_spans(b.dated_events, b.cylinder_prices))
@@ -270,6 +278,25 @@ def unpriced_flavor_pours(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unpriced_flavor_pours(b.ledger, b.sources.flavors, b.latest_prices)
 
 
+def report_restatement(
+    spark: SparkSession, source_dir: str, reported_at: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """How the yearly figures reported at ``reported_at`` have changed since."""
+    b = Book.open(spark, source_dir)
+    s = b.sources
+    arrivals = events.ledger_events(s.legacy_consumption, s.preparations, s.cylinders, carried=("synced_at",))
+    return ledger.report_restatement(arrivals, b.cylinder_prices, b.latest_prices, b.market_by_year, reported_at)
+
+
+def household_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Book.open(spark, source_dir)
+    purchases = flavors.typed_purchases(b.sources.flavors).where("tracked")
+    entries = payments.account_entries(
+        b.sources.equipment, b.sources.cylinders, purchases, b.ledger_events, b.market_by_year
+    )
+    return payments.household_cash_flow(entries)
+
+
 # Equipment
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fizzledger.functions import month_start, normalize_key
+from fizzledger.functions import month_start, normalize_key, parse_legacy_date
 from fizzledger.operators.sequences import previous_row
 
 
@@ -108,6 +108,47 @@ def unused_cylinders(cylinders: DataFrame, preparations: DataFrame, legacy: Data
     )
 
 
+def cylinder_lifecycle(cylinders: DataFrame, preparations: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Every cylinder's stage and days in each, and how many of its pours its hand-kept dates leave out.
+
+    A cylinder is ``closed``, ``stocked`` (never opened), ``unclosed`` (a later one
+    has been opened since) or ``open``.  A pour lies outside if it is dated before
+    the opening or after the closing, or if the cylinder was never opened.  Pours
+    are counted by cylinder and day before they meet the dates.
+    """
+    dated = preparations.select("cylinder_id", F.col("prepared_at").cast("date").alias("day"), "id").where(
+        "cylinder_id is not null and day is not null"
+    )
+    # A cylinder lasts for some dozens of pours, so its rows can meet in one task.
+    current = dated.repartition("cylinder_id").dropDuplicates(["cylinder_id", "day", "id"]).select("cylinder_id", "day")
+    by_hand = legacy.select("cylinder_id", parse_legacy_date(F.col("event_date")).alias("day")).where(
+        "cylinder_id is not null and day is not null"
+    )
+    days = current.unionByName(by_hand).groupBy("cylinder_id", "day").agg(F.count(F.lit(1)).alias("poured"))
+
+    newest = cylinders.groupBy("household_id").agg(F.max("opened_on").alias("newest_opened_on"))
+    stage = (
+        F.when(F.col("closed_on").isNotNull(), "closed")
+        .when(F.col("opened_on").isNull(), "stocked")
+        .when(F.col("newest_opened_on") > F.col("opened_on"), "unclosed")
+        .otherwise("open")
+    )
+    staged = cylinders.join(newest, "household_id", "left").select(
+        F.col("id").alias("cylinder_id"), "household_id", stage.alias("stage"), "opened_on", "closed_on",
+        F.datediff("opened_on", "purchased_on").alias("days_stocked"), F.datediff("closed_on", "opened_on").alias("days_open"),
+    )
+    outside = F.coalesce(
+        (F.col("stage") == "stocked") | F.coalesce(F.col("day") < F.col("opened_on"), F.lit(False))
+        | (F.col("day") > F.col("closed_on")), F.lit(False)
+    )
+    return staged.join(days, "cylinder_id", "left").groupBy(
+        "cylinder_id", "household_id", "stage", "days_stocked", "days_open"
+    ).agg(
+        F.coalesce(F.sum("poured"), F.lit(0)).alias("pours"),
+        F.coalesce(F.sum(F.when(outside, F.col("poured"))), F.lit(0)).alias("pours_outside"),
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 CYLINDER_PRICES_SQL = r"""
 SELECT id AS cylinder_id, household_id,
@@ -143,3 +184,22 @@ def _cost_by_year_cte() -> str:
 
 COST_BY_YEAR_CTE_SQL = _cost_by_year_cte()
 CYLINDER_COST_BY_YEAR_SQL = COST_BY_YEAR_CTE_SQL + "SELECT * FROM cost_by_year"
+
+
+def _lifecycle_sql() -> str:
+    from fizzledger.operators.events import legacy_date_sql
+
+    return (
+        "WITH pours AS (SELECT DISTINCT 0 AS log, id, cylinder_id, CAST(prepared_at AS DATE) AS day FROM preparations "
+        "UNION ALL SELECT 1, id, cylinder_id, " + legacy_date_sql("event_date") + " FROM legacy_consumption),\n"
+        "staged AS (SELECT *, CASE WHEN closed_on IS NOT NULL THEN 'closed' WHEN opened_on IS NULL THEN 'stocked' "
+        "WHEN EXISTS (SELECT 1 FROM cylinders o WHERE o.household_id = c.household_id AND o.opened_on > c.opened_on) "
+        "THEN 'unclosed' ELSE 'open' END AS stage FROM cylinders c)\n"
+        "SELECT s.id AS cylinder_id, s.household_id, stage, CAST(opened_on - purchased_on AS INTEGER) AS days_stocked, "
+        "CAST(closed_on - opened_on AS INTEGER) AS days_open, count(day) AS pours, "
+        "count(day) FILTER (WHERE stage = 'stocked' OR day < opened_on OR day > closed_on) AS pours_outside "
+        "FROM staged s LEFT JOIN pours p ON p.cylinder_id = s.id GROUP BY ALL"
+    )
+
+
+CYLINDER_LIFECYCLE_SQL = _lifecycle_sql()

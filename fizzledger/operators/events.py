@@ -47,15 +47,18 @@ def legacy_events(legacy: DataFrame, cylinders: DataFrame) -> DataFrame:
     )
 
 
-def current_events(preparations: DataFrame, cylinders: DataFrame, deduplicate: bool = True) -> DataFrame:
+def current_events(
+    preparations: DataFrame, cylinders: DataFrame, deduplicate: bool = True, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Distinct current-machine pours with a known cylinder, cut to a date.
 
     With ``deduplicate=False`` re-sent copies are kept, for callers that
-    remove them later inside a partitioning they need anyway.
+    remove them later inside a partitioning they need anyway.  ``carried``
+    names further columns to keep.
     """
     cols = [
         "id", "household_id", "prepared_at", "cylinder_id", "flavor_id", "ml",
-        "bottles_prepared", "shots_light", "shots_medium", "shots_strong",
+        "bottles_prepared", "shots_light", "shots_medium", "shots_strong", *carried,
     ]
     pours = distinct_pours(preparations, *cols) if deduplicate else preparations.select(*cols)
     return pours.join(_labels(cylinders), "cylinder_id", "inner").select(
@@ -69,6 +72,7 @@ def current_events(preparations: DataFrame, cylinders: DataFrame, deduplicate: b
         F.col("shots_light").alias("n_light"),
         F.col("shots_medium").alias("n_medium"),
         F.col("shots_strong").alias("n_strong"),
+        *carried,
     )
 
 
@@ -95,7 +99,7 @@ def _legacy_clean(legacy_ev: DataFrame) -> DataFrame:
     )
 
 
-def _current_clean(current_ev: DataFrame) -> DataFrame:
+def _current_clean(current_ev: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     return current_ev.select(
         F.lit(CURRENT).alias("source"),
         "source_id",
@@ -106,6 +110,7 @@ def _current_clean(current_ev: DataFrame) -> DataFrame:
         "additive_qty",
         F.coalesce("units", F.lit(0.0)).alias("units"),
         encode_intensity(F.col("n_light"), F.col("n_medium"), F.col("n_strong")).alias("intensity"),
+        *carried,
     )
 
 
@@ -128,33 +133,36 @@ LEDGER_EVENT_COLUMNS = [
 ]
 
 
-def ledger_events(legacy: DataFrame, preparations: DataFrame, cylinders: DataFrame) -> DataFrame:
+def ledger_events(
+    legacy: DataFrame, preparations: DataFrame, cylinders: DataFrame, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Dated clean events with the ledger's columns, hash-partitioned by (household, container).
 
     The same rows as dated :func:`clean_events`.  Both logs are shuffled once,
     straight into the partitioning the cost allocation windows need, and the
     current log's re-sent copies (equal in every column, so equal in
     household and container too) are dropped inside it, which saves the
-    separate shuffle on the id.
+    separate shuffle on the id.  Columns of the current log named in
+    ``carried`` are kept; legacy rows have NULL there.
     """
     keys = ["household_id", "container"]
 
-    def dated(df: DataFrame) -> DataFrame:
+    def dated(df: DataFrame, *more: str) -> DataFrame:
         return df.where(F.col("event_date").isNotNull()).select(
-            *LEDGER_EVENT_COLUMNS[:4], F.year("event_date").alias("year"), *LEDGER_EVENT_COLUMNS[5:]
+            *LEDGER_EVENT_COLUMNS[:4], F.year("event_date").alias("year"), *LEDGER_EVENT_COLUMNS[5:], *more
         )
 
     legacy_part = dated(_legacy_clean(legacy_events(legacy, cylinders))).repartition(*keys)
     # The source tag is added after the deduplication so the aggregate only
     # carries fixed-width columns and plans as a hash aggregate.
     current_part = (
-        dated(_current_clean(current_events(preparations, cylinders, deduplicate=False)))
+        dated(_current_clean(current_events(preparations, cylinders, False, carried), carried), *carried)
         .drop("source")
         .repartition(*keys)
         .dropDuplicates([*keys, "source_id"])
         .withColumn("source", F.lit(CURRENT))
     )
-    return legacy_part.unionByName(current_part)
+    return legacy_part.unionByName(current_part, allowMissingColumns=bool(carried))
 
 
 def assign_event_ids(events: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
@@ -237,7 +245,7 @@ def _strip_sql(expr: str) -> str:
 _LEGACY_DATE_RE = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$'"
 
 
-def _legacy_date_sql(expr: str) -> str:
+def legacy_date_sql(expr: str) -> str:
     def part(i: int) -> str:
         return "CAST(regexp_extract(" + expr + ", " + _LEGACY_DATE_RE + ", " + str(i) + ") AS INTEGER)"
 
@@ -248,7 +256,7 @@ def _legacy_date_sql(expr: str) -> str:
     )
 
 
-def _plain_number_sql(expr: str) -> str:
+def plain_number_sql(expr: str) -> str:
     s = _strip_sql(expr)
     return (
         "CASE WHEN regexp_matches(" + s + r", '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') "
@@ -265,13 +273,13 @@ def _decode_sql(expr: str, token: str) -> str:
 
 LEGACY_DATE_PARSING_SQL = (
     "SELECT id, household_id, event_date AS event_date_text, "
-    + _legacy_date_sql("event_date")
+    + legacy_date_sql("event_date")
     + " AS event_date FROM legacy_consumption"
 )
 
 LEGACY_UNIT_COERCION_SQL = (
     "SELECT id, household_id, bottles_prepared AS units_text, "
-    + _plain_number_sql("bottles_prepared")
+    + plain_number_sql("bottles_prepared")
     + " AS units FROM legacy_consumption"
 )
 
@@ -307,9 +315,9 @@ GROUP BY source, household_id
 CLEAN_EVENTS_CTE_SQL = (
     "WITH labels AS (SELECT id AS cylinder_id, label FROM cylinders),\n"
     "legacy_part AS (SELECT 'legacy' AS source, l.id AS source_id, l.household_id, "
-    + _legacy_date_sql("l.event_date") + " AS event_date, upper(" + _strip_sql("c.label") + ") AS container, "
+    + legacy_date_sql("l.event_date") + " AS event_date, upper(" + _strip_sql("c.label") + ") AS container, "
     "coalesce(l.flavor_id, 0) AS additive_id, coalesce(l.ml, 0.0) AS additive_qty, "
-    + _plain_number_sql("l.bottles_prepared") + " AS units, l.intensity "
+    + plain_number_sql("l.bottles_prepared") + " AS units, l.intensity "
     "FROM legacy_consumption l JOIN labels c ON l.cylinder_id = c.cylinder_id),\n"
     "current_pours AS (SELECT DISTINCT ON (id) * FROM preparations),\n"
     "current_part AS (SELECT 'current' AS source, p.id AS source_id, p.household_id, "

@@ -9,7 +9,9 @@ is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fizzledger.operators.sequences import running_max, with_chunks
@@ -31,6 +33,31 @@ def undated_events(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("event_date").isNull())
 
 
+def gas_cost_per_liter(units: Column) -> Column:
+    """A cylinder-year's share of ``price`` per liter, 0 without liters.
+
+    The price is spread over the cylinder's years by their share of ``units``.
+    Rows whose ``units`` are NULL don't take part.
+    """
+    year_units = F.sum(units).over(Window.partitionBy("household_id", "container", "year"))
+    total_units = F.sum(units).over(Window.partitionBy("household_id", "container"))
+    allocated = F.coalesce(F.col("price"), F.lit(0.0)) * F.try_divide(year_units, total_units)
+    return F.coalesce(F.try_divide(allocated, year_units), F.lit(0.0))
+
+
+def with_syrup_cost(events: DataFrame, latest_prices: DataFrame) -> DataFrame:
+    """Add ``unit_price`` and ``additive_cost``.
+
+    Plain water (id 0) is over half of all events and has no price.  It gets
+    spread negative keys, which match nothing, so that it is no hot join key.
+    """
+    spread = F.when(F.col("additive_id") == 0, -1 - F.pmod(F.xxhash64("source_id", "household_id"), F.lit(1 << 30)))
+    priced = events.withColumn("_syrup", F.coalesce(spread, "additive_id")).join(
+        latest_prices.select(F.col("additive_id").alias("_syrup"), F.col("unit_price").alias("_latest")), "_syrup", "left"
+    ).withColumn("unit_price", F.coalesce("_latest", F.lit(0.0)))
+    return priced.withColumn("additive_cost", F.col("additive_qty") * F.col("unit_price")).drop("_syrup", "_latest")
+
+
 def costed_events(
     events: DataFrame, prices: DataFrame, latest_prices: DataFrame, market_by_year: DataFrame
 ) -> DataFrame:
@@ -49,29 +76,16 @@ def costed_events(
     priced = events.join(
         prices.select("household_id", "container", "price"), ["household_id", "container"], "left"
     )
-    year_units = F.sum("units").over(Window.partitionBy("household_id", "container", "year"))
-    total_units = F.sum("units").over(Window.partitionBy("household_id", "container"))
-    share = F.try_divide(year_units, total_units)
-    allocated = F.coalesce(F.col("price"), F.lit(0.0)) * share
-    unit_cost = F.coalesce(F.try_divide(allocated, year_units), F.lit(0.0))
+    unit_cost = gas_cost_per_liter(F.col("units"))
     gas = priced.select(
         *[c for c in events.columns if c != "units"],
         unit_cost.alias("unit_cost"),
         (unit_cost * F.col("units")).alias("base_cost"),
         F.col("units").cast("long").alias("units"),
     )
-
-    # Plain water (id 0) is over half of all events and has no price.  It gets
-    # spread negative keys, which match nothing, so that it is no hot join key.
-    spread = F.when(F.col("additive_id") == 0, -1 - F.pmod(F.xxhash64("source_id", "household_id"), F.lit(1 << 30)))
-    syrup = gas.withColumn("_syrup", F.coalesce(spread, "additive_id")).join(
-        latest_prices.select(F.col("additive_id").alias("_syrup"), F.col("unit_price").alias("_latest")), "_syrup", "left"
-    ).withColumn("unit_price", F.coalesce("_latest", F.lit(0.0)))
-    syrup = syrup.withColumn("additive_cost", F.col("additive_qty") * F.col("unit_price"))
-
-    totals = syrup.withColumn("total_cost", F.col("base_cost") + F.col("additive_cost")).withColumn(
-        "total_unit_cost", F.try_divide(F.col("total_cost"), F.col("units").cast("double"))
-    )
+    totals = with_syrup_cost(gas, latest_prices).withColumn(
+        "total_cost", F.col("base_cost") + F.col("additive_cost")
+    ).withColumn("total_unit_cost", F.try_divide(F.col("total_cost"), F.col("units").cast("double")))
     compared = totals.join(F.broadcast(market_by_year), "year", "left")
     unit_savings = F.col("market_price") - F.col("total_unit_cost")
     return compared.select(
@@ -83,6 +97,45 @@ def costed_events(
     )
 
 
+def report_restatement(
+    events: DataFrame, prices: DataFrame, latest_prices: DataFrame, market_by_year: DataFrame, reported_at: dt.datetime
+) -> DataFrame:
+    """Yearly figures as reported at some time beside those of now, for the years before it.
+
+    ``events`` are ledger events that carry ``synced_at``.  Pours that reached the
+    server since ``reported_at`` were no part of the report then, so a cylinder in
+    use at that time had fewer liters and each cost more.  Both ledgers are worked
+    out in one pass: each cylinder's liters are summed over all its pours, and over
+    those that had arrived.
+    """
+    arrived = F.coalesce(F.col("synced_at") < F.lit(str(reported_at)).cast("timestamp_ntz"), F.lit(True))
+    priced = events.join(
+        prices.select("household_id", "container", "price"), ["household_id", "container"], "left"
+    ).withColumn("arrived", arrived)
+    sides = {"then": F.when(F.col("arrived"), F.col("units")), "now": F.col("units")}
+    gas = priced.select(
+        "source_id", "household_id", "year", "additive_id", "additive_qty", "arrived",
+        F.col("units").cast("long").alias("units"),
+        *[(gas_cost_per_liter(units) * units).alias(f"base_cost_{side}") for side, units in sides.items()],
+    ).where(F.col("year") < reported_at.year)
+    costed = with_syrup_cost(gas, latest_prices).join(F.broadcast(market_by_year), "year", "left")
+
+    def total(column: Column, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(name)
+
+    measures = {"events": [], "units": [], "base_cost": [], "savings": []}
+    for side in sides:
+        counted = F.lit(True) if side == "now" else F.col("arrived")
+        base_cost = F.col(f"base_cost_{side}")
+        unit_cost = F.try_divide(base_cost + F.col("additive_cost"), F.col("units").cast("double"))
+        savings = (F.col("market_price") - unit_cost) * F.col("units")
+        measures["events"].append(F.count_if(counted).alias(f"events_{side}"))
+        measures["units"].append(total(F.when(counted, F.col("units")), f"units_{side}"))
+        measures["base_cost"].append(total(F.when(counted, base_cost), f"base_cost_{side}"))
+        measures["savings"].append(total(F.when(counted, savings), f"savings_{side}"))
+    return costed.groupBy("household_id", "year").agg(*[column for pair in measures.values() for column in pair])
+
+
 def event_savings(costed: DataFrame) -> DataFrame:
     """The ledger in its published column order."""
     return costed.select(*LEDGER_COLUMNS)
