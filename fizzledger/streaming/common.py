@@ -1,8 +1,7 @@
-"""File streams in arrival order and the per-row lateness rule."""
+"""File streams and the lateness rule for the rows of a file."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from urllib.parse import urlparse
 
@@ -15,10 +14,10 @@ from fizzledger.sources.schemas import SCHEMAS
 from fizzledger.sources.store import VersionedTable
 from fizzledger.sources.tables import table_path
 
-ORDER_COLUMNS = ["_file_time", "_file", "_row"]
+PLACE_COLUMNS = ["_file", "_row"]
 # Layout tag of the streaming jobs' state and checkpoint folders.  A change to
 # a job's stateful operators needs a fresh checkpoint, so it gets a new tag.
-LAYOUT = "v3"
+LAYOUT = "v4"
 DEFAULT_LATENESS_DAYS = 35
 _ROWS_PER_CHUNK = 1 << 16
 
@@ -26,9 +25,8 @@ _ROWS_PER_CHUNK = 1 << 16
 def table_stream(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of table ``name`` with their arrival order attached.
+    """Stream the files of table ``name``, each row with its file and its index there.
 
-    Arrival order is (file modification time, file path, row index in file).
     A table stored as a single local file is streamed through its folder with
     a file-name filter, since file streams only accept folders.
     """
@@ -43,23 +41,22 @@ def table_stream(
         stream = reader.parquet(path)
     return stream.select(
         "*",
-        F.col("_metadata.file_modification_time").alias("_file_time"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
 
 
-def flag_late(batch: DataFrame, ts: str, carried_max, lateness_days: int) -> DataFrame:
+def flag_late(batch: DataFrame, ts: str, lateness_days: int) -> DataFrame:
     """Add ``_late``: the row's time is more than ``lateness_days`` before the greatest
-    time among earlier rows (earlier batches via ``carried_max``, then this one in order).
+    time among earlier rows of its file.
 
-    The prefix maximum is computed in chunks of rows, so a large batch is not
-    ordered in a single task.
+    Each file is judged by itself, so the order in which files arrive does not
+    matter; a file stream never splits a file between batches.  The prefix maximum
+    is computed in chunks of rows, so a large file is not ordered in a single task.
     """
-    chunk = F.struct("_file_time", "_file", F.floor(F.col("_row") / F.lit(_ROWS_PER_CHUNK)))
-    with_max = running_max(batch, [], ORDER_COLUMNS, chunk, F.col(ts), "_prefix_max")
-    bound = F.greatest(F.col("_prefix_max"), ntz_literal(carried_max))
-    limit = bound - F.make_dt_interval(days=F.lit(lateness_days))
+    chunk = F.floor(F.col("_row") / F.lit(_ROWS_PER_CHUNK))
+    with_max = running_max(batch, ["_file"], ["_row"], chunk, F.col(ts), "_prefix_max")
+    limit = F.col("_prefix_max") - F.make_dt_interval(days=F.lit(lateness_days))
     return with_max.withColumn("_late", F.coalesce(F.col(ts) < limit, F.lit(False)))
 
 
@@ -74,19 +71,6 @@ def ntz_literal(value) -> "F.Column":
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def lower_bound(first_ts, carried_max, lateness_days: int):
-    """Earliest time an on-time row of a batch can carry (a scalar, or None for an empty batch).
-
-    Every on-time row is no older than the batch's first time and no older
-    than the carried maximum minus the allowed lateness.
-    """
-    if first_ts is None:
-        return None
-    if carried_max is None:
-        return first_ts
-    return max(first_ts, carried_max - dt.timedelta(days=lateness_days))
-
-
 def batch_key(spark: SparkSession, epoch_id: int, *targets: VersionedTable) -> str:
     """Name of the running query's batch; names of one query sort in epoch order.
 

@@ -1,14 +1,17 @@
 """Daily liters and pour counts per household from the preparation stream.
 
-A pour is late, and left out, when it was made more than 35 days before the
-latest pour seen earlier in the stream.  Each micro-batch commits one state
-delta (ids seen, daily increments, stream progress) and then appends the
-days that have become final: a day can no longer change once its end lies
-more than the allowed lateness before the latest pour.
+A row is late when it was poured more than 35 days before the latest pour above
+it in its file; a pour is left out while all its rows are late.  Each micro-batch
+commits one state delta (ids seen, daily increments, stream progress) and then
+writes the days that are settled: those that ended more than the allowed lateness
+before the latest pour.  If another file adds to a settled day, the day is written
+again, and its latest row counts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,10 +27,9 @@ from pyspark.sql.types import (
 from fizzledger.sources.store import VersionedTable, scoped_root
 from fizzledger.streaming.common import (
     LAYOUT,
-    lower_bound,
     ntz_literal,
     DEFAULT_LATENESS_DAYS,
-    ORDER_COLUMNS,
+    PLACE_COLUMNS,
     batch_key,
     flag_late,
     table_stream,
@@ -46,6 +48,9 @@ STATE_SCHEMA = StructType(
     ]
 )
 DAILY_COLUMNS = ["household_id", "day", "pours", "liters"]
+#: Before any pour.
+EPOCH = dt.date(1900, 1, 1)
+SETTLED_SCHEMA = StructType([f for f in STATE_SCHEMA.fields if f.name in ("batch", *DAILY_COLUMNS)])
 
 
 def _progress(state: DataFrame):
@@ -53,22 +58,13 @@ def _progress(state: DataFrame):
 
 
 def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int) -> DataFrame:
-    carried = _progress(prior)
-    rows = batch.select("id", "household_id", "prepared_at", "bottles_prepared", *ORDER_COLUMNS)
+    rows = batch.select("id", "household_id", "prepared_at", "bottles_prepared", *PLACE_COLUMNS)
     first_ts, last_ts = rows.agg(F.min("prepared_at"), F.max("prepared_at")).first()
-    flagged = flag_late(rows, "prepared_at", carried, lateness_days)
-    # Copies of a pour share its time, and the latest time only grows, so a
-    # copy is on time only if the first one was: counted pours are the
-    # distinct on-time ids not counted before.  An on-time row is no older
-    # than the lower bound below, so only counted ids that recent need be
-    # looked up (Parquet statistics skip the rest).
-    lower = lower_bound(first_ts, carried, lateness_days)
-    counted_before = prior.where((F.col("kind") == "seen") & (F.col("ts") >= ntz_literal(lower))).select("id")
-    firsts = (
-        flagged.where(~F.col("_late"))
-        .dropDuplicates(["id"])
-        .join(counted_before, "id", "left_anti")
-    )
+    # Copies of a pour share its time, so only counted ids from the batch's first
+    # time on need be looked up (Parquet statistics skip the rest).
+    counted_before = prior.where((F.col("kind") == "seen") & (F.col("ts") >= ntz_literal(first_ts))).select("id")
+    on_time = flag_late(rows, "prepared_at", lateness_days).where(~F.col("_late"))
+    firsts = on_time.dropDuplicates(["id"]).join(counted_before, "id", "left_anti")
     seen = firsts.select(
         F.lit("seen").alias("kind"), F.lit(b).alias("batch"), "id", "household_id",
         F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("pours"),
@@ -89,7 +85,7 @@ def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int)
         F.lit("progress").alias("kind"), F.lit(b).alias("batch"), F.lit(None).cast("long").alias("id"),
         F.lit(None).cast("long").alias("household_id"), F.lit(None).cast("date").alias("day"),
         F.lit(None).cast("long").alias("pours"), F.lit(None).cast("double").alias("liters"),
-        F.greatest(ntz_literal(last_ts), ntz_literal(carried)).alias("ts"),
+        ntz_literal(last_ts).alias("ts"),
     )
     return seen.unionByName(daily).unionByName(progress)
 
@@ -102,11 +98,25 @@ def daily_totals(state: DataFrame) -> DataFrame:
     )
 
 
-def _is_final(latest, lateness_days: int):
-    if latest is None:
-        return F.lit(False)
-    settled = ntz_literal(latest) - F.make_dt_interval(days=F.lit(lateness_days))
-    return F.date_add(F.col("day"), 1).cast("timestamp_ntz") <= settled
+def _settled_through(state: DataFrame, lateness_days: int) -> dt.date:
+    """Days before this one are settled."""
+    latest = _progress(state)
+    return EPOCH if latest is None else (latest - dt.timedelta(days=lateness_days)).date()
+
+
+def _newly_settled(state: DataFrame, b: str, lateness_days: int) -> DataFrame:
+    """Totals of the days that batch ``b`` settled, and of settled days that it added to."""
+    before = _settled_through(state.where(F.col("batch") < b), lateness_days)
+    through = _settled_through(state.where(F.col("batch") <= b), lateness_days)
+    added = state.where((F.col("batch") == b) & (F.col("kind") == "daily") & (F.col("day") < F.lit(through)))
+    first_added = added.agg(F.min("day")).first()[0] or before
+    # Days before both cannot have changed.
+    recent = state.where((F.col("batch") <= b) & (F.col("day") >= F.lit(min(before, first_added))) & (F.col("day") < F.lit(through)))
+    keys = added.select("household_id", "day", F.lit(True).alias("_added")).distinct()
+    changed = daily_totals(recent).join(keys, ["household_id", "day"], "left").where(
+        F.col("_added") | (F.col("day") >= F.lit(before))
+    )
+    return changed.select(F.lit(b).alias("batch"), *DAILY_COLUMNS)
 
 
 def run_daily_units_stream(
@@ -126,13 +136,7 @@ def run_daily_units_stream(
             prior = state.read_merged(STATE_SCHEMA).where(F.col("batch") < b)
             state.append_batch(_state_delta(batch, prior, b, lateness_days), b)
         if not emitted.has_batch(b):
-            current = state.read_merged(STATE_SCHEMA)
-            through = current.where(F.col("batch") <= b)
-            before = current.where(F.col("batch") < b)
-            newly_final = daily_totals(through).where(
-                _is_final(_progress(through), lateness_days) & ~_is_final(_progress(before), lateness_days)
-            )
-            emitted.append_batch(newly_final.select(*DAILY_COLUMNS), b)
+            emitted.append_batch(_newly_settled(state.read_merged(STATE_SCHEMA), b, lateness_days), b)
 
     stream = table_stream(spark, source_dir, "preparations", max_files_per_trigger)
     query = (
@@ -144,9 +148,18 @@ def run_daily_units_stream(
     query.awaitTermination()
 
 
-def read_daily_units(spark: SparkSession, root: str) -> DataFrame:
-    """Every day with a counted pour: the settled days emitted so far plus the open ones."""
-    return daily_totals(VersionedTable(spark, f"{root}/state").read_merged(STATE_SCHEMA)).select(*DAILY_COLUMNS)
+def read_settled_days(spark: SparkSession, root: str) -> DataFrame:
+    """Settled days as corrected last."""
+    written = VersionedTable(spark, f"{root}/daily_units").read_merged(SETTLED_SCHEMA)
+    latest = F.max_by(F.struct("pours", "liters"), "batch").alias("latest")
+    return written.groupBy("household_id", "day").agg(latest).select("household_id", "day", "latest.*")
+
+
+def read_daily_units(spark: SparkSession, root: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """Every day with a counted pour: the settled ones, and those that are still open."""
+    state = VersionedTable(spark, f"{root}/state").read_merged(STATE_SCHEMA)
+    still_open = daily_totals(state.where(F.col("day") >= F.lit(_settled_through(state, lateness_days))))
+    return read_settled_days(spark, root).unionByName(still_open)
 
 
 def daily_units_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Pours near home board-game sessions, matched as both logs arrive.
 
 Pours and sessions are read as two file streams unioned into one query, so
-each micro-batch sees the new rows of both.  A row is late, and ignored, when
-it is more than 35 days older than the latest row seen earlier in its own
-stream.  Every batch commits the newly accepted rows, then the matches that
+each micro-batch sees the new rows of both.  A row is late when it is more than
+35 days older than the latest row before it in its file; a pour or session is
+ignored while all its rows are late.  Every batch commits the newly accepted rows, then the matches that
 involve at least one new row: new pours against all sessions so far, and
 earlier pours against new sessions, so each pair is emitted exactly once.
 """
@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -31,9 +30,8 @@ from fizzledger.sources.tables import read_table
 from fizzledger.streaming.common import (
     LAYOUT,
     DEFAULT_LATENESS_DAYS,
-    ORDER_COLUMNS,
+    PLACE_COLUMNS,
     batch_key,
-    lower_bound,
     ntz_literal,
     flag_late,
     table_stream,
@@ -49,7 +47,6 @@ STATE_SCHEMA = StructType(
         StructField("bottles_prepared", DoubleType()),
         StructField("location_id", StringType()),
         StructField("game_id", StringType()),
-        StructField("accepted", BooleanType()),
     ]
 )
 MATCH_COLUMNS = [
@@ -73,50 +70,33 @@ def _union_stream(spark: SparkSession, source_dir: str, max_files: int | None) -
         F.lit("pour").alias("_kind"), F.col("id").cast("string").alias("key"), "household_id",
         F.col("prepared_at").alias("ts"), "bottles_prepared",
         F.lit(None).cast("string").alias("location_id"), F.lit(None).cast("string").alias("game_id"),
-        *ORDER_COLUMNS,
+        *PLACE_COLUMNS,
     )
     sessions = table_stream(spark, source_dir, "game_sessions", max_files).select(
         F.lit("session").alias("_kind"), F.col("id").alias("key"), F.lit(None).cast("long").alias("household_id"),
         F.col("played_at").alias("ts"), F.lit(None).cast("double").alias("bottles_prepared"),
-        "location_id", "game_id", *ORDER_COLUMNS,
+        "location_id", "game_id", *PLACE_COLUMNS,
     )
     return pours.unionByName(sessions)
 
 
 def _state_delta(batch: DataFrame, prior: DataFrame, b: str, lateness_days: int) -> DataFrame:
-    """Newly accepted pours and sessions of a batch, plus each stream's progress.
+    """Pours and sessions with an on-time row that were not accepted before.
 
-    As in the daily stream, a copy is on time only if its first arrival was,
-    so accepted rows are the distinct on-time keys not accepted before, and
-    only accepted keys no older than the batch's lower bound are looked up.
+    Rows of one id share its time, so only accepted ones no older than the
+    batch's first time are looked up (Parquet statistics skip the rest).
     """
-    out = None
+    parts = []
     for kind in ("pour", "session"):
         rows = batch.where(F.col("_kind") == kind).drop("_kind")
-        carried = prior.where(F.col("kind") == "progress_" + kind).agg(F.max("ts")).first()[0]
-        first_ts, last_ts = rows.agg(F.min("ts"), F.max("ts")).first()
-        flagged = flag_late(rows, "ts", carried, lateness_days)
-        lower = lower_bound(first_ts, carried, lateness_days)
-        known = prior.where((F.col("kind") == kind) & (F.col("ts") >= ntz_literal(lower))).select("key")
-        accepted = (
-            flagged.where(~F.col("_late"))
-            .dropDuplicates(["key"])
-            .join(known, "key", "left_anti")
-            .select(
-                F.lit(kind).alias("kind"), F.lit(b).alias("batch"), "key", "household_id", "ts",
-                "bottles_prepared", "location_id", "game_id", F.lit(True).alias("accepted"),
-            )
-        )
-        progress = rows.sparkSession.range(1).select(
-            F.lit("progress_" + kind).alias("kind"), F.lit(b).alias("batch"), F.lit(None).cast("string").alias("key"),
-            F.lit(None).cast("long").alias("household_id"),
-            F.greatest(ntz_literal(last_ts), ntz_literal(carried)).alias("ts"),
-            F.lit(None).cast("double").alias("bottles_prepared"), F.lit(None).cast("string").alias("location_id"),
-            F.lit(None).cast("string").alias("game_id"), F.lit(None).cast("boolean").alias("accepted"),
-        )
-        part = accepted.unionByName(progress)
-        out = part if out is None else out.unionByName(part)
-    return out
+        first_ts = rows.agg(F.min("ts")).first()[0]
+        known = prior.where((F.col("kind") == kind) & (F.col("ts") >= ntz_literal(first_ts))).select("key")
+        accepted = flag_late(rows, "ts", lateness_days).where(~F.col("_late")).dropDuplicates(["key"])
+        parts.append(accepted.join(known, "key", "left_anti").select(
+            F.lit(kind).alias("kind"), F.lit(b).alias("batch"), "key", "household_id", "ts",
+            "bottles_prepared", "location_id", "game_id",
+        ))
+    return parts[0].unionByName(parts[1])
 
 
 def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFrame, window_hours: float) -> DataFrame:
@@ -129,7 +109,6 @@ def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFra
     firsts = {
         r["kind"]: r["first"]
         for r in state.where(F.col("batch") == b)
-        .where(F.col("kind").isin("pour", "session"))
         .groupBy("kind")
         .agg(F.min("ts").alias("first"))
         .collect()
@@ -138,11 +117,11 @@ def _new_matches(state: DataFrame, b: str, households: DataFrame, games: DataFra
     def since(first):
         return ntz_literal(first - slack if first is not None else None)
 
-    pours = state.where((F.col("kind") == "pour") & F.col("accepted")).select(
+    pours = state.where(F.col("kind") == "pour").select(
         "batch", F.col("key").cast("long").alias("id"), "household_id",
         F.col("ts").alias("prepared_at"), "bottles_prepared",
     ).where(~is_exact_noon(F.col("prepared_at")))
-    sessions = state.where((F.col("kind") == "session") & F.col("accepted")).select(
+    sessions = state.where(F.col("kind") == "session").select(
         "batch", F.col("key").alias("id"), F.col("ts").alias("played_at"), "location_id", "game_id",
     )
 

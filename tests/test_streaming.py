@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from fizzledger import jobs
 from fizzledger.sources.schemas import SCHEMAS
 from fizzledger.sources.store import VersionedTable
-from fizzledger.streaming.daily_units import STATE_SCHEMA, read_daily_units, run_daily_units_stream
+from fizzledger.streaming.daily_units import STATE_SCHEMA, read_daily_units, read_settled_days, run_daily_units_stream
 from fizzledger.streaming.home_sessions import read_matches, run_home_session_stream
 from fizzledger.streaming.preparations import read_preparations_target, run_preparations_stream
 from tests.fixtures import ROWS, write_tables
@@ -50,60 +50,45 @@ def write_arrival(folder: str, index: int, rows) -> None:
 
 FILES = [
     [pour(1, T(2026, 3, 1, 10)), pour(2, T(2026, 4, 20, 9), 2.0)],
-    # 3 is more than 35 days before 2026-04-20 and is late; 4 is not; 1 is re-sent.
-    [pour(3, T(2026, 3, 10, 8)), pour(4, T(2026, 3, 20, 8), 1.5), pour(1, T(2026, 3, 1, 10))],
+    # 3 and 1 are more than 35 days before 4, which stands above them: both rows are late.
+    [pour(4, T(2026, 4, 16, 8), 1.5), pour(3, T(2026, 3, 10, 8)), pour(1, T(2026, 3, 1, 10))],
     [pour(5, T(2026, 4, 21, 7), None), pour(2, T(2026, 4, 20, 9), 2.0), pour(6, T(2026, 4, 21, 8), 3.0)],
+    # 3 is on time here and counts after all; 7 adds to a day that other files have settled.
+    [pour(7, T(2026, 3, 1, 12), 4.0), pour(3, T(2026, 3, 10, 8))],
+]
+DAYS = [
+    (1, dt.date(2026, 3, 1), 2, 5.0),
+    (1, dt.date(2026, 3, 10), 1, 1.0),
+    (1, dt.date(2026, 4, 16), 1, 1.5),
+    (1, dt.date(2026, 4, 20), 1, 2.0),
+    (1, dt.date(2026, 4, 21), 2, 3.0),
 ]
 
 
-def test_daily_units_stream_with_restart(spark, scratch_dir):
-    source = os.path.join(scratch_dir, "tables")
+@pytest.mark.parametrize("order, at_once", [((0, 1, 2, 3), 1), ((3, 1, 0, 2), 2), ((1, 3, 2, 0), None)])
+def test_daily_units_do_not_depend_on_order_batches_and_restarts(spark, scratch_dir, order, at_once):
+    source, root, ckpt = (os.path.join(scratch_dir, x) for x in ("tables", "out", "ckpt"))
     prep = os.path.join(source, "preparations.parquet")
-    root = os.path.join(scratch_dir, "out")
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    write_arrival(prep, 0, FILES[0])
-    write_arrival(prep, 1, FILES[1])
-    run_daily_units_stream(spark, source, root, ckpt, max_files_per_trigger=1)
-    write_arrival(prep, 2, FILES[2])
-    run_daily_units_stream(spark, source, root, ckpt, max_files_per_trigger=1)
-    run_daily_units_stream(spark, source, root, ckpt, max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in read_daily_units(spark, root).collect())
-    assert got == [
-        (1, dt.date(2026, 3, 1), 1, 1.0),
-        (1, dt.date(2026, 3, 20), 1, 1.5),
-        (1, dt.date(2026, 4, 20), 1, 2.0),
-        (1, dt.date(2026, 4, 21), 2, 3.0),
-    ]
+    for index, file in enumerate(order):
+        write_arrival(prep, index, FILES[file])
+        if index in (1, 3):
+            run_daily_units_stream(spark, source, root, ckpt, max_files_per_trigger=at_once)
+    assert sorted(tuple(r) for r in read_daily_units(spark, root).collect()) == DAYS
 
 
-def test_daily_units_stream_survives_state_compaction(spark, scratch_dir):
-    source = os.path.join(scratch_dir, "tables")
+def test_a_settled_day_is_corrected_when_another_file_adds_to_it(spark, scratch_dir):
+    source, root, ckpt = (os.path.join(scratch_dir, x) for x in ("tables", "out", "ckpt"))
     prep = os.path.join(source, "preparations.parquet")
-    for i, rows in enumerate(FILES):
-        write_arrival(prep, i, rows)
-    plain = os.path.join(scratch_dir, "plain")
-    compacted = os.path.join(scratch_dir, "compacted")
-    run_daily_units_stream(spark, source, plain, plain + "-ckpt", max_files_per_trigger=1)
-    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1)
-    VersionedTable(spark, f"{compacted}/state").compact(STATE_SCHEMA)
-    run_daily_units_stream(spark, source, compacted, compacted + "-ckpt", max_files_per_trigger=1)
-    a = sorted(tuple(r) for r in read_daily_units(spark, plain).collect())
-    b = sorted(tuple(r) for r in read_daily_units(spark, compacted).collect())
-    assert a == b and len(a) == 4
-
-
-def test_daily_units_stream_does_not_depend_on_batch_sizes(spark, scratch_dir):
-    source = os.path.join(scratch_dir, "tables")
-    prep = os.path.join(source, "preparations.parquet")
-    for i, rows in enumerate(FILES):
-        write_arrival(prep, i, rows)
-    one = os.path.join(scratch_dir, "one")
-    many = os.path.join(scratch_dir, "many")
-    run_daily_units_stream(spark, source, one, one + "-ckpt")
-    run_daily_units_stream(spark, source, many, many + "-ckpt", max_files_per_trigger=1)
-    a = sorted(tuple(r) for r in read_daily_units(spark, one).collect())
-    b = sorted(tuple(r) for r in read_daily_units(spark, many).collect())
-    assert a == b and len(a) == 4
+    write_arrival(prep, 0, FILES[0])
+    run_daily_units_stream(spark, source, root, ckpt)
+    assert [tuple(r) for r in read_settled_days(spark, root).collect()] == [(1, dt.date(2026, 3, 1), 1, 1.0)]
+    write_arrival(prep, 1, FILES[3])
+    run_daily_units_stream(spark, source, root, ckpt)
+    assert sorted(tuple(r) for r in read_settled_days(spark, root).collect()) == DAYS[:2]
+    VersionedTable(spark, f"{root}/state").compact(STATE_SCHEMA)
+    write_arrival(prep, 2, FILES[2])
+    run_daily_units_stream(spark, source, root, ckpt)
+    assert sorted(tuple(r) for r in read_daily_units(spark, root).collect()) == [*DAYS[:2], *DAYS[3:]]
 
 
 def test_preparations_stream_ingest_deduplicates_across_restarts(spark, scratch_dir):
@@ -172,6 +157,26 @@ def test_home_session_stream_matches_batch_without_late_pours(spark, scratch_dir
     assert got == [(2, "s2")]
 
 
+@pytest.mark.parametrize("order, at_once", [((0, 1, 2), 1), ((2, 1, 0), None)])
+def test_session_matches_do_not_depend_on_the_order_of_files(spark, scratch_dir, order, at_once):
+    files = [
+        [pour(1, T(2026, 10, 31, 18)), pour(9, T(2026, 12, 30, 9))],
+        # 2 is late here, below 8, and on time in the last file.
+        [pour(8, T(2026, 12, 30, 8)), pour(2, T(2026, 10, 31, 19)), pour(1, T(2026, 10, 31, 18))],
+        [pour(2, T(2026, 10, 31, 19)), pour(7, T(2026, 12, 30, 7)), pour(3, T(2026, 10, 31, 21))],
+    ]
+    tables = {name: rows for name, rows in ROWS.items() if name != "preparations"}
+    source = write_tables(spark, os.path.join(scratch_dir, "tables"), tables)
+    root, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    for index, file in enumerate(order):
+        write_arrival(os.path.join(source, "preparations.parquet"), index, files[file])
+        if index:
+            run_home_session_stream(spark, source, root, ckpt, max_files_per_trigger=at_once)
+    # Pour 3 stands below a pour of December in its only file.
+    got = sorted((r.preparation_id, r.session_id) for r in read_matches(spark, root).collect())
+    assert got == [(1, "s2"), (2, "s2")]
+
+
 def test_fixture_schema_is_declared():
     assert [f.name for f in SCHEMAS["preparations"].fields] == [f.name for f in ARROW_PREPARATIONS]
     assert len(ROWS["preparations"]) == 6
