@@ -14,6 +14,7 @@ allows; the first plan known is that of best-fit decreasing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -53,9 +54,14 @@ MARK[[ord(c) for c in "\n!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 @lru_cache(maxsize=2)
 def tokenizer_of(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
+
+
+@lru_cache(maxsize=2)
+def whole_tokens(tokenizer: Tokenizer) -> re.Pattern[bytes]:
+    """Finds the tokens that the tokenizer takes out of a text before all else, such as an end mark."""
+    added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return re.compile(b"|".join(re.escape(token.encode()) for token in added) or b"(?!)")
 
 
 @lru_cache(maxsize=2)
@@ -68,8 +74,8 @@ def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.nd
     """All token ids of a column's texts in order, and the number of ids of each text.
 
     The tokenizer never joins a lone space to what stands before it, nor a letter
-    to a mark behind it.  So texts are cut there, and each distinct part is
-    tokenized once.
+    to a mark behind it.  So texts are cut there, but never inside a token that it
+    takes out whole, and each distinct part is tokenized once.
     """
     data, offsets = text_buffer(column)
     cut = np.zeros(len(data) + 1, dtype=bool)
@@ -78,6 +84,11 @@ def token_ids(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.nd
         after = PLAIN[data[3:]] | TWO_BYTE[data[3:]]
         cut[2:-2] = (data[2:-1] == 0x20) & before & after
         cut[1:-1] |= LETTER[data[:-1]] & MARK[data[1:]]
+    for token in whole_tokens(tokenizer).finditer(data):
+        start, end = token.span()
+        if np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end, "left"):  # within one text
+            cut[start:end] = False
+            cut[[start, end]] = True
     cut[offsets] = True
     starts = np.flatnonzero(cut)
     if len(starts) < 2:
