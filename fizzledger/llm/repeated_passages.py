@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,8 @@ WIDTH = 200
 ANCHOR_BYTES = 32
 SLICE_BYTES = 4 << 20
 BLOCK_ROWS = 4000
+#: Crowded anchors go to every task if they are no more than this (8 bytes each).
+BROADCAST_ROWS = 1_000_000
 PERIOD, COVER = 7, (1, 2, 4)
 RANKED_BYTES = 27 * PERIOD
 
@@ -251,12 +253,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     # One of each context goes to its anchor's bucket, if that has others.
     ones = contexts.select("anchor", "one.*")
-    crowded = materialize(ones.groupBy("anchor").count().where(F.col("count") > 2 * BLOCK_ROWS).select("anchor"))
-    dealt = pair_blocks(ones.join(F.broadcast(crowded), "anchor", "left_anti"), "anchor", "row", BLOCK_ROWS)
+    number = Observation()
+    crowded = materialize(
+        ones.groupBy("anchor").count().where(F.col("count") > 2 * BLOCK_ROWS).select("anchor").observe(number, F.count("anchor").alias("rows"))
+    )
+    if number.get["rows"] <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
+    dealt = pair_blocks(ones.join(crowded, "anchor", "left_anti"), "anchor", "row", BLOCK_ROWS)
     spans = whole.union(context_texts(texts, dealt, "block").groupBy("block").applyInPandas(repeated_runs, "row long, low int, end int"))
-    if crowded.isEmpty():
+    if not number.get["rows"]:
         return spans
-    strings = context_texts(texts, ones.join(F.broadcast(crowded), "anchor", "left_semi"), "anchor").mapInArrow(hash_strings, ANCHORS)
+    strings = context_texts(texts, ones.join(crowded, "anchor", "left_semi"), "anchor").mapInArrow(hash_strings, ANCHORS)
     found = strings.withColumn("total", F.sum("times").over(Window.partitionBy("anchor", "context")))
     return spans.union(
         found.where("times = 0 or times = 1 and total > 1").select("row", "low", (F.col("high") + WIDTH).alias("end"))
@@ -270,19 +277,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     judged on the input: all occurrences go, the first one too.  Returns the
     columns of ``documents`` but for ``text``, then ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept`` (the bytes left, binary, as a
-    cut may split a letter).  Null and empty texts have zeros and keep nothing.
+    cut may split a letter); input columns of these four names are replaced.  Null and empty texts have zeros and keep nothing.
     Rows that are equal in ``doc_id`` and ``text`` count as two occurrences.
     """
     row = F.xxhash64("doc_id", "text")
     spans = repeated_spans(documents.select(row.alias("row"), "text")).groupBy("row").agg(
-        F.collect_set(F.struct("low", "end")).alias("_spans")
+        F.collect_set(F.struct("low", "end")).alias("spans")
     )
     others = [c for c in documents.columns if c not in ("text", *NEW_COLUMNS.names)]
-    found = documents.select(*others, F.col("text").alias("_text"), row.alias("_row")).join(
-        spans.withColumnRenamed("row", "_row"), "_row", "left"
-    )
-    schema = T.StructType([documents.schema[c] for c in others] + NEW_COLUMNS.fields)
-    return found.select(*others, "_text", "_spans").mapInArrow(cut_out, schema)
+    # The other columns are numbered on the way, so that their names cannot clash.
+    numbered = [F.col(f"`{c}`").alias(f"other{k}") for k, c in enumerate(others)]
+    found = documents.select(*numbered, "text", row.alias("row")).join(spans, "row", "left").drop("row")
+    schema = T.StructType([T.StructField(f"other{k}", documents.schema[c].dataType) for k, c in enumerate(others)] + NEW_COLUMNS.fields)
+    return found.mapInArrow(cut_out, schema).toDF(*others, *NEW_COLUMNS.names)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
