@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fizzledger.llm.shared import materialize
+
+#: The table of sources goes to every task if its distributions have no more steps than this (8 bytes each).
+BROADCAST_STEPS = 1_000_000
+
 
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) hashed from the values."""
@@ -46,34 +51,40 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     a source of its own, named by the key None in ``weights``.
 
     Returns the columns of ``documents`` with ``copy`` (from 1) added, in random
-    order: rows are dealt to partitions and sorted by a hash.  Null and empty
-    texts have no characters but are repeated like the rest of their source;
-    repeated rows draw alike.  An empty table gives an empty result.
+    order: rows are dealt to partitions and sorted by a hash.  An input column
+    named ``copy`` is replaced.  Null and empty texts have no characters but are
+    repeated like the rest of their source; repeated rows draw alike.  An empty
+    table gives an empty result.  Texts are shuffled once, unless the table of
+    sources is too large to send to every task.
     """
     size = F.coalesce(F.char_length("text"), F.lit(0)) + 1
-    sizes = documents.groupBy(F.col("source").alias("_source")).agg(F.sum(size).cast("double").alias("_size"))
     if weights is None:
-        weight = F.sqrt("_size")
+        weight = F.sqrt("size")
     else:
         weight = F.lit(0.0)
         for source, share in weights.items():
-            weight = F.when(F.col("_source").eqNullSafe(F.lit(source)), F.lit(float(share))).otherwise(weight)
-    sizes = sizes.withColumn("_weight", weight)
-    totals = sizes.agg(F.sum("_size").alias("_all"), F.sum("_weight").alias("_weights"))
-    # One row per source, joined with the one row of totals.
-    mean = F.coalesce(F.col("_weight") / F.nullif(F.col("_weights"), F.lit(0.0)) * F.col("_all") / F.col("_size"), F.lit(0.0))
-    steps = sizes.join(F.broadcast(totals)).select("_source", poisson_steps(mean).alias("_steps"))
-
-    draw = uniform("doc_id", "text", F.lit(seed))
-    count = F.size(F.filter("_steps", lambda p: p <= F.col("_draw")))
+            weight = F.when(F.col("of").eqNullSafe(F.lit(source)), F.lit(float(share))).otherwise(weight)
+    totals = Observation()
+    sizes = materialize(
+        documents.groupBy(F.col("source").alias("of")).agg(F.sum(size).cast("double").alias("size")).withColumn("weight", weight)
+        .observe(totals, F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+    )
+    scale = (totals.get["size"] or 0.0) / (totals.get["weight"] or 1.0)
+    steps = sizes.select("of", poisson_steps(F.col("weight") / F.col("size") * F.lit(scale)).alias("steps"))
+    if (steps.agg(F.sum(F.size("steps"))).first()[0] or 0) <= BROADCAST_STEPS:
+        steps = F.broadcast(steps)
+
+    kept = [c for c in documents.columns if c != "copy"]
+    drawn = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "source", uniform("doc_id", "text", F.lit(seed)).alias("draw")
+    )
+    copies = F.size(F.filter("steps", lambda p: p <= F.col("draw")))
     return (
-        documents.withColumn("_draw", draw)
-        .join(steps, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copies", count).where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_order", F.xxhash64("doc_id", "copy", "_draw", F.lit(seed + 1)))
-        .repartition("_order").sortWithinPartitions("_order")
-        .select(*documents.columns, "copy")
+        drawn.join(steps, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies).where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row", "copy", F.xxhash64("row.doc_id", "copy", "draw", F.lit(seed + 1)).alias("place"))
+        .repartition("place").sortWithinPartitions("place")
+        .select("row.*", "copy")
     )
 
 

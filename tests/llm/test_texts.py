@@ -21,7 +21,7 @@ from fizzledger.llm.near_copies import near_copy_classes
 from fizzledger.llm.packing import pack_texts, plan_packing
 from fizzledger.llm.quality import score_quality
 from fizzledger.llm.repeated_passages import remove_repeats, repeated_runs
-from fizzledger.llm.source_mixing import mix_sources
+from fizzledger.llm.source_mixing import mix_sources, uniform
 from tests.llm.texts import ODD, SCHEMA, table, words
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -123,8 +123,8 @@ def test_base_scores_are_exact_and_pairs_help_on_seen_text(spark, texts):
 
 def test_packing_round_trip(spark, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    texts = [*texts, "it's x_y\r\n\nA.B'll $$$  c", "we're\t\"so\" é.é 1.5kg, a-b\n\n  c!? end\n"]
+    marked = ["end<|endoftext|>start", " <|endoftext|>  x <|endoftext|>", "<|endof", "text|> y", "<|endoftext|<|endoftext|>"]
+    texts = [*texts, *marked, "it's x_y\r\n\nA.B'll $$$  c", "we're\t\"so\" é.é 1.5kg, a-b\n\n  c!? end\n"]
     pieces = pack_texts(table(spark, texts), TOKENIZER, end_id=2, size=64).toPandas()
     for i, text in enumerate(texts, 1):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
@@ -197,6 +197,34 @@ def test_mixing_reaches_the_weights_and_draws_alike(spark):
     assert mixed.exceptAll(mix_sources(rows, {"big": 1.0, "small": 2.0, None: 1.0})).isEmpty()
 
 
+def test_columns_may_have_any_name(spark):
+    """Names that the operators use themselves, or that their results have."""
+    names = ["_row", "_text", "_spans", "row", "spans", "other0", "kept", "_source", "copy", "steps", "draw", "a.b"]
+    documents = table(spark, ["one text", None]).select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    cut = remove_repeats(documents)
+    assert cut.columns == ["doc_id", "source", *[n for n in names if n != "kept"], "n_bytes", "n_removed", "n_spans", "kept"]
+    assert sorted(bytes(r["kept"]) for r in cut.collect()) == [b"", b"one text"]
+    mixed = mix_sources(documents)
+    assert mixed.columns == [*[c for c in documents.columns if c != "copy"], "copy"]
+    assert all(r["copy"] >= 1 and r["_source"] == "_source" and r["a.b"] == "a.b" for r in mixed.collect())
+
+
+def test_copies_are_drawn_as_by_a_plain_inverted_distribution(spark):
+    """Each document's number of copies, worked out from the same uniform number."""
+    rows = spark.range(600).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"), F.expr("if(id < 500, 'a', 'b')").alias("source")
+    )
+    size = {s: n for s, n in rows.groupBy("source").agg(F.sum(F.length("text") + 1)).collect()}
+    copies = Counter(r["doc_id"] for r in mix_sources(rows, {"a": 1.0, "b": 3.0}).collect())
+    for row in rows.withColumn("u", uniform("doc_id", "text", F.lit(17))).collect():
+        mean = {"a": 0.25, "b": 0.75}[row["source"]] * sum(size.values()) / size[row["source"]]
+        count, total = 0, math.exp(-mean)
+        while total <= row["u"]:
+            count += 1
+            total += math.exp(-mean) * mean**count / math.factorial(count)
+        assert copies[row["doc_id"]] == count
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, label int")
