@@ -12,7 +12,10 @@ from fizzledger.functions import (
     normalize_key,
     parse_legacy_date,
 )
+from fizzledger.operators.sequences import with_chunks
 
+#: Ids are counted in blocks of this many to place the borders of buckets.
+ID_BLOCK = 1024
 LEGACY = "legacy"
 CURRENT = "current"
 
@@ -165,40 +168,30 @@ def ledger_events(
     return legacy_part.unionByName(current_part, allowMissingColumns=bool(carried))
 
 
+def with_id_buckets(events: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Add ``_rank`` (0 for the legacy log) and ``_bucket``, which follow the order of ids in a household.
+
+    A log of a household with more than ``rows_per_bucket`` rows is cut between
+    blocks of ids by their row counts, so that clustered ids make no large bucket.
+    """
+    ranked = events.withColumn("_rank", F.when(F.col("source") == LEGACY, 0).otherwise(1))
+    blocks = F.floor(F.col("source_id") / ID_BLOCK)
+    return with_chunks(ranked, ["household_id", "_rank"], F.lit(0), blocks, "_bucket", rows_per_bucket)
+
+
 def assign_event_ids(events: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Dense ids 1..N per household: legacy first, then source id, then every other column.
 
     A household-wide ``row_number`` would sort a whole household in one task.
-    Instead each (household, source) range of source ids is cut into buckets
-    of about ``rows_per_bucket`` rows, rows are numbered inside their bucket,
-    and each bucket's offset is a running total over the small table of bucket
-    sizes.  Bucket order follows source id order, so the numbering equals the
+    Instead rows are numbered inside buckets of about ``rows_per_bucket`` rows, and
+    each bucket's offset is a running total over the small table of bucket sizes.
+    Bucket order follows source id order, so the numbering equals the
     household-wide one.
     """
     from fizzledger.sources.store import materialize
 
-    # Read three times below (ranges, numbering, bucket sizes): write it once.
-    events = materialize(events)
-    source_rank = F.when(F.col("source") == LEGACY, 0).otherwise(1)
-    spans = events.groupBy("household_id", "source").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("source_id").alias("_lo"),
-        F.max("source_id").alias("_hi"),
-    )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")).cast("long"),
-    )
-    spans = spans.select("household_id", "source", "_lo", width.alias("_width"))
-
-    bucket = F.coalesce(
-        F.floor((F.col("source_id") - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(-1).cast("long")
-    )
-    keyed = (
-        events.join(spans, ["household_id", "source"], "inner")
-        .withColumn("_rank", source_rank)
-        .withColumn("_bucket", bucket)
-    )
+    # Read several times below (bucket borders, numbering, bucket sizes): write it once.
+    keyed = with_id_buckets(materialize(events), rows_per_bucket)
     order = [F.col(c).asc_nulls_first() for c in ["_rank", "source_id", *CLEAN_EVENT_COLUMNS[3:]]]
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("household_id", "_rank", "_bucket").orderBy(*order))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fizzledger.functions import normalize_column_names
 from fizzledger.sources.schemas import SCHEMAS
 
 FOOTERS_AT_ONCE = 16
@@ -55,11 +56,11 @@ def conform(df: DataFrame, declared: StructType) -> DataFrame:
     from other systems often differ in case or padding; extra columns are
     dropped and a missing one fails the read.
     """
-    by_name = {c.strip().lower(): c for c in df.columns}
-    missing = [f.name for f in declared.fields if f.name not in by_name]
+    named = normalize_column_names(df)
+    missing = [f.name for f in declared.fields if f.name not in named.columns]
     if missing:
         raise SchemaMismatch(f"missing columns {missing}; found {sorted(df.columns)}")
-    return df.select(*[df[by_name[f.name]].cast(f.dataType).alias(f.name) for f in declared.fields])
+    return named.select(*[named[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 class Sources:
