@@ -1,8 +1,9 @@
 """Column expressions shared by the operators: text cleanup, number and date
-parsing, shot-intensity tokens and calendar labels.  All are built from
-native Spark SQL functions so they stay inside whole-stage code generation."""
+parsing, shot-intensity tokens and calendar labels.  All but the merging of
+accents are built from native Spark SQL functions so they stay inside
+whole-stage code generation."""
 
-from fizzledger.functions.text import normalize_column_names, normalize_key, normalize_name, strip_ws
+from fizzledger.functions.text import merged_name, normalize_column_names, normalize_key, normalize_name, strip_ws
 from fizzledger.functions.numbers import coerce_plain_number
 from fizzledger.functions.dates import (
     parse_legacy_date,
@@ -16,6 +17,7 @@ from fizzledger.functions.calendar import season_of, climate_of, weekday_name_of
 
 __all__ = [
     "strip_ws",
+    "merged_name",
     "normalize_column_names",
     "normalize_key",
     "normalize_name",

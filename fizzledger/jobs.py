@@ -385,6 +385,14 @@ def game_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return proximity.game_usage(b.real_time_pours, b.sources.households, sessions)
 
 
+def game_night_uplift(
+    spark: SparkSession, source_dir: str, window_hours: float = proximity.DEFAULT_WINDOW_HOURS
+) -> DataFrame:
+    b = Book.open(spark, source_dir)
+    sessions = proximity.home_sessions(b.sources.game_sessions, b.sources.games)
+    return proximity.game_night_uplift(b.real_time_pours, b.sources.households, sessions, window_hours)
+
+
 # Audits and habits
 
 

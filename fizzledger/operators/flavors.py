@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fizzledger.functions import normalize_name, parse_purchase_date
+from fizzledger.functions import merged_name, normalize_name, parse_purchase_date
 from fizzledger.operators.sequences import previous_row
 
 # Catalog member standing for plain water.
@@ -106,6 +106,40 @@ def flavor_price_history(unit_prices: DataFrame) -> DataFrame:
     )
 
 
+def merged_flavors(flavors: DataFrame) -> DataFrame:
+    """Every syrup row with the one name that all spellings of its flavor share."""
+    return flavors.select(
+        "id", "household_id", "flavor_name", merged_name(F.col("flavor_name")).alias("flavor"),
+        F.when(F.col("always_available") == F.lit(False), F.col("cost")).alias("tracked_cost"),
+    )
+
+
+def flavor_master(merged: DataFrame, events: DataFrame) -> DataFrame:
+    """Purchases, spending and pours per flavor over all households.
+
+    ``events`` are ledger events.  They are totalled per syrup id before they
+    meet the names, so a popular flavor is no hot key.
+    """
+    poured = events.groupBy(F.col("additive_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.col("units").cast("long")).alias("units"),
+        F.sum("additive_qty").alias("additive_qty"),
+    )
+
+    def total(column: str, name: str):
+        return F.coalesce(F.sum(column), F.lit(0)).alias(name)
+
+    return merged.join(poured, "id", "left").groupBy("flavor").agg(
+        F.countDistinct("flavor_name").alias("spellings"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.countDistinct("household_id").alias("households"),
+        total("tracked_cost", "spent"),
+        total("events", "events"),
+        total("units", "units"),
+        total("additive_qty", "additive_qty"),
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 _PURCHASE_DATE_SQL = r"""CASE
   WHEN regexp_matches(purchase_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_cast(printf('%04d-%02d-%02d',

@@ -147,28 +147,41 @@ def sessions_without_pours(
     )
 
 
-def game_usage(pours: DataFrame, households: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Sessions, distinct nearby pours and their liters per household and game.
+def _covered_time(hosted: DataFrame, window: int, *keys: str) -> DataFrame:
+    """The time near any session of a key, as an end (``_from``) and a start (``_until``) of time buckets.
 
-    A session's window is as long as a time bucket, so it covers the end of one
-    bucket and the start of the next.  All sessions of a game in a bucket thus
-    come down to two times, and a pour meets each game at most once.
+    Buckets are as long as a session's window, so a window covers the end of one
+    and the start of the next, and all windows of a key in a bucket come down to
+    two times.
     """
-    window = _window_micros(DEFAULT_WINDOW_HOURS)
     width = 2 * window
-    hosted = _hosted(sessions, households)
     opens, closes = F.col("_s") - F.lit(window), F.col("_s") + F.lit(window)
     nothing = F.lit(None).cast("long")
     halves = F.array(
         F.struct(_floor_div(opens, width).alias("_bucket"), opens.alias("_from"), nothing.alias("_until")),
         F.struct(_floor_div(closes, width).alias("_bucket"), nothing.alias("_from"), closes.alias("_until")),
     )
-    covered = (
-        hosted.select("household_id", "game_id", F.explode(halves).alias("_half"))
-        .groupBy("household_id", "game_id", "_half._bucket")
+    return (
+        hosted.select(*keys, F.explode(halves).alias("_half"))
+        .groupBy(*keys, "_half._bucket")
         .agg(F.min("_half._from").alias("_from"), F.max("_half._until").alias("_until"))
     )
-    timed = pours.withColumn("_t", epoch_micros(F.col("prepared_at"))).withColumn("_bucket", _floor_div(F.col("_t"), width))
+
+
+def _timed(pours: DataFrame, width: int) -> DataFrame:
+    return pours.withColumn("_t", epoch_micros(F.col("prepared_at"))).withColumn("_bucket", _floor_div(F.col("_t"), width))
+
+
+def game_usage(pours: DataFrame, households: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions, distinct nearby pours and their liters per household and game.
+
+    A game's sessions in a time bucket come down to two times, so a pour meets
+    each game at most once.
+    """
+    window = _window_micros(DEFAULT_WINDOW_HOURS)
+    hosted = _hosted(sessions, households)
+    covered = _covered_time(hosted, window, "household_id", "game_id")
+    timed = _timed(pours, 2 * window)
     near = (F.col("_t") >= F.col("_from")) | (F.col("_t") <= F.col("_until"))
     per_pour = timed.join(covered, ["household_id", "_bucket"], "inner").where(near)
     used = per_pour.groupBy("household_id", "game_id").agg(
@@ -188,6 +201,99 @@ def game_usage(pours: DataFrame, households: DataFrame, sessions: DataFrame) ->
     )
 
 
+def _clock_hour(micros: Column) -> Column:
+    return F.pmod(_floor_div(micros, _MICROS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def _time_in_clock_hour(until: Column, hour: Column) -> Column:
+    """Microseconds of a clock hour of the day between the epoch and ``until``."""
+    day = 24 * _MICROS_PER_HOUR
+    begun = F.pmod(until, F.lit(day)) - hour * F.lit(_MICROS_PER_HOUR)
+    return _floor_div(until, day) * F.lit(_MICROS_PER_HOUR) + F.least(
+        F.greatest(begun, F.lit(0)), F.lit(_MICROS_PER_HOUR)
+    )
+
+
+def game_night_uplift(
+    pours: DataFrame,
+    households: DataFrame,
+    sessions: DataFrame,
+    window_hours: float = DEFAULT_WINDOW_HOURS,
+) -> DataFrame:
+    """Pours near home sessions against those to expect there from the household's other time.
+
+    Only the time between a household's first and last pour counts.  Each clock
+    hour of the day is compared with itself, since sessions are held in the
+    evening, when more is poured anyway.  A household without any near time has
+    no row.
+    """
+    from fizzledger.sources.store import materialize
+
+    window = _window_micros(window_hours)
+    if window <= 0:
+        raise ValueError("window_hours must be above zero")
+    width = 2 * window
+    covered = _covered_time(_hosted(sessions, households), window, "household_id")
+    near = F.coalesce(F.col("_t") >= F.col("_from"), F.lit(False)) | F.coalesce(F.col("_t") <= F.col("_until"), F.lit(False))
+    # At most 24 rows per household; read for its first and last pour and for its other pours.
+    by_hour = materialize(
+        _timed(pours.select("household_id", "prepared_at"), width)
+        .join(covered, ["household_id", "_bucket"], "left")
+        .groupBy("household_id", _clock_hour(F.col("_t")).alias("_hour"))
+        .agg(
+            F.count(F.when(near, 1)).alias("near_pours"), F.count(F.when(~near, 1)).alias("_other_pours"),
+            F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        )
+    )
+    observed = by_hour.groupBy("household_id").agg(
+        F.sum("near_pours").alias("near_pours"), F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    )
+
+    # The covered parts of a bucket, cut to the observed time and then at full hours.
+    begin, end = F.col("_bucket") * F.lit(width), (F.col("_bucket") + 1) * F.lit(width)
+    whole = F.col("_until") >= F.col("_from")
+    parts = F.when(whole, F.array(F.struct(begin.alias("a"), end.alias("b")))).otherwise(F.array(
+        F.struct(begin.alias("a"), F.coalesce("_until", begin).alias("b")),
+        F.struct(F.coalesce("_from", end).alias("a"), end.alias("b")),
+    ))
+    near_parts = (
+        covered.select("household_id", F.explode(parts).alias("_part"))
+        .join(observed, "household_id")
+        .select(
+            "household_id", F.greatest("_part.a", "_first").alias("_a"), F.least("_part.b", "_last").alias("_b")
+        )
+        .where("_a < _b")
+    )
+    hours = F.sequence(_floor_div(F.col("_a"), _MICROS_PER_HOUR), _floor_div(F.col("_b") - 1, _MICROS_PER_HOUR))
+    hour_begin = F.col("_h") * F.lit(_MICROS_PER_HOUR)
+    near_time = (
+        near_parts.select("household_id", "_a", "_b", F.explode(hours).alias("_h"))
+        .groupBy("household_id", F.pmod("_h", F.lit(24)).cast("int").alias("_hour"))
+        .agg(F.sum(
+            F.least(F.col("_b"), hour_begin + F.lit(_MICROS_PER_HOUR)) - F.greatest(F.col("_a"), hour_begin)
+        ).alias("_near"))
+    )
+
+    in_hour = _time_in_clock_hour(F.col("_last"), F.col("_hour")) - _time_in_clock_hour(F.col("_first"), F.col("_hour"))
+    compared = (
+        near_time.join(by_hour.select("household_id", "_hour", "_other_pours"), ["household_id", "_hour"], "left")
+        .join(observed, "household_id")
+        .withColumn("_other", in_hour - F.col("_near"))
+    )
+    expected = F.col("_near") * F.coalesce("_other_pours", F.lit(0)) / F.when(F.col("_other") > 0, F.col("_other"))
+    return (
+        compared.groupBy("household_id", "near_pours")
+        .agg(
+            (F.sum("_near") / F.lit(float(_MICROS_PER_HOUR))).alias("near_hours"),
+            F.when(F.min("_other") > 0, F.sum(expected)).alias("expected_pours"),
+        )
+        .select(
+            "household_id", "near_hours", "near_pours", "expected_pours",
+            F.try_divide("near_pours", "expected_pours").alias("uplift"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 REAL_TIME_POURS_SQL = """
 SELECT DISTINCT id, household_id, prepared_at, bottles_prepared FROM preparations
