@@ -12,9 +12,10 @@ are exact and lie in the same segments.
 
 The probability of a word is the share of its pair among the pairs of the word
 before it, mixed with the word's own add-one probability as Witten and Bell do:
-the more different words follow a context of some frequency, the less weight
-its pairs get.  That number of followers is read from one curve over all blocks
-of the corpus.
+the more different words follow a context, the less weight its pairs get.  A
+context seen ``c`` times is taken to have ``c ** growth`` different followers.
+``growth`` is the one exponent that gives the number of different pairs in the
+whole corpus, so scores don't depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ BITS_PER_ENTRY, PROBES = 12, 6
 LEVEL_BASE = 1.5
 #: Stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Powers of two by which the counts of words are summed up.
 SIZE_CLASSES = 48
 
 
@@ -58,7 +60,7 @@ def unpack(data: bytes, kind: type, ordered: bool = False) -> np.ndarray:
 
 BLOCK = (
     "block long, doc_ids array<long>, learn array<boolean>, n_tokens array<int>, vocabulary binary, tokens binary, "
-    "train_tokens long, context_tokens array<long>, followers array<long>"
+    "train_tokens long"
 )
 
 
@@ -73,20 +75,11 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, tokens = np.unique(words, return_inverse=True)
             learn = part.column("learn").to_numpy(zero_copy_only=False).astype(bool)
             taught = np.repeat(learn, counts)
-            pairs, times = np.unique(pair_places(tokens, counts, len(vocabulary))[taught[1:]], return_counts=True)
-            pairs, times = pairs[pairs >= 0], times[pairs >= 0]
-            # How many different words follow a context seen so often in this block.
-            seen = np.bincount(pairs // len(vocabulary), weights=times, minlength=1).astype(np.int64)
-            different = np.bincount(pairs // len(vocabulary), minlength=1)
-            size_class = np.log2(np.maximum(seen, 1)).astype(int)
-            sums = [np.bincount(size_class, weights=x, minlength=SIZE_CLASSES).astype(np.int64) for x in (seen, different)]
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "learn": pa.array([learn.tolist()]), "n_tokens": pa.array([counts.tolist()], pa.list_(pa.int32())),
                 "vocabulary": pa.array([pack(vocabulary, ordered=True)]), "tokens": pa.array([pack(tokens.astype(np.uint32))]),
                 "train_tokens": pa.array([int(taught.sum())], pa.int64()),
-                "context_tokens": pa.array([sums[0].tolist()], pa.list_(pa.int64())),
-                "followers": pa.array([sums[1].tolist()], pa.list_(pa.int64())),
             })
             number += 1
 
@@ -151,7 +144,15 @@ def bit_places(names: np.ndarray, level: int, bits: int) -> np.ndarray:
     return ((mixed[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(bits)).astype(np.int64)
 
 
-MODEL = "segment int, n_words long, words binary, times binary, bits long, filter binary"
+MODEL = (
+    "segment int, n_words long, n_pairs long, contexts array<long>, context_tokens array<long>, "
+    "words binary, times binary, bits long, filter binary"
+)
+MODEL_TYPES = pa.schema([
+    ("segment", pa.int32()), ("n_words", pa.int64()), ("n_pairs", pa.int64()), ("contexts", pa.list_(pa.int64())),
+    ("context_tokens", pa.list_(pa.int64())), ("words", pa.binary()), ("times", pa.binary()), ("bits", pa.int64()),
+    ("filter", pa.binary()),
+])
 
 
 def learn_segment(table: pa.Table) -> pa.Table:
@@ -165,10 +166,15 @@ def learn_segment(table: pa.Table) -> pa.Table:
     filled = np.zeros(bits, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         filled[bit_places(pairs[levels >= level], level, bits)] = True
+    followed = times[words != END]
+    size_class = np.log2(followed).astype(int)
     return pa.table({
-        "segment": table["segment"][:1].cast(pa.int32()), "n_words": [len(words)], "words": [pack(words, ordered=True)], "times": [pack(times)],
+        "segment": table["segment"][:1].cast(pa.int32()), "n_words": [len(words)], "n_pairs": [len(pairs)],
+        "contexts": [np.bincount(size_class, minlength=SIZE_CLASSES)],
+        "context_tokens": [np.bincount(size_class, weights=followed, minlength=SIZE_CLASSES).astype(np.int64)],
+        "words": [pack(words, ordered=True)], "times": [pack(times)],
         "bits": [bits], "filter": [np.packbits(filled).tobytes()],
-    }, schema=pa.schema([("segment", pa.int32()), ("n_words", pa.int64()), ("words", pa.binary()), ("times", pa.binary()), ("bits", pa.int64()), ("filter", pa.binary())]))
+    }, schema=MODEL_TYPES)
 
 
 ANSWER = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("times", pa.binary()), ("levels", pa.binary())])
@@ -204,7 +210,7 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def score_block(blocks: pa.Table, answers: pa.Table, segments: int, total: int, distinct: int, novelty: list[float]) -> pa.Table:
+def score_block(blocks: pa.Table, answers: pa.Table, segments: int, total: int, distinct: int, growth: float) -> pa.Table:
     """Add up log probabilities over each text of a block."""
     if not blocks.num_rows:
         return SCORES.empty_table()
@@ -229,10 +235,10 @@ def score_block(blocks: pa.Table, answers: pa.Table, segments: int, total: int,
     # The middle of the counts that a level stands for; one and two are exact.
     low, high = np.ceil(LEVEL_BASE ** (level - 1.0)), np.ceil(LEVEL_BASE ** level.astype(float)) - 1
     estimate = np.where(level > 0, np.minimum((low + np.maximum(low, high)) / 2, context), 0)
-    new = np.array(novelty)[np.log2(np.maximum(context, 1)).astype(int)]
-    trust = np.where(context > 0, 1 / (1 + new), 0)
+    # Of a context never seen, only the single words count.
+    followers = np.maximum(context, 1) ** growth
     mixed = plain.copy()
-    mixed[inner + 1] = np.log10(trust * estimate / np.maximum(context, 1) + (1 - trust) * base[tokens[inner + 1]])
+    mixed[inner + 1] = np.log10((estimate + followers * base[tokens[inner + 1]]) / (context + followers))
     return pa.table({
         "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": ~np.array(row["learn"], dtype=bool),
         "n_tokens": counts.astype(np.int64), "n_known": known, "train_tokens": np.full(len(counts), total),
@@ -240,16 +246,17 @@ def score_block(blocks: pa.Table, answers: pa.Table, segments: int, total: int,
     }, schema=SCORES)
 
 
-def novelty_curve(tokens: list[int], followers: list[int]) -> list[float]:
-    """Different followers per occurrence of a context, by the power of two of its count.
-
-    Counts beyond those seen within one block follow the curve's last slope.
-    """
-    seen = [max(f, 1) / t for t, f in zip(tokens, followers) if t]
-    if not seen:
-        return [1.0] * 64
-    slope = min(1.0, (seen[-1] / seen[max(0, len(seen) - 5)]) ** (1 / max(1, min(4, len(seen) - 1))))
-    return seen + [seen[-1] * slope ** (k + 1) for k in range(64 - len(seen))]
+def follower_growth(contexts: np.ndarray, tokens: np.ndarray, pairs: int) -> float:
+    """The exponent from 0 to 1 by which contexts of these sizes have ``pairs`` different followers in all."""
+    sizes = tokens[contexts > 0] / contexts[contexts > 0]
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        middle = (low + high) / 2
+        if (contexts[contexts > 0] * sizes**middle).sum() < pairs:
+            low = middle
+        else:
+            high = middle
+    return high
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -265,8 +272,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     blocks = materialize(rows.mapInArrow(encode, BLOCK))
-    sums = [F.sum(F.col(c)[k]) for c in ("context_tokens", "followers") for k in range(SIZE_CLASSES)]
-    total, *curve = [x or 0 for x in blocks.agg(F.sum("train_tokens"), *sums).first()]
+    total = blocks.agg(F.sum("train_tokens")).first()[0] or 0
     segments = total // SEGMENT_TOKENS + 1
 
     counted = blocks.mapInArrow(
@@ -274,17 +280,16 @@ def score_texts(documents: DataFrame) -> DataFrame:
         "segment int, block long, words binary, times binary, pairs binary, pair_times binary",
     )
     model = materialize(counted.groupBy("segment").applyInArrow(learn_segment, MODEL))
-    distinct = model.agg(F.sum("n_words")).first()[0] or 0
+    sums = [F.sum(F.col(c)[k]) for c in ("contexts", "context_tokens") for k in range(SIZE_CLASSES)]
+    distinct, pairs, *sizes = [int(x or 0) for x in model.agg(F.sum("n_words"), F.sum("n_pairs"), *sums).first()]
+    growth = follower_growth(np.array(sizes[:SIZE_CLASSES]), np.array(sizes[SIZE_CLASSES:]), pairs)
     asked = blocks.mapInArrow(
         partial(grams, segments=segments, training=False), "segment int, block long, words binary, pairs binary"
     )
     answers = asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(
         answer, "segment int, block long, times binary, levels binary"
     )
-    scored = partial(
-        score_block, segments=segments, total=total, distinct=int(distinct),
-        novelty=novelty_curve(curve[:SIZE_CLASSES], curve[SIZE_CLASSES:]),
-    )
+    scored = partial(score_block, segments=segments, total=total, distinct=distinct, growth=growth)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

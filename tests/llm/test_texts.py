@@ -121,6 +121,43 @@ def test_base_scores_are_exact_and_pairs_help_on_seen_text(spark, texts):
     assert found[12]["score"] > found[12]["base_score"]
 
 
+def test_scores_match_a_plain_model_and_do_not_depend_on_partitions(spark):
+    made = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(w)}" for w in made.zipf(1.5, 60) % 400) for _ in range(120)]
+    rows = table(spark, texts).withColumn("learn", F.col("doc_id") % 7 != 2)
+    found, parted = by_id(score_texts(rows.coalesce(1))), by_id(score_texts(rows.repartition(32)))
+    assert [found[i]["score"] for i in found] == pytest.approx([parted[i]["score"] for i in found], rel=1e-12)
+
+    tokens = {i: [*split(t), None] for i, t in enumerate(texts, 1)}
+    taught = [t for i, t in tokens.items() if i % 7 != 2]
+    words = Counter(w for t in taught for w in t)
+    pairs = Counter(p for t in taught for p in zip(t, t[1:]))
+    classes = Counter(int(math.log2(n)) for w, n in words.items() if w is not None)
+    sums = Counter()
+    for w, n in words.items():
+        sums[int(math.log2(n))] += n if w is not None else 0
+    # The exponent by which all contexts together have as many followers as there are pairs, by a plain search.
+    growth = min(np.linspace(0, 1, 20001), key=lambda g: abs(sum(n * (sums[k] / n) ** g for k, n in classes.items()) - len(pairs)))
+
+    def kept(count):
+        """The middle of the counts that share a level on the scale of powers of 1.5."""
+        level = math.floor(math.log(count) / math.log(1.5) + 1e-9) if count else None
+        low, high = (math.ceil(1.5**level), math.ceil(1.5 ** (level + 1)) - 1) if count else (0, 0)
+        return (low + max(low, high)) / 2
+
+    total, same = sum(words.values()), 0
+    for i, text in tokens.items():
+        base = [(words[w] + 1) / (total + 1 + len(words)) for w in text]
+        score = math.log10(base[0])
+        for a, b, plain in zip(text, text[1:], base[1:]):
+            followers = max(words[a], 1) ** growth
+            score += math.log10((min(kept(pairs[a, b]), words[a]) + followers * plain) / (words[a] + followers))
+        # A false answer of the filter puts a pair one level too high, in all texts that hold it.
+        assert score - 0.01 < found[i]["score"] < score * 0.98
+        same += found[i]["score"] == pytest.approx(score, rel=1e-4)
+    assert same > len(texts) / 5
+
+
 def test_packing_round_trip(spark, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     marked = ["end<|endoftext|>start", " <|endoftext|>  x <|endoftext|>", "<|endof", "text|> y", "<|endoftext|<|endoftext|>"]
