@@ -1,22 +1,47 @@
-"""Build the costed ledger and write it as a committed, year-partitioned table.
+"""Build the costed ledger and write it as a committed table in folders per household group and year.
 
 A new pour reprices its whole cylinder and a new purchase every event of its
 syrup, so the ledger is rebuilt (or refreshed per household, see
 ``ledger_refresh``), never appended to.  Each build writes one version holding
 the ledger, a fingerprint of the inputs per household and the yearly market
-prices, and commits it in one step.
+prices, and commits it in one step.  A version names the folders that make up
+its ledger, and those may lie in earlier versions, so that a refresh writes only
+the folders it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzledger.book import Book
 from fizzledger.functions import parse_legacy_date
 from fizzledger.operators.ledger import LEDGER_COLUMNS
 from fizzledger.sources import Sources
-from fizzledger.sources.store import VersionedTable, reorder, scoped_root
+from fizzledger.sources.store import VersionedTable, new_version, reorder, scoped_root
+
+#: Household groups of a new ledger.  A fleet whose folders hold many files each is better off with more.
+HOUSEHOLD_GROUPS = 16
+
+LEDGER_SCHEMA = (
+    "source string, source_id long, household_id long, event_date date, container string, additive_id long, "
+    "additive_qty double, units long, base_cost double, additive_cost double, total_cost double, "
+    "total_unit_cost double, market_price double, unit_savings double, savings double, "
+    "version string, household_group int, year int"
+)
+FOLDER_SCHEMA = "version string, household_group int, year int, groups int"
+
+
+class Folder(NamedTuple):
+    """Where a version's ledger keeps the rows of one household group (of ``groups``) and year."""
+
+    version: str
+    household_group: int
+    year: int
+    groups: int
+
 
 # Per-household inputs of the ledger, fingerprinted so a refresh can tell
 # which households gained rows.
@@ -78,13 +103,58 @@ def ledger_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/ledger")
 
 
-def write_ledger(spark: SparkSession, root: str, ledger: DataFrame, sources: Sources, market: DataFrame) -> str:
+def household_group(household: Column, groups: int) -> Column:
+    return F.pmod(F.xxhash64(household), F.lit(groups)).cast("int")
+
+
+def ledger_folders(table: VersionedTable, version: str | None = None) -> list[Folder]:
+    """The folders of a version's ledger, one per household group and year at most."""
+    return [Folder(*row) for row in table.read(version, "folders").collect()]
+
+
+def read_folders(table: VersionedTable, folders: list[Folder]) -> DataFrame:
+    """The ledger rows in these folders."""
+    if not folders:
+        return reorder(table.spark.createDataFrame([], LEDGER_SCHEMA), LEDGER_COLUMNS)
+    rows = f"{table.path}/rows"
+    paths = [f"{rows}/version={f.version}/household_group={f.household_group}/year={f.year}" for f in folders]
+    found = table.spark.read.schema(LEDGER_SCHEMA).option("basePath", rows).parquet(*paths)
+    return reorder(found, LEDGER_COLUMNS)
+
+
+def write_folders(table: VersionedTable, version: str, ledger: DataFrame, groups: int) -> list[Folder]:
+    """Write ledger rows into new folders of ``version``.
+
+    Rows are gathered by folder first, or every task would add a small file to
+    every folder; Spark splits the rows of a large folder among several tasks.
+    """
+    path = f"{table.path}/rows/version={version}"
+    keys = ["household_group", "year"]
+    grouped = ledger.select(*LEDGER_COLUMNS, household_group(F.col("household_id"), groups).alias("household_group"))
+    grouped.hint("rebalance", *[F.col(k) for k in keys]).write.partitionBy(*keys).parquet(path)
+    written = table.spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*keys).distinct()
+    return [Folder(version, *row, groups) for row in written.collect()]
+
+
+def write_ledger(
+    spark: SparkSession,
+    root: str,
+    ledger: DataFrame,
+    sources: Sources,
+    market: DataFrame,
+    kept: list[Folder] | None = None,
+    groups: int = HOUSEHOLD_GROUPS,
+) -> str:
     """Write ledger, quarantine, fingerprints and market prices as one version, then commit it.
 
-    Readers find the quarantine of a ledger version as its ``quarantine`` part.
+    The new ledger is ``ledger`` and the rows in the ``kept`` folders of earlier
+    versions.  Readers find the quarantine of a ledger version as its
+    ``quarantine`` part.
     """
     table = ledger_table(spark, root)
-    version = table.write_version(ledger.select(*LEDGER_COLUMNS), partition_by=["year"])
+    version = new_version()
+    folders = (kept or []) + write_folders(table, version, ledger, groups)
+    table.write_version(spark.createDataFrame(folders, FOLDER_SCHEMA).coalesce(1), version=version, name="folders")
     table.write_version(undated_raw_rows(sources), version=version, name="quarantine")
     table.write_version(input_fingerprints(sources), version=version, name="fingerprints")
     table.write_version(market, version=version, name="market")
@@ -93,12 +163,13 @@ def write_ledger(spark: SparkSession, root: str, ledger: DataFrame, sources: Sou
 
 
 def read_ledger(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    return reorder(ledger_table(spark, root).read(version), LEDGER_COLUMNS)
+    table = ledger_table(spark, root)
+    return read_folders(table, ledger_folders(table, version))
 
 
-def build(book: Book, root: str) -> str:
+def build(book: Book, root: str, groups: int = HOUSEHOLD_GROUPS) -> str:
     """Write a new committed ledger version (with its quarantine); returns the version."""
-    return write_ledger(book.spark, root, book.ledger, book.sources, book.market_by_year)
+    return write_ledger(book.spark, root, book.ledger, book.sources, book.market_by_year, groups=groups)
 
 
 def ledger_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

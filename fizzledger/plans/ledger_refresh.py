@@ -1,10 +1,12 @@
 """Bring a written ledger up to date after the input tables gained rows.
 
 The result equals a rebuild.  Only households whose inputs changed, or whose
-events point at a cylinder or syrup of such a household, are recomputed; the
-other households' rows are copied from the previous version, with the market
-columns re-derived for years whose market price changed.  The new version is
-committed in one step like a build.  Without any change nothing is written.
+events point at a cylinder or syrup of such a household, are recomputed.  Only
+the folders of their household groups, and those of years whose market price
+changed, are written again; in them, the other households' rows are copied,
+with the market columns re-derived for such years.  All other folders stay part
+of the ledger as they are.  The new version is committed in one step like a
+build.  Without any change nothing is written.
 """
 
 from __future__ import annotations
@@ -14,7 +16,16 @@ from pyspark.sql import functions as F
 
 from fizzledger.book import Book
 from fizzledger.operators.ledger import LEDGER_COLUMNS
-from fizzledger.plans.ledger_build import input_fingerprints, ledger_table, read_ledger, write_ledger
+from fizzledger.plans.ledger_build import (
+    HOUSEHOLD_GROUPS,
+    household_group,
+    input_fingerprints,
+    ledger_folders,
+    ledger_table,
+    read_folders,
+    read_ledger,
+    write_ledger,
+)
 from fizzledger.sources import Sources
 from fizzledger.sources.store import materialize, scoped_root
 
@@ -58,7 +69,6 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
     if previous is None:
         return write_ledger(spark, root, book.ledger, book.sources, book.market_by_year)
 
-    old_ledger = read_ledger(spark, root, previous)
     affected = materialize(affected_households(
         book.sources,
         changed_households(table.read(previous, "fingerprints"), input_fingerprints(book.sources)),
@@ -68,8 +78,15 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
     if affected.isEmpty() and years.isEmpty():
         return previous
 
+    folders = ledger_folders(table, previous)
+    groups = folders[0].groups if folders else HOUSEHOLD_GROUPS
+    touched = affected.select(household_group(F.col("household_id"), groups)).distinct()
+    # At most one row per group, and one per calendar year.
+    touched_groups, touched_years = ({row[0] for row in df.collect()} for df in (touched, years.select("year")))
+    stale = [f for f in folders if f.household_group in touched_groups or f.year in touched_years]
+
     recomputed = Book(book.sources.restricted(affected)).ledger
-    kept = old_ledger.join(affected, "household_id", "left_anti")
+    kept = read_folders(table, stale).join(affected, "household_id", "left_anti")
     # One row per calendar year at most, so the broadcast is bounded.
     repriced = kept.join(F.broadcast(years.withColumn("_year_changed", F.lit(True))), "year", "left")
     market_price = F.when(F.col("_year_changed"), F.col("new_price")).otherwise(F.col("market_price"))
@@ -80,7 +97,10 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
         unit_savings.alias("unit_savings"),
         (unit_savings * F.col("units")).alias("savings"),
     ).select(*LEDGER_COLUMNS)
-    return write_ledger(spark, root, kept.unionByName(recomputed), book.sources, book.market_by_year)
+    return write_ledger(
+        spark, root, kept.unionByName(recomputed), book.sources, book.market_by_year,
+        kept=[f for f in folders if f not in stale], groups=groups,
+    )
 
 
 def ledger_refresh(spark: SparkSession, source_dir: str, ledger_root: str) -> DataFrame:

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fizzledger import jobs
+from fizzledger.book import Book
 from fizzledger.plans.full_report import full_report, report_set
-from fizzledger.plans.ledger_build import ledger_build, ledger_table, read_ledger
+from fizzledger.plans.ledger_build import build, ledger_build, ledger_folders, ledger_table, read_ledger
 from fizzledger.plans.ledger_refresh import ledger_refresh
 from fizzledger.sources import ingest
 from fizzledger.sources.store import VersionedTable, scoped_root
-from fizzledger.sources.tables import SchemaMismatch
+from fizzledger.sources.schemas import SCHEMAS
+from fizzledger.sources.tables import SchemaMismatch, read_table
+from tests.compare import assert_same_rows
 from tests.fixtures import ROWS, write_tables
 
 
@@ -28,9 +31,10 @@ def test_ledger_build_writes_and_rebuilds_identically(spark, sf001, scratch_dir)
     assert same(first, second)
     table = ledger_table(spark, scoped_root(spark, sf001, scratch_dir))
     assert len([c for c in table.commits() if c["kind"] == "snapshot"]) == 2
-    # Partitioned by year on disk.
-    version = table.latest_version()
-    assert any(p.startswith("year=") for p in os.listdir(f"{table.path}/{version}/data"))
+    # One folder per household group and year on disk, all of the latest version.
+    folders = ledger_folders(table)
+    assert {f.version for f in folders} == {table.latest_version()}
+    assert len(folders) == len({(f.household_group, f.year) for f in folders}) > 1
 
 
 def test_uncommitted_version_is_invisible(spark, sf001, scratch_dir):
@@ -78,14 +82,56 @@ def test_ledger_refresh_equals_rebuild(spark, scratch_dir):
     old = write_tables(spark, os.path.join(scratch_dir, "before"), before)
     now = write_tables(spark, os.path.join(scratch_dir, "now"))
     root = os.path.join(scratch_dir, "ledger")
-    from fizzledger.book import Book
-    from fizzledger.plans.ledger_build import build
-
     build(Book.open(spark, old), root)
     refreshed = ledger_refresh(spark, now, root)
     assert same(refreshed, jobs.event_savings(spark, now))
 
 
+def with_rows_added(spark, source: str, folder: str, table: str, row: dict) -> str:
+    """The tables of ``source`` with a copy of one row of ``table`` added, changed by ``row``."""
+    for name in SCHEMAS:
+        df = read_table(spark, source, name)
+        if name == table:
+            df = df.unionByName(df.orderBy("id").limit(1).withColumns({c: F.expr(e) for c, e in row.items()}))
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_a_refresh_writes_only_what_changed(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "out")
+    table = f"{root}/ledger"
+    build(Book.open(spark, sf001), root)
+    first = set(ledger_folders(VersionedTable(spark, table)))
+
+    # A new pour of one household: the folders of its group are written again.
+    poured = with_rows_added(spark, sf001, f"{scratch_dir}/poured", "preparations", {"id": "-1L", "bottles_prepared": "7D"})
+    assert_same_rows(ledger_refresh(spark, poured, root), jobs.event_savings(spark, poured).toPandas())
+    second = set(ledger_folders(VersionedTable(spark, table)))
+    assert len({f.household_group for f in second - first}) == 1
+    assert {f.household_group for f in first & second} == {f.household_group for f in first} - {
+        f.household_group for f in second - first
+    }
+
+    # A new price of one year: only that year's folders are.
+    priced = with_rows_added(spark, poured, f"{scratch_dir}/priced", "market_benchmarks", {"id": "-1L", "price": "99D"})
+    assert_same_rows(ledger_refresh(spark, priced, root), jobs.event_savings(spark, priced).toPandas())
+    third = set(ledger_folders(VersionedTable(spark, table)))
+    assert len({f.year for f in third - second}) == 1
+
+    # Nothing new: nothing is written.
+    ledger_refresh(spark, priced, root)
+    assert set(ledger_folders(VersionedTable(spark, table))) == third
+
+
+def test_an_empty_ledger_can_be_written_and_refreshed(spark, scratch_dir):
+    empty = {**ROWS, "preparations": [], "legacy_consumption": []}
+    root = os.path.join(scratch_dir, "out")
+    build(Book.open(spark, write_tables(spark, os.path.join(scratch_dir, "empty"), empty)), root)
+    assert read_ledger(spark, root).isEmpty()
+    now = write_tables(spark, os.path.join(scratch_dir, "now"))
+    assert same(ledger_refresh(spark, now, root), jobs.event_savings(spark, now))
+
+
 def test_preparations_ingest_quarantines_with_reason(spark, scratch_dir):
     rows = dict(ROWS)
     bad = list(ROWS["preparations"])
