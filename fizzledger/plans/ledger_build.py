@@ -164,7 +164,14 @@ def write_ledger(
 
 def read_ledger(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     table = ledger_table(spark, root)
-    return read_folders(table, ledger_folders(table, version))
+    folders = ledger_folders(table, version)
+    versions = {f.version for f in folders}
+    if len(versions) == 1:
+        # All of one version, as after a build: one path to list in place of one per folder.
+        rows = f"{table.path}/rows"
+        found = spark.read.schema(LEDGER_SCHEMA).option("basePath", rows).parquet(f"{rows}/version={versions.pop()}")
+        return reorder(found, LEDGER_COLUMNS)
+    return read_folders(table, folders)
 
 
 def build(book: Book, root: str, groups: int = HOUSEHOLD_GROUPS) -> str:
