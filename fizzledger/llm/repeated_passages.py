@@ -41,6 +41,8 @@ WIDTH = 200
 #: A power of two.
 ANCHOR_BYTES = 32
 SLICE_BYTES = 4 << 20
+#: Hashed at once.
+PIECE_BYTES = 1 << 19
 BLOCK_ROWS = 4000
 #: Crowded anchors go to every task if they are no more than this (8 bytes each).
 BROADCAST_ROWS = 1_000_000
@@ -84,39 +86,52 @@ def settled(owner: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarr
     )
 
 
+def text_anchors(texts: pa.RecordBatch) -> tuple[np.ndarray, ...] | None:
+    """For each anchor of some texts: number of the text, ``row``, first and last start, hashes of its bytes and context."""
+    data, offsets = text_buffer(texts.column("text"))
+    if len(data) < WIDTH:
+        return None
+    rolled, size, factor = BYTE_VALUES[data], 1, 0xA0761D6478BD642F
+    while size < ANCHOR_BYTES:
+        rolled = rolled[:-size] * np.uint64(factor) + rolled[size:]
+        size, factor = 2 * size, factor * factor % 2**64
+    rolled = mix(rolled)
+    bits = np.uint64(len(data).bit_length())
+    # The place in the low bits makes the first of equal hashes win.
+    ordered = (rolled >> bits << bits) | np.arange(len(rolled), dtype=np.uint64)
+    place = (sliding_minimum(ordered, WIDTH - ANCHOR_BYTES + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    size = np.diff(offsets)
+    last = offsets[1:] - WIDTH  # the last start in each text
+    starts = np.arange(len(place))
+    owner = np.repeat(np.arange(len(size)), size)[:len(place)]
+    starts = starts[starts <= last[owner]]
+    if not len(starts):
+        return None
+    change = np.flatnonzero((np.diff(place[starts]) != 0) | (np.diff(owner[starts]) != 0)) + 1
+    low, high = starts[np.concatenate([[0], change])], starts[np.concatenate([change, [len(starts)]]) - 1]
+    base = offsets[owner[low]]
+    rows = texts.column("row").to_numpy(zero_copy_only=False)[owner[low]]
+    context = hash_spans(data, low, high + WIDTH, BYTE_VALUES)
+    return owner[low], rows, low - base, high - base, rolled[place[low]].view(np.int64), context
+
+
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of texts: first and last start of the strings they serve, and hashes of their bytes and context.
 
-    ``times`` is how often the batch has the context.  Rows with 0 are runs of
-    starts whose strings the batch is known to repeat.
+    ``times`` is how often the slice of the batch has the context.  Rows with 0 are
+    runs of starts whose strings the slice is known to repeat.  A slice is hashed
+    piece by piece, as that takes over a hundred times a piece's size in memory.
     """
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
-            data, offsets = text_buffer(part.column("text"))
-            if len(data) < WIDTH:
-                continue
-            rolled, size, factor = BYTE_VALUES[data], 1, 0xA0761D6478BD642F
-            while size < ANCHOR_BYTES:
-                rolled = rolled[:-size] * np.uint64(factor) + rolled[size:]
-                size, factor = 2 * size, factor * factor % 2**64
-            rolled = mix(rolled)
-            bits = np.uint64(len(data).bit_length())
-            # The place in the low bits makes the first of equal hashes win.
-            ordered = (rolled >> bits << bits) | np.arange(len(rolled), dtype=np.uint64)
-            place = (sliding_minimum(ordered, WIDTH - ANCHOR_BYTES + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-            size = np.diff(offsets)
-            last = offsets[1:] - WIDTH  # the last start in each text
-            starts = np.arange(len(place))
-            owner = np.repeat(np.arange(len(size)), size)[:len(place)]
-            starts = starts[starts <= last[owner]]
-            if not len(starts):
-                continue
-            change = np.flatnonzero((np.diff(place[starts]) != 0) | (np.diff(owner[starts]) != 0)) + 1
-            low, high = starts[np.concatenate([[0], change])], starts[np.concatenate([change, [len(starts)]]) - 1]
-            base = offsets[owner[low]]
-            rows = part.column("row").to_numpy(zero_copy_only=False)[owner[low]]
-            context = hash_spans(data, low, high + WIDTH, BYTE_VALUES)
-            yield settled(owner[low], rows, low - base, high - base, rolled[place[low]].view(np.int64), context)
+            found, before = [], 0
+            for piece in slices(part, "text", PIECE_BYTES):
+                anchors = text_anchors(piece)
+                if anchors:
+                    found.append((anchors[0] + before, *anchors[1:]))
+                before += piece.num_rows
+            if found:
+                yield settled(*(np.concatenate(column) for column in zip(*found)))
 
 
 def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -106,6 +108,19 @@ def test_texts_that_open_alike_are_not_compared_in_one_group(spark, monkeypatch,
     check_repeats(spark, [opening + " " + body for body in bodies], partitions)
 
 
+def test_anchors_of_many_texts_are_found_in_little_memory():
+    # Random letters, made up for the test.
+    letters = np.random.default_rng(5).integers(97, 123, (1000, 4000), dtype=np.uint8)
+    batch = pa.RecordBatch.from_pydict({"row": list(range(1000)), "text": [text.tobytes().decode() for text in letters]})
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeated_passages.find_anchors(iter([batch]))).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(high - low + 1 for low, high in zip(found["low"], found["high"])) == 1000 * 3801
+    assert set(found["row"]) == set(range(1000))
+    assert peak < 150e6
+
+
 def test_base_scores_are_exact_and_pairs_help_on_seen_text(spark, texts):
     learn = {i: i % 7 != 2 for i in range(1, len(texts) + 1)}
     tokens = {i: [*split(t), None] for i, t in enumerate(texts, 1)}
