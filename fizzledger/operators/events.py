@@ -16,6 +16,8 @@ from fizzledger.operators.sequences import with_chunks
 
 #: Ids are counted in blocks of this many to place the borders of buckets.
 ID_BLOCK = 1024
+#: About as many pours meet in a task that drops copies or allocates costs.
+TASK_ROWS = 500_000
 LEGACY = "legacy"
 CURRENT = "current"
 
@@ -25,6 +27,23 @@ CLEAN_EVENT_COLUMNS = [
 ]
 
 
+def tasks_for(*logs: DataFrame) -> int | None:
+    """How many tasks share the rows of ``logs``, or None where they are few enough to leave it to Spark.
+
+    Spark merges shuffled partitions by their compressed size, and pours compress
+    so well that a task then needs twenty times that in memory.  Counting the rows
+    of a Parquet table reads no more than its footers.
+    """
+    rows = sum(log.count() for log in logs)
+    if rows <= TASK_ROWS:
+        return None
+    return max(logs[0].sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
+def dealt_out(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def distinct_pours(preparations: DataFrame, *columns: str) -> DataFrame:
     """One row per preparations id.  Rows sharing an id are re-sent copies with
     every column equal, so projecting first and keeping any copy is exact."""
@@ -149,19 +168,19 @@ def ledger_events(
     ``carried`` are kept; legacy rows have NULL there.
     """
     keys = ["household_id", "container"]
+    tasks = tasks_for(legacy, preparations)
 
     def dated(df: DataFrame, *more: str) -> DataFrame:
         return df.where(F.col("event_date").isNotNull()).select(
             *LEDGER_EVENT_COLUMNS[:4], F.year("event_date").alias("year"), *LEDGER_EVENT_COLUMNS[5:], *more
         )
 
-    legacy_part = dated(_legacy_clean(legacy_events(legacy, cylinders))).repartition(*keys)
+    legacy_part = dealt_out(dated(_legacy_clean(legacy_events(legacy, cylinders))), tasks, *keys)
     # The source tag is added after the deduplication so the aggregate only
     # carries fixed-width columns and plans as a hash aggregate.
+    current = dated(_current_clean(current_events(preparations, cylinders, False, carried), carried), *carried)
     current_part = (
-        dated(_current_clean(current_events(preparations, cylinders, False, carried), carried), *carried)
-        .drop("source")
-        .repartition(*keys)
+        dealt_out(current.drop("source"), tasks, *keys)
         .dropDuplicates([*keys, "source_id"])
         .withColumn("source", F.lit(CURRENT))
     )
