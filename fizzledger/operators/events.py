@@ -46,9 +46,15 @@ def dealt_out(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
 
 def distinct_pours(preparations: DataFrame, *columns: str) -> DataFrame:
     """One row per preparations id.  Rows sharing an id are re-sent copies with
-    every column equal, so projecting first and keeping any copy is exact."""
+    every column equal, so projecting first and keeping any copy is exact.
+
+    Copies are few, so many rows are dealt out by id as they are: looking for copies
+    before that would hold a whole file split in memory and find next to none.
+    """
     cols = list(dict.fromkeys(["id", *columns]))
-    return preparations.select(*cols).dropDuplicates(["id"])
+    pours = preparations.select(*cols)
+    tasks = tasks_for(preparations)
+    return (dealt_out(pours, tasks, "id") if tasks else pours).dropDuplicates(["id"])
 
 
 def _labels(cylinders: DataFrame) -> DataFrame:
