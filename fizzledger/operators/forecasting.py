@@ -121,7 +121,8 @@ def cylinder_depletion_forecast(spans: DataFrame, ledger: DataFrame, recent_days
     from fizzledger.sources.store import materialize
 
     spans = materialize(spans)
-    ledger = materialize(ledger.select("household_id", "event_date", "units"))
+    # Liters per day are all that the pace needs, and far fewer rows than the pours.
+    daily = materialize(ledger.groupBy("household_id", "event_date").agg(F.sum("units").alias("units")))
     latest = spans.groupBy("household_id").agg(
         F.max_by(F.struct("cylinder_id", "container", "first_use", "last_use", "liters"),
                  F.struct("first_use", "cylinder_id")).alias("_cur")
@@ -134,9 +135,9 @@ def cylinder_depletion_forecast(spans: DataFrame, ledger: DataFrame, recent_days
     )
     fleet = finished.agg(F.percentile_approx("liters", 0.5)).first()[0]
 
-    last_day = ledger.groupBy("household_id").agg(F.max("event_date").alias("_last"))
+    last_day = daily.groupBy("household_id").agg(F.max("event_date").alias("_last"))
     recent = (
-        ledger.join(last_day, "household_id")
+        daily.join(last_day, "household_id")
         .where(F.col("event_date") > F.date_sub("_last", recent_days))
         .groupBy("household_id")
         .agg(F.sum("units").alias("_recent_liters"))

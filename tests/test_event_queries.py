@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fizzledger import jobs
 from fizzledger.operators import events
-from fizzledger.sources import ingest
+from fizzledger.sources import ingest, store
 from fizzledger.sources.schemas import SCHEMAS
 from fizzledger.sources.tables import SchemaMismatch
 from tests.fixtures import ROWS, write_tables
@@ -117,3 +117,12 @@ def test_distinct_pours_are_shared_among_tasks_by_their_number(monkeypatch, many
     got = events.distinct_pours(many_pours, "household_id")
     assert got.count() == 4000
     assert largest_task(got) < 400
+
+
+def test_depletion_forecast_keeps_liters_per_day(spark, sf001, monkeypatch):
+    kept = []
+    materialize = store.materialize
+    monkeypatch.setattr(store, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    jobs.cylinder_depletion_forecast(spark, sf001)
+    daily = next(df for df in kept if "event_date" in df.columns)
+    assert daily.count() == daily.select("household_id", "event_date").distinct().count() > 0
