@@ -144,19 +144,22 @@ def write_ledger(
     market: DataFrame,
     kept: list[Folder] | None = None,
     groups: int = HOUSEHOLD_GROUPS,
+    fingerprints: DataFrame | None = None,
 ) -> str:
     """Write ledger, quarantine, fingerprints and market prices as one version, then commit it.
 
     The new ledger is ``ledger`` and the rows in the ``kept`` folders of earlier
     versions.  Readers find the quarantine of a ledger version as its
-    ``quarantine`` part.
+    ``quarantine`` part.  ``fingerprints`` are those of ``sources``, if already known.
     """
     table = ledger_table(spark, root)
     version = new_version()
     folders = (kept or []) + write_folders(table, version, ledger, groups)
     table.write_version(spark.createDataFrame(folders, FOLDER_SCHEMA).coalesce(1), version=version, name="folders")
     table.write_version(undated_raw_rows(sources), version=version, name="quarantine")
-    table.write_version(input_fingerprints(sources), version=version, name="fingerprints")
+    if fingerprints is None:
+        fingerprints = input_fingerprints(sources)
+    table.write_version(fingerprints, version=version, name="fingerprints")
     table.write_version(market, version=version, name="market")
     table.commit(version)
     return version

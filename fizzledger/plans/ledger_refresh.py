@@ -48,8 +48,10 @@ def affected_households(sources: Sources, changed: DataFrame) -> DataFrame:
     pours = sources.preparations.select("household_id", "cylinder_id", "flavor_id").unionByName(
         sources.legacy_consumption.select("household_id", "cylinder_id", "flavor_id")
     )
-    via_cylinder = pours.join(cyl, "cylinder_id", "left_semi").select("household_id")
-    via_syrup = pours.join(syr, "flavor_id", "left_semi").select("household_id")
+    # Only households not known to be affected matter, and what they use, not how often.
+    others = pours.join(changed, "household_id", "left_anti")
+    via_cylinder = others.select("household_id", "cylinder_id").distinct().join(cyl, "cylinder_id", "left_semi").select("household_id")
+    via_syrup = others.select("household_id", "flavor_id").distinct().join(syr, "flavor_id", "left_semi").select("household_id")
     return changed.unionByName(via_cylinder).unionByName(via_syrup).distinct()
 
 
@@ -69,10 +71,10 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
     if previous is None:
         return write_ledger(spark, root, book.ledger, book.sources, book.market_by_year)
 
-    affected = materialize(affected_households(
-        book.sources,
-        changed_households(table.read(previous, "fingerprints"), input_fingerprints(book.sources)),
-    ))
+    # One row per table and household, worked out from all input rows: compared here and written below.
+    fingerprints = materialize(input_fingerprints(book.sources))
+    changed = materialize(changed_households(table.read(previous, "fingerprints"), fingerprints))
+    affected = materialize(affected_households(book.sources, changed))
     years = changed_years(table.read(previous, "market"), book.market_by_year)
 
     if affected.isEmpty() and years.isEmpty():
@@ -99,7 +101,7 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> str:
     ).select(*LEDGER_COLUMNS)
     return write_ledger(
         spark, root, kept.unionByName(recomputed), book.sources, book.market_by_year,
-        kept=[f for f in folders if f not in stale], groups=groups,
+        kept=[f for f in folders if f not in stale], groups=groups, fingerprints=fingerprints,
     )
 
 

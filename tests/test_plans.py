@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fizzledger import jobs
 from fizzledger.book import Book
 from fizzledger.plans.full_report import full_report, report_set
-from fizzledger.plans.ledger_build import build, ledger_build, ledger_folders, ledger_table, read_ledger
+from fizzledger.plans.ledger_build import build, input_fingerprints, ledger_build, ledger_folders, ledger_table, read_ledger
 from fizzledger.plans.ledger_refresh import ledger_refresh
 from fizzledger.sources import ingest
 from fizzledger.sources.store import VersionedTable, scoped_root
@@ -182,3 +182,19 @@ def test_reports_over_a_written_ledger(spark, sf001, scratch_dir):
     ledger_build(spark, sf001, scratch_dir)
     book = Book.over_written_ledger(spark, sf001, scoped_root(spark, sf001, scratch_dir))
     assert same(reports.yearly_breakdown(book.ledger), jobs.yearly_breakdown(spark, sf001))
+
+
+def test_a_refresh_takes_fingerprints_once(spark, sf001, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "out")
+    build(Book.open(spark, sf001), root)
+    poured = with_rows_added(spark, sf001, f"{scratch_dir}/poured", "preparations", {"id": "-1L", "bottles_prepared": "7D"})
+    taken = []
+
+    def counted(sources):
+        taken.append(sources)
+        return input_fingerprints(sources)
+
+    for plan in ("ledger_build", "ledger_refresh"):
+        monkeypatch.setattr(f"fizzledger.plans.{plan}.input_fingerprints", counted)
+    ledger_refresh(spark, poured, root)
+    assert len(taken) == 1
