@@ -153,13 +153,17 @@ def cost_per_liter_monthly(ledger: DataFrame) -> DataFrame:
 
 
 def flavor_variety(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct normalized syrup names used per household and year."""
+    """Distinct normalized syrup names used per household and year.
+
+    Pours are counted per syrup id before they meet the names, so only those counts are shuffled.
+    """
     names = catalog.where((F.col("additive_id") != F.lit(0)) & F.col("name").isNotNull()).select(
         "additive_id", "name"
     )
-    return ledger.join(names, "additive_id", "inner").groupBy("household_id", "year").agg(
+    used = ledger.groupBy("household_id", "year", "additive_id").agg(F.count(F.lit(1)).alias("events"))
+    return used.join(names, "additive_id", "inner").groupBy("household_id", "year").agg(
         F.countDistinct("name").cast("long").alias("flavors"),
-        F.count(F.lit(1)).cast("long").alias("events"),
+        F.sum("events").cast("long").alias("events"),
     )
 
 

@@ -104,3 +104,28 @@ def test_game_usage_and_missed_sessions_agree_with_all_pairs(spark):
     assert rows(usage, "game_id", "sessions", "pours", "liters") == expected
     missed = proximity.sessions_without_pours(pours, households, sessions)
     assert {r["session_id"] for r in missed.collect()} == {s[0] for s in played} - {s[0] for _, s in pairs}
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plans as they are for tables too large to send to every task."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def joined_after_totals(df):
+    """Whether the innermost join takes its left rows from an aggregate."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    last = max(i for i, line in enumerate(lines) if "Join " in line)
+    return ":- Aggregate" in lines[last + 1]
+
+
+def test_flavor_variety_counts_pours_before_they_meet_the_names(spark, no_broadcast):
+    ledger = spark.range(100).selectExpr("1L AS household_id", "2026 AS year", "id % 3 AS additive_id")
+    catalog = spark.createDataFrame([(0, "natural"), (1, "cola"), (2, "cola")], "additive_id long, name string")
+    found = reports.flavor_variety(ledger, catalog)
+    assert rows(found, "household_id", "year", "flavors", "events") == [(1, 2026, 1, 66)]
+    assert joined_after_totals(found)
