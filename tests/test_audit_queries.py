@@ -129,3 +129,11 @@ def test_flavor_variety_counts_pours_before_they_meet_the_names(spark, no_broadc
     found = reports.flavor_variety(ledger, catalog)
     assert rows(found, "household_id", "year", "flavors", "events") == [(1, 2026, 1, 66)]
     assert joined_after_totals(found)
+
+
+def test_unpriced_pours_are_totalled_before_they_meet_the_prices(spark, no_broadcast):
+    ledger = spark.range(100).selectExpr("1L AS household_id", "id % 3 AS additive_id", "2.0D AS additive_qty")
+    prices = spark.createDataFrame([(1, 3.0)], "additive_id long, unit_price double")
+    found = audits.unpriced_flavor_pours(ledger, spark.createDataFrame([], SCHEMAS["flavors"]), prices)
+    assert rows(found, "additive_id", "reason", "events", "additive_qty") == [(2, "unknown id", 33, 66.0)]
+    assert joined_after_totals(found)
