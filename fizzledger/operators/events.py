@@ -18,6 +18,8 @@ from fizzledger.operators.sequences import with_chunks
 ID_BLOCK = 1024
 #: About as many pours meet in a task that drops copies or allocates costs.
 TASK_ROWS = 500_000
+#: Labels of more cylinders than this meet the pours in hash tables.
+MANY_CYLINDERS = 100_000
 LEGACY = "legacy"
 CURRENT = "current"
 
@@ -58,7 +60,14 @@ def distinct_pours(preparations: DataFrame, *columns: str) -> DataFrame:
 
 
 def _labels(cylinders: DataFrame) -> DataFrame:
-    return cylinders.select(F.col("id").alias("cylinder_id"), F.col("label").alias("container"))
+    """The label of every cylinder id, to be joined to pours.
+
+    Where there are too many to send to every task, Spark would sort the pours to
+    meet them, millions in a task.  A task then keeps its share of the labels in a
+    hash table instead, and the pours pass by it.
+    """
+    labels = cylinders.select(F.col("id").alias("cylinder_id"), F.col("label").alias("container"))
+    return labels.hint("shuffle_hash") if cylinders.count() > MANY_CYLINDERS else labels
 
 
 def legacy_events(legacy: DataFrame, cylinders: DataFrame) -> DataFrame:

@@ -126,3 +126,20 @@ def test_depletion_forecast_keeps_liters_per_day(spark, sf001, monkeypatch):
     jobs.cylinder_depletion_forecast(spark, sf001)
     daily = next(df for df in kept if "event_date" in df.columns)
     assert daily.count() == daily.select("household_id", "event_date").distinct().count() > 0
+
+
+def test_pours_are_not_sorted_to_meet_many_cylinders(spark, monkeypatch, many_pours):
+    monkeypatch.setattr(events, "MANY_CYLINDERS", 100, raising=False)
+    monkeypatch.setattr(events, "TASK_ROWS", 100)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        cylinders = spark.range(400).select("id", F.concat(F.lit("C"), "id").alias("label"))
+        legacy = spark.createDataFrame([], SCHEMAS["legacy_consumption"])
+        got = events.ledger_events(legacy, many_pours, cylinders)
+        assert got.count() == 4000
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
