@@ -29,10 +29,14 @@ def last_complete_month(ledger: DataFrame):
     return last.first()["m"]
 
 
-def _monthly_grid(ledger: DataFrame, through) -> DataFrame:
-    monthly = ledger.groupBy("household_id", month_start(F.col("event_date")).alias("month")).agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units")
+def _monthly_liters(ledger: DataFrame) -> DataFrame:
+    """Liters per household and month, with the last day of the month that has events."""
+    return ledger.groupBy("household_id", month_start(F.col("event_date")).alias("month")).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"), F.max("event_date").alias("event_date")
     )
+
+
+def _monthly_grid(monthly: DataFrame, through) -> DataFrame:
     first = monthly.groupBy("household_id").agg(F.min("month").alias("_first"))
     grid = first.where(F.col("_first") <= F.lit(through)).select(
         "household_id",
@@ -73,14 +77,16 @@ def monthly_usage_forecast(ledger: DataFrame) -> DataFrame:
     over the active households.  Only months before M are used to choose and
     to predict.
     """
-    m = last_complete_month(ledger)
+    from fizzledger.sources.store import materialize
+
+    # Few rows, read several times: written once so that the ledger is worked out once.
+    monthly = materialize(_monthly_liters(ledger))
+    m = last_complete_month(monthly)
     if m is None:
         return ledger.sparkSession.createDataFrame(
             [], "household_id bigint, month date, predicted_units double, actual_units bigint"
         )
-    from fizzledger.sources.store import materialize
-
-    series = materialize(_candidates(_monthly_grid(ledger, m)))
+    series = materialize(_candidates(_monthly_grid(monthly, m)))
     start = F.add_months(F.lit(m), -HISTORY_MONTHS)
     history = series.where((F.col("month") >= start) & (F.col("month") < F.lit(m)))
 

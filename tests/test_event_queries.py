@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fizzledger import jobs
-from fizzledger.operators import events
+from fizzledger.operators import events, forecasting
 from fizzledger.sources import ingest, store
 from fizzledger.sources.schemas import SCHEMAS
 from fizzledger.sources.tables import SchemaMismatch
@@ -143,3 +143,18 @@ def test_pours_are_not_sorted_to_meet_many_cylinders(spark, monkeypatch, many_po
     finally:
         spark.conf.set(broadcast, before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_forecast_works_the_ledger_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def liters(month):
+        read.add(1)
+        return month
+
+    pours = spark.range(24, numPartitions=2).withColumn("event_date", F.expr("add_months(DATE'2024-01-31', int(id))"))
+    ledger = pours.select(F.lit(1).cast("long").alias("household_id"), "event_date", liters("id").alias("units"))
+    got = forecasting.monthly_usage_forecast(ledger)
+    assert [(r["month"], r["actual_units"]) for r in got.collect()] == [(D(2025, 12, 1), 23)]
+    assert read.value == 24
